@@ -9,8 +9,12 @@ output folder is passed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlake.operators import quality, reports, signals, snapshots
 from ledgerlake.plans.layers import Layers
+from ledgerlake.schemas import ENTITIES
+from ledgerlake.session import fresh_dir
 
 
 def bronze_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -56,3 +60,226 @@ def gold_account_summary(spark: SparkSession, root: str) -> DataFrame:
 def gold_customer_risk(spark: SparkSession, root: str) -> DataFrame:
     """Per silver customer row: account and transaction totals and the risk profile."""
     return Layers(spark, root).gold_customer_risk()
+
+
+# Fraud reports -------------------------------------------------------------
+
+
+def daily_fraud_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date: scored transactions by risk class, flags, volumes and fraud rate."""
+    lay = Layers(spark, root)
+    return reports.daily_fraud_summary(lay.silver("transactions"), lay.silver("accounts"))
+
+
+def fraud_by_merchant_category(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return reports.fraud_by_merchant_category(lay.silver("transactions"), lay.silver("accounts"))
+
+
+def fraud_by_country(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return reports.fraud_by_country(lay.silver("transactions"), lay.silver("accounts"))
+
+
+def fraud_by_account_type(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return reports.fraud_by_account_type(lay.silver("transactions"), lay.silver("accounts"))
+
+
+def weekly_account_activity(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return reports.weekly_account_activity(lay.silver("transactions"), lay.silver("accounts"))
+
+
+def customer_risk_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_risk_distribution(Layers(spark, root).gold_customer_risk())
+
+
+def top_fraud_accounts(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return reports.top_fraud_accounts(lay.silver("transactions"), lay.silver("accounts"))
+
+
+def top_risky_customers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_risky_customers(Layers(spark, root).gold_customer_risk())
+
+
+def merchant_volume_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return reports.merchant_volume_ranking(Layers(spark, root).silver("transactions"))
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_amount_quantiles(Layers(spark, root).silver("transactions"))
+
+
+def approx_daily_active_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_daily_active_accounts(Layers(spark, root).silver("transactions"))
+
+
+def approx_distinct_merchants(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_distinct_merchants(Layers(spark, root).silver("transactions"))
+
+
+def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return reports.orphan_transactions(lay.silver("transactions"), lay.silver("accounts"))
+
+
+def orphan_accounts(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return reports.orphan_accounts(lay.silver("accounts"), lay.silver("customers"))
+
+
+def customers_without_accounts(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return reports.customers_without_accounts(lay.silver("customers"), lay.silver("accounts"))
+
+
+def negative_balance_recheck(spark: SparkSession, root: str) -> DataFrame:
+    return reports.negative_balance_recheck(Layers(spark, root).silver("accounts"))
+
+
+def late_transactions_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.late_transactions_report(Layers(spark, root).silver("transactions"))
+
+
+def flatten_address(spark: SparkSession, root: str) -> DataFrame:
+    return reports.flatten_address(Layers(spark, root).raw("customers"))
+
+
+def cap_batch(spark: SparkSession, root: str, ds=None, n: int = 500) -> DataFrame:
+    """The first ``n`` raw transactions of run date ``ds`` by id (default: the latest run date)."""
+    raw = Layers(spark, root).raw("transactions")
+    if ds is None:
+        ds = raw.agg(F.max("partition_date")).first()[0]
+    return reports.cap_batch(raw, ds, n)
+
+
+# History-based signals -----------------------------------------------------
+
+
+def account_running_average(spark: SparkSession, root: str) -> DataFrame:
+    return signals.account_running_average(Layers(spark, root).silver("transactions"))
+
+
+def rapid_succession_signal(spark: SparkSession, root: str) -> DataFrame:
+    return signals.rapid_succession_signal(Layers(spark, root).silver("transactions"))
+
+
+def foreign_country_signal(spark: SparkSession, root: str) -> DataFrame:
+    return signals.foreign_country_signal(Layers(spark, root).silver("transactions"))
+
+
+def high_value_signal_recompute(spark: SparkSession, root: str) -> DataFrame:
+    return signals.high_value_signal_recompute(Layers(spark, root).silver("transactions"))
+
+
+def rescored_transactions_flagged(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return signals.rescored_transactions_flagged(lay.silver("transactions"), lay.silver("accounts"))
+
+
+def signal_agreement_report(spark: SparkSession, root: str) -> DataFrame:
+    return signals.signal_agreement_report(Layers(spark, root).silver("transactions"))
+
+
+# Current-state tables --------------------------------------------------------
+
+
+def _upsert_job(spark: SparkSession, rows: DataFrame, key: str, name: str, state_dir: str | None) -> DataFrame:
+    state_dir = state_dir or fresh_dir(spark, name)
+    return snapshots.upsert_table(spark, state_dir, rows, key)
+
+
+def latest_account_snapshot(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Upsert all silver account rows into a current-state table keyed by account_id."""
+    return _upsert_job(spark, Layers(spark, root).silver("accounts"), "account_id", "accounts_current", state_dir)
+
+
+def latest_customer_snapshot(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Upsert all silver customer rows into a current-state table keyed by customer_id."""
+    return _upsert_job(spark, Layers(spark, root).silver("customers"), "customer_id", "customers_current", state_dir)
+
+
+def transactions_upsert(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Merge all silver transactions into a table keyed by transaction_id; later sends win."""
+    return _upsert_job(
+        spark, Layers(spark, root).silver("transactions"), "transaction_id", "transactions_keyed", state_dir
+    )
+
+
+def account_summary_current(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    latest = snapshots.latest_per_key(lay.silver("accounts"), "account_id")
+    return snapshots.account_summary_current(latest, lay.silver("transactions"))
+
+
+def customer_risk_current(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    latest_accounts = snapshots.latest_per_key(lay.silver("accounts"), "account_id")
+    latest_customers = snapshots.latest_per_key(lay.silver("customers"), "customer_id")
+    summary = snapshots.account_summary_current(latest_accounts, lay.silver("transactions"))
+    return snapshots.customer_risk_current(latest_customers, summary)
+
+
+def balance_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    latest = snapshots.latest_per_key(Layers(spark, root).silver("accounts"), "account_id")
+    return reports.balance_by_currency(latest)
+
+
+# Data quality ----------------------------------------------------------------
+
+
+def _model_tables(lay: Layers) -> dict:
+    return {
+        "raw_customers": lambda: lay.raw("customers"),
+        "raw_accounts": lambda: lay.raw("accounts"),
+        "raw_transactions": lambda: lay.raw("transactions"),
+        "silver_customers": lambda: lay.silver("customers"),
+        "silver_accounts": lambda: lay.silver("accounts"),
+        "silver_transactions": lambda: lay.silver("transactions"),
+        "gold_transactions_flagged": lay.gold_transactions_flagged,
+        "gold_account_summary": lay.gold_account_summary,
+        "gold_customer_risk": lay.gold_customer_risk,
+    }
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """All declared column rules over the raw, silver and gold tables."""
+    lay = Layers(spark, root)
+    return quality.quality_report(lay.table("dq_rules"), _model_tables(lay))
+
+
+def dq_not_null(spark: SparkSession, root: str, table: str = "raw_transactions", column: str = "amount") -> DataFrame:
+    return quality.not_null_violations(_model_tables(Layers(spark, root))[table](), column)
+
+
+def dq_unique(spark: SparkSession, root: str, table: str = "silver_accounts", column: str = "account_id") -> DataFrame:
+    return quality.unique_violations(_model_tables(Layers(spark, root))[table](), column)
+
+
+def dq_accepted_values(
+    spark: SparkSession,
+    root: str,
+    table: str = "raw_customers",
+    column: str = "risk_level",
+    values: tuple[str, ...] = ("low", "medium", "high"),
+) -> DataFrame:
+    return quality.accepted_values_violations(_model_tables(Layers(spark, root))[table](), column, values)
+
+
+def silver_reject_counts(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Write rejected raw rows with their reason to a quarantine table, then count them."""
+    lay = Layers(spark, root)
+    quarantine_dir = quarantine_dir or fresh_dir(spark, "silver_quarantine")
+    written = {}
+    for entity in ENTITIES:
+        path = f"{quarantine_dir}/{entity}"
+        quality.rejected_rows(lay.raw(entity), entity).write.mode("errorifexists").partitionBy("partition_date").parquet(path)
+        written[entity] = spark.read.parquet(path)
+    return quality.reject_counts(written)
+
+
+def layer_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return quality.layer_row_reconciliation({e: lay.raw(e) for e in ENTITIES})

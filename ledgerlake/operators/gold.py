@@ -139,7 +139,8 @@ def weighted_flagged_stats(txns: DataFrame, accounts: DataFrame, keys: list[str]
     transactions are pre-aggregated per (account, keys) before the join, so the
     hottest account reaches the join as a handful of rows.
     """
-    per_account = transaction_stats(score_transactions(txns), ["account_id", *keys])
+    pre_keys = ["account_id", *[k for k in keys if k != "account_id"]]
+    per_account = transaction_stats(score_transactions(txns), pre_keys)
     weighted = per_account.join(account_row_counts(accounts), "account_id", "left").withColumn(
         "w", F.coalesce(F.col("k"), F.lit(1))
     )
