@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import quality, reports, signals, snapshots
+from ledgerlake.plans import models
 from ledgerlake.plans.layers import Layers
 from ledgerlake.schemas import ENTITIES
-from ledgerlake.session import fresh_dir
+from ledgerlake.session import cut_lineage, fresh_dir
+from ledgerlake.sources import envelopes, exports, landing
 
 
 def bronze_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -283,3 +285,47 @@ def silver_reject_counts(spark: SparkSession, root: str, quarantine_dir: str | N
 def layer_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     lay = Layers(spark, root)
     return quality.layer_row_reconciliation({e: lay.raw(e) for e in ENTITIES})
+
+
+# Landing, loading and publishing ---------------------------------------------
+
+
+def build_models(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild bronze, silver and gold from the raw tables and publish them; returns customer risk."""
+    return models.build_models(spark, root, warehouse or fresh_dir(spark, "warehouse"))
+
+
+def land_feed_envelopes(spark: SparkSession, root: str, landing_root: str | None = None) -> DataFrame:
+    """Write each landed envelope to ``landing_root/object_key`` and read the files back."""
+    objects = Layers(spark, root).table("landed_feeds")
+    return landing.land_feed_envelopes(spark, objects, landing_root or fresh_dir(spark, "landing"))
+
+
+def landing_validation_report(spark: SparkSession, root: str, quarantine_root: str | None = None) -> DataFrame:
+    """Check every landed envelope; objects that would not load are copied to a quarantine folder."""
+    objects = Layers(spark, root).table("landed_feeds")
+    checked = envelopes.inspect_envelopes(objects).select(
+        "object_key", "entity", "ds", "status", "records", "extra_key_records", "body"
+    )
+    checked = cut_lineage(checked)
+    bad = checked.where(F.col("status") != "ok")
+    landing.land_objects(bad, quarantine_root or fresh_dir(spark, "quarantine")).write.format("noop").mode(
+        "overwrite"
+    ).save()
+    return checked.drop("body")
+
+
+def export_feed_envelopes(spark: SparkSession, root: str, source: str = "Core Banking Feed") -> DataFrame:
+    """Each raw table's run-date slices rendered back into feed envelopes."""
+    lay = Layers(spark, root)
+    out = None
+    for entity in ENTITIES:
+        part = envelopes.render_envelopes(lay.raw(entity), entity, source)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def flagged_transactions_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write fraud-flagged scored transactions partitioned by run date, replacing only those dates."""
+    flagged = Layers(spark, root).gold_transactions_flagged().where(F.col("is_fraud_flagged"))
+    return exports.export_partitioned(flagged, out_dir or fresh_dir(spark, "flagged_export"), "partition_date")

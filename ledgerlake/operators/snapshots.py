@@ -40,13 +40,11 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, key: str) ->
     Each merge writes a new version folder ``path/v=<n>``; readers use the
     newest committed version, so a failed merge leaves the previous state whole.
     """
-    from ledgerlake.sources.versions import latest_version, read_latest, write_version
+    from ledgerlake.sources.versions import next_version, read_latest, write_version
 
     current = read_latest(spark, path)
     merged = merge_latest(current, batch, key)
-    version = (latest_version(spark, path) or 0) + 1
-    write_version(merged, path, version)
-    return read_latest(spark, path)
+    return spark.read.parquet(write_version(merged, path, next_version(spark, path)))
 
 
 def account_summary_current(latest_accounts: DataFrame, txns: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
 """Versioned table folders: write a new version, then read the newest committed one.
 
-A version is committed when Spark's ``_SUCCESS`` marker exists, which the
-Parquet writer creates only after every task has committed. Readers therefore
-never see a partly written version, and a failed write leaves the previous
-version in place.
+A version folder is ``<path>/v=<n>`` (or ``v=<n>-<suffix>`` when an earlier
+attempt at the same number left a folder behind). It counts as committed once
+Spark's ``_SUCCESS`` marker exists, which the Parquet writer creates only after
+every task has committed. Readers therefore never see a partly written
+version, and a failed write leaves the previous version in place. Nothing is
+ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,7 +26,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
+def _folders(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
+    """(version, folder name, committed) for every version folder under ``path``."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -31,22 +36,39 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
+            try:
+                number = int(name[2:].split("-")[0])
+            except ValueError:
+                continue
+            committed = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+            out.append((number, name, committed))
     return sorted(out)
 
 
+def committed_path(spark: SparkSession, path: str, version: int) -> str | None:
+    """The committed folder of ``version``, if any."""
+    for number, name, committed in _folders(spark, path):
+        if number == version and committed:
+            return f"{path.rstrip('/')}/{name}"
+    return None
+
+
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    versions = committed_versions(spark, path)
-    return versions[-1] if versions else None
+    committed = [n for n, _, ok in _folders(spark, path) if ok]
+    return committed[-1] if committed else None
 
 
-def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/v={version}"
+def next_version(spark: SparkSession, path: str) -> int:
+    folders = _folders(spark, path)
+    return (folders[-1][0] + 1) if folders else 1
 
 
 def write_version(df: DataFrame, path: str, version: int, partition_by: list[str] | None = None) -> str:
-    out = version_path(path, version)
+    """Write ``df`` as ``version``; a folder left by an earlier attempt is never reused."""
+    spark = df.sparkSession
+    out = f"{path.rstrip('/')}/v={version}"
+    if exists(spark, out):
+        out = f"{out}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -54,6 +76,11 @@ def write_version(df: DataFrame, path: str, version: int, partition_by: list[str
     return out
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+def latest_path(spark: SparkSession, path: str) -> str | None:
     version = latest_version(spark, path)
-    return None if version is None else spark.read.parquet(version_path(path, version))
+    return None if version is None else committed_path(spark, path, version)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    folder = latest_path(spark, path)
+    return None if folder is None else spark.read.parquet(folder)
