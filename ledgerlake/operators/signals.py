@@ -21,16 +21,12 @@ def _average(df: DataFrame) -> F.Column:
 def with_recomputed_signals(txns: DataFrame, seconds: int = 300, factor: float | int = 3) -> DataFrame:
     """Silver transactions plus the history-based average, rapid, high-value and foreign signals."""
     hist = with_history(txns)
-    prev = F.col("prev_timestamp")
-    ts = F.col("transaction_timestamp")
-    within = F.timestamp_diff("MICROSECOND", prev, ts) <= F.lit(seconds * 1_000_000)
+    gap, signal = rapid_columns(seconds)
     hist = hist.withColumns(
         {
             "account_average": _average(hist),
-            "seconds_since_previous": F.timestamp_diff("SECOND", prev, ts).cast("bigint"),
-            "recomputed_rapid_succession": F.when(ts.isNull(), F.lit(None).cast("boolean"))
-            .when(prev.isNull(), F.lit(False))
-            .otherwise(within),
+            "seconds_since_previous": gap,
+            "recomputed_rapid_succession": signal,
         }
     )
     hist = hist.withColumn(
@@ -53,19 +49,26 @@ def account_running_average(txns: DataFrame) -> DataFrame:
     )
 
 
-def rapid_succession_signal(txns: DataFrame, seconds: int = 300) -> DataFrame:
-    hist = with_history(txns)
+def rapid_columns(seconds: int = 300) -> tuple[F.Column, F.Column]:
+    """(seconds_since_previous, signal) over the columns ``with_history`` adds."""
     prev = F.col("prev_timestamp")
     ts = F.col("transaction_timestamp")
     within = F.timestamp_diff("MICROSECOND", prev, ts) <= F.lit(seconds * 1_000_000)
+    gap = F.timestamp_diff("SECOND", prev, ts).cast("bigint")
+    signal = F.when(ts.isNull(), F.lit(None).cast("boolean")).when(prev.isNull(), F.lit(False)).otherwise(within)
+    return gap, signal
+
+
+def rapid_succession_signal(txns: DataFrame, seconds: int = 300) -> DataFrame:
+    hist = with_history(txns)
+    gap, signal = rapid_columns(seconds)
     return hist.select(
         "transaction_id",
         "account_id",
         "transaction_timestamp",
         "partition_date",
-        F.timestamp_diff("SECOND", prev, ts).cast("bigint").alias("seconds_since_previous"),
-        F.when(ts.isNull(), F.lit(None).cast("boolean")).when(prev.isNull(), F.lit(False)).otherwise(within)
-        .alias("signal_rapid_succession"),
+        gap.alias("seconds_since_previous"),
+        signal.alias("signal_rapid_succession"),
     )
 
 
