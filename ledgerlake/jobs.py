@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import quality, reports, signals, snapshots
+from ledgerlake.operators import learned, quality, reports, signals, snapshots
 from ledgerlake.plans import models
 from ledgerlake.plans.layers import Layers
 from ledgerlake.schemas import ENTITIES
@@ -329,3 +329,16 @@ def flagged_transactions_export(spark: SparkSession, root: str, out_dir: str | N
     """Write fraud-flagged scored transactions partitioned by run date, replacing only those dates."""
     flagged = Layers(spark, root).gold_transactions_flagged().where(F.col("is_fraud_flagged"))
     return exports.export_partitioned(flagged, out_dir or fresh_dir(spark, "flagged_export"), "partition_date")
+
+
+# Learned scoring -----------------------------------------------------------------
+
+
+def learned_fraud_scorer(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud likelihood per silver transaction from a model trained on behavioural features."""
+    return learned.learned_fraud_scores(Layers(spark, root).silver("transactions"))
+
+
+def learned_amount_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    """How unusual each transaction's amount, merchant and country are for its account."""
+    return learned.amount_anomalies(Layers(spark, root).silver("transactions"))

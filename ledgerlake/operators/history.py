@@ -25,13 +25,19 @@ ID = "transaction_id"
 _SEG = "__segment"
 
 
-def with_history(txns: DataFrame, amount: str = "amount") -> DataFrame:
-    """``txns`` plus ``prev_timestamp``, ``prev_transaction_id``, ``earlier_count``, ``earlier_amount``."""
+def with_history(txns: DataFrame, amount: str = "amount", extra: tuple[str, ...] = ()) -> DataFrame:
+    """``txns`` plus ``prev_timestamp``, ``prev_transaction_id``, ``earlier_count``, ``earlier_amount``.
+
+    Each numeric column named in ``extra`` also gets ``earlier_sum_<name>``,
+    the sum of that column over the same earlier rows.
+    """
     timed = txns.where(F.col(TS).isNotNull()).withColumn(_SEG, F.to_date(F.col(TS)))
 
     # Distinct (time, id) keys per account segment; peers collapse to one key.
     keys = timed.groupBy(ACCOUNT, _SEG, TS, ID).agg(
-        F.count(F.lit(1)).alias("__n"), F.sum(F.col(amount)).alias("__s")
+        F.count(F.lit(1)).alias("__n"),
+        F.sum(F.col(amount)).alias("__s"),
+        *[F.sum(F.col(c)).alias(f"__s_{c}") for c in extra],
     )
     in_seg = Window.partitionBy(ACCOUNT, _SEG).orderBy(TS, ID)
     before_in_seg = in_seg.rowsBetween(Window.unboundedPreceding, -1)
@@ -44,6 +50,7 @@ def with_history(txns: DataFrame, amount: str = "amount") -> DataFrame:
         F.lag(ID).over(in_seg).alias("__prev_id"),
         F.coalesce(F.sum("__n").over(before_in_seg), F.lit(0)).alias("__cn"),
         F.sum("__s").over(before_in_seg).alias("__cs"),
+        *[F.sum(f"__s_{c}").over(before_in_seg).alias(f"__cs_{c}") for c in extra],
     )
 
     # One row per account and day: totals and last key, carried to later days.
@@ -51,6 +58,7 @@ def with_history(txns: DataFrame, amount: str = "amount") -> DataFrame:
         F.count(F.lit(1)).alias("__bn"),
         F.sum(F.col(amount)).alias("__bs"),
         F.max(F.struct(F.col(TS), F.col(ID))).alias("__last"),
+        *[F.sum(F.col(c)).alias(f"__bs_{c}") for c in extra],
     )
     by_day = Window.partitionBy(ACCOUNT).orderBy(_SEG)
     before_day = by_day.rowsBetween(Window.unboundedPreceding, -1)
@@ -60,6 +68,7 @@ def with_history(txns: DataFrame, amount: str = "amount") -> DataFrame:
         F.coalesce(F.sum("__bn").over(before_day), F.lit(0)).alias("__pn"),
         F.sum("__bs").over(before_day).alias("__ps"),
         F.lag("__last").over(by_day).alias("__prev_last"),
+        *[F.sum(f"__bs_{c}").over(before_day).alias(f"__ps_{c}") for c in extra],
     )
 
     resolved = keys.join(segments, [ACCOUNT, _SEG], "inner").select(
@@ -73,6 +82,10 @@ def with_history(txns: DataFrame, amount: str = "amount") -> DataFrame:
         .alias("prev_transaction_id"),
         (F.col("__pn") + F.col("__cn")).alias("earlier_count"),
         (F.coalesce(F.col("__ps"), F.lit(0)) + F.coalesce(F.col("__cs"), F.lit(0))).alias("earlier_amount"),
+        *[
+            (F.coalesce(F.col(f"__ps_{c}"), F.lit(0)) + F.coalesce(F.col(f"__cs_{c}"), F.lit(0))).alias(f"earlier_sum_{c}")
+            for c in extra
+        ],
     )
 
     with_hist = timed.join(resolved, [ACCOUNT, _SEG, TS, ID], "inner").drop(_SEG)
@@ -82,6 +95,10 @@ def with_history(txns: DataFrame, amount: str = "amount") -> DataFrame:
             "prev_transaction_id": F.lit(None).cast("string"),
             "earlier_count": F.lit(None).cast("bigint"),
             "earlier_amount": F.lit(None).cast(resolved.schema["earlier_amount"].dataType),
+            **{
+                f"earlier_sum_{c}": F.lit(None).cast(resolved.schema[f"earlier_sum_{c}"].dataType)
+                for c in extra
+            },
         }
     )
     return with_hist.select(*untimed.columns).unionByName(untimed)
