@@ -97,15 +97,17 @@ def score_transactions(txns: DataFrame) -> DataFrame:
     )
 
 
-def gold_transactions_flagged(txns: DataFrame, accounts: DataFrame) -> DataFrame:
+def gold_transactions_flagged(txns: DataFrame, accounts: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Every silver transaction, scored, once per silver row of its account.
 
     Transactions without a matching account stay, with null account type and
-    status. The join is salted on the heaviest account ids.
+    status. The join is salted on the heaviest account ids; pass ``hot`` (see
+    ``skew.hot_keys``) when ``txns`` is expensive to recompute, so the sample
+    is drawn from a cheaper source.
     """
     scored = score_transactions(txns).select(*[c for c in FLAGGED_COLUMNS if c not in ("account_type", "account_status")])
     acct = accounts.select("account_id", "account_type", "account_status")
-    return salted_join(scored, acct, "account_id", "left").select(*FLAGGED_COLUMNS)
+    return salted_join(scored, acct, "account_id", "left", hot=hot).select(*FLAGGED_COLUMNS)
 
 
 def account_row_counts(accounts: DataFrame) -> DataFrame:

@@ -30,78 +30,76 @@ def with_history(txns: DataFrame, amount: str = "amount", extra: tuple[str, ...]
 
     Each numeric column named in ``extra`` also gets ``earlier_sum_<name>``,
     the sum of that column over the same earlier rows.
+
+    Plan: one shuffle of the rows by (account, event day) and one sort by
+    (account, day, time, id). Every window below shares that partitioning and
+    order (a window over peers, partitioned by account, day, time and id, is
+    satisfied by the same layout), so they run as consecutive window operators
+    without further exchanges. Only the small per-day summary is shuffled
+    again, to carry totals across days.
     """
+    sums = {"amount": amount, **{f"sum_{c}": c for c in extra}}
     timed = txns.where(F.col(TS).isNotNull()).withColumn(_SEG, F.to_date(F.col(TS)))
+    key = F.struct(F.col(TS), F.col(ID))
 
-    # Distinct (time, id) keys per account segment; peers collapse to one key.
-    keys = timed.groupBy(ACCOUNT, _SEG, TS, ID).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.sum(F.col(amount)).alias("__s"),
-        *[F.sum(F.col(c)).alias(f"__s_{c}") for c in extra],
-    )
-    in_seg = Window.partitionBy(ACCOUNT, _SEG).orderBy(TS, ID)
-    before_in_seg = in_seg.rowsBetween(Window.unboundedPreceding, -1)
-    keys = keys.select(
-        ACCOUNT,
-        _SEG,
-        TS,
-        ID,
-        F.lag(TS).over(in_seg).alias("__prev_ts"),
-        F.lag(ID).over(in_seg).alias("__prev_id"),
-        F.coalesce(F.sum("__n").over(before_in_seg), F.lit(0)).alias("__cn"),
-        F.sum("__s").over(before_in_seg).alias("__cs"),
-        *[F.sum(f"__s_{c}").over(before_in_seg).alias(f"__cs_{c}") for c in extra],
-    )
+    seg = Window.partitionBy(ACCOUNT, _SEG)
+    ordered = seg.orderBy(TS, ID)
+    upto_peers = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before_row = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    peers = Window.partitionBy(ACCOUNT, _SEG, TS, ID)
 
-    # One row per account and day: totals and last key, carried to later days.
-    segments = timed.groupBy(ACCOUNT, _SEG).agg(
-        F.count(F.lit(1)).alias("__bn"),
-        F.sum(F.col(amount)).alias("__bs"),
-        F.max(F.struct(F.col(TS), F.col(ID))).alias("__last"),
-        *[F.sum(F.col(c)).alias(f"__bs_{c}") for c in extra],
+    # Predecessor inside the day: the largest key strictly below this row's key.
+    # Row-wise "max before me" is the predecessor for the first of a group of
+    # peers and the peer itself otherwise; keeping only strictly smaller keys
+    # and taking the group's max gives every peer the same predecessor.
+    below = F.max(key).over(before_row)
+    rows = timed.withColumn("__below", F.when(below < key, below))
+    rows = rows.withColumns(
+        {
+            "__prev_in": F.max("__below").over(peers),
+            "__cn": F.count(F.lit(1)).over(upto_peers) - F.count(F.lit(1)).over(peers),
+            **{
+                f"__c_{name}": F.coalesce(F.sum(col).over(upto_peers), F.lit(0))
+                - F.coalesce(F.sum(col).over(peers), F.lit(0))
+                for name, col in sums.items()
+            },
+            # Whole-day totals and last key, for the days that follow.
+            "__dn": F.count(F.lit(1)).over(seg),
+            "__dlast": F.max(key).over(seg),
+            **{f"__d_{name}": F.sum(col).over(seg) for name, col in sums.items()},
+        }
     )
+
+    days = rows.select(ACCOUNT, _SEG, "__dn", "__dlast", *[f"__d_{n}" for n in sums]).dropDuplicates([ACCOUNT, _SEG])
     by_day = Window.partitionBy(ACCOUNT).orderBy(_SEG)
     before_day = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    segments = segments.select(
+    carried = days.select(
         ACCOUNT,
         _SEG,
-        F.coalesce(F.sum("__bn").over(before_day), F.lit(0)).alias("__pn"),
-        F.sum("__bs").over(before_day).alias("__ps"),
-        F.lag("__last").over(by_day).alias("__prev_last"),
-        *[F.sum(f"__bs_{c}").over(before_day).alias(f"__ps_{c}") for c in extra],
+        F.coalesce(F.sum("__dn").over(before_day), F.lit(0)).alias("__pn"),
+        F.lag("__dlast").over(by_day).alias("__plast"),
+        *[F.sum(f"__d_{n}").over(before_day).alias(f"__p_{n}") for n in sums],
     )
 
-    resolved = keys.join(segments, [ACCOUNT, _SEG], "inner").select(
-        ACCOUNT,
-        _SEG,
-        TS,
-        ID,
-        F.coalesce(F.col("__prev_ts"), F.col("__prev_last")[TS]).alias("prev_timestamp"),
-        F.when(F.col("__prev_ts").isNotNull(), F.col("__prev_id"))
-        .otherwise(F.col("__prev_last")[ID])
-        .alias("prev_transaction_id"),
-        (F.col("__pn") + F.col("__cn")).alias("earlier_count"),
-        (F.coalesce(F.col("__ps"), F.lit(0)) + F.coalesce(F.col("__cs"), F.lit(0))).alias("earlier_amount"),
-        *[
-            (F.coalesce(F.col(f"__ps_{c}"), F.lit(0)) + F.coalesce(F.col(f"__cs_{c}"), F.lit(0))).alias(f"earlier_sum_{c}")
-            for c in extra
-        ],
-    )
-
-    with_hist = timed.join(resolved, [ACCOUNT, _SEG, TS, ID], "inner").drop(_SEG)
-    untimed = txns.where(F.col(TS).isNull()).withColumns(
+    prev = F.coalesce(F.col("__prev_in"), F.col("__plast"))
+    resolved = rows.join(carried, [ACCOUNT, _SEG], "inner").withColumns(
         {
-            "prev_timestamp": F.lit(None).cast("timestamp_ntz"),
-            "prev_transaction_id": F.lit(None).cast("string"),
-            "earlier_count": F.lit(None).cast("bigint"),
-            "earlier_amount": F.lit(None).cast(resolved.schema["earlier_amount"].dataType),
+            "prev_timestamp": prev[TS],
+            "prev_transaction_id": prev[ID],
+            "earlier_count": F.col("__pn") + F.col("__cn"),
             **{
-                f"earlier_sum_{c}": F.lit(None).cast(resolved.schema[f"earlier_sum_{c}"].dataType)
-                for c in extra
+                f"earlier_{name}": F.coalesce(F.col(f"__p_{name}"), F.lit(0)) + F.col(f"__c_{name}")
+                for name in sums
             },
         }
     )
-    return with_hist.select(*untimed.columns).unionByName(untimed)
+    added = ["prev_timestamp", "prev_transaction_id", "earlier_count", *[f"earlier_{n}" for n in sums]]
+    with_hist = resolved.select(*txns.columns, *added)
+    untimed = txns.where(F.col(TS).isNull()).select(
+        *txns.columns,
+        *[F.lit(None).cast(with_hist.schema[c].dataType).alias(c) for c in added],
+    )
+    return with_hist.unionByName(untimed)
 
 
 def home_countries(txns: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.history import with_history
 from ledgerlake.operators.scoring import fraud_signal_count
 from ledgerlake.operators.signals import with_recomputed_signals
-from ledgerlake.operators.skew import salted_join
+from ledgerlake.operators.skew import hot_keys, salted_join
 
 CATEGORICAL = ("transaction_type", "merchant_category", "currency", "transaction_status")
 NUMERIC = (
@@ -149,11 +149,12 @@ def amount_anomalies(txns: DataFrame, min_history: int = 3) -> DataFrame:
     def first_use(df: DataFrame, col: str, name: str) -> DataFrame:
         group = F.concat_ws("\u0001", F.col("account_id"), F.col(col))
         firsts = (
-            df.where(F.col(col).isNotNull() & F.col("transaction_timestamp").isNotNull())
+            txns.where(F.col(col).isNotNull() & F.col("transaction_timestamp").isNotNull())
             .groupBy(group.alias(f"__g_{name}"))
             .agg(F.min(key).alias(f"__first_{name}"))
         )
-        out = salted_join(df.withColumn(f"__g_{name}", group), firsts, f"__g_{name}", "left")
+        hot = hot_keys(txns.select(group.alias(f"__g_{name}")), f"__g_{name}")
+        out = salted_join(df.withColumn(f"__g_{name}", group), firsts, f"__g_{name}", "left", hot=hot)
         return out.withColumn(
             name,
             F.when(F.col(col).isNull() | F.col("transaction_timestamp").isNull(), F.lit(None).cast("boolean")).otherwise(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.gold import FLAGGED_COLUMNS, gold_transactions_flagged
 from ledgerlake.operators.history import home_countries, with_history
 from ledgerlake.operators.scoring import signal_high_value
-from ledgerlake.operators.skew import salted_join
+from ledgerlake.operators.skew import hot_keys, salted_join
 from ledgerlake.schemas import MONEY
 
 
@@ -18,8 +18,15 @@ def _average(df: DataFrame) -> F.Column:
     return F.when(n > 0, mean)
 
 
-def with_recomputed_signals(txns: DataFrame, seconds: int = 300, factor: float | int = 3) -> DataFrame:
-    """Silver transactions plus the history-based average, rapid, high-value and foreign signals."""
+def with_recomputed_signals(
+    txns: DataFrame, seconds: int = 300, factor: float | int = 3, hot: DataFrame | None = None
+) -> DataFrame:
+    """Silver transactions plus the history-based average, rapid, high-value and foreign signals.
+
+    ``hot`` are the heavy account ids (``skew.hot_keys``); by default they are
+    sampled from ``txns`` itself, not from the derived history.
+    """
+    hot = hot_keys(txns, "account_id") if hot is None else hot
     hist = with_history(txns)
     gap, signal = rapid_columns(seconds)
     hist = hist.withColumns(
@@ -32,7 +39,7 @@ def with_recomputed_signals(txns: DataFrame, seconds: int = 300, factor: float |
     hist = hist.withColumn(
         "recomputed_high_value", signal_high_value(F.col("amount"), F.col("account_average"), factor)
     )
-    homed = salted_join(hist, home_countries(txns), "account_id", "left")
+    homed = salted_join(hist, home_countries(txns), "account_id", "left", hot=hot)
     foreign = (
         F.col("location_country").isNotNull()
         & F.col("home_country").isNotNull()
@@ -107,7 +114,8 @@ def high_value_signal_recompute(txns: DataFrame, factor: float | int = 3) -> Dat
 
 def rescored_transactions_flagged(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     """``gold_transactions_flagged`` with the three signals recomputed from history."""
-    sig = with_recomputed_signals(txns)
+    hot = hot_keys(txns, "account_id")
+    sig = with_recomputed_signals(txns, hot=hot)
     rescored = sig.withColumns(
         {
             "signal_high_value": F.col("recomputed_high_value"),
@@ -115,7 +123,7 @@ def rescored_transactions_flagged(txns: DataFrame, accounts: DataFrame) -> DataF
             "signal_foreign_transaction": F.col("recomputed_foreign"),
         }
     ).select(*txns.columns)
-    return gold_transactions_flagged(rescored, accounts).select(*FLAGGED_COLUMNS)
+    return gold_transactions_flagged(rescored, accounts, hot=hot).select(*FLAGGED_COLUMNS)
 
 
 def signal_agreement_report(txns: DataFrame) -> DataFrame:
