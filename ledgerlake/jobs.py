@@ -309,9 +309,7 @@ def landing_validation_report(spark: SparkSession, root: str, quarantine_root: s
     )
     checked = cut_lineage(checked)
     bad = checked.where(F.col("status") != "ok")
-    landing.land_objects(bad, quarantine_root or fresh_dir(spark, "quarantine")).write.format("noop").mode(
-        "overwrite"
-    ).save()
+    landing.write_objects(bad, quarantine_root or fresh_dir(spark, "quarantine"))
     return checked.drop("body")
 
 

@@ -24,35 +24,44 @@ def feed_url(base_url: str, entity: str, limit: int) -> str:
     return f"{base_url.rstrip('/')}/api/{entity}?limit={int(limit)}"
 
 
-def _fetch_all(timeout: float):
+def _fetch_chunk(pdf: pd.DataFrame, timeout: float) -> pd.DataFrame:
+    statuses, bodies, times = [], [], []
+    for url in pdf["url"]:
+        with urllib.request.urlopen(url, timeout=timeout) as response:
+            status = getattr(response, "status", None) or 200
+            if status >= 400:
+                raise RuntimeError(f"feed request failed with HTTP {status}: {url}")
+            bodies.append(response.read().decode("utf-8"))
+            statuses.append(status)
+            times.append(dt.datetime.now())
+    return pd.DataFrame(
+        {
+            "entity": pdf["entity"],
+            "ds": pdf["ds"],
+            "url": pdf["url"],
+            "http_status": pd.Series(statuses, dtype="int32"),
+            "body": bodies,
+            "fetched_at": pd.Series(times, dtype="datetime64[us]"),
+        }
+    )
+
+
+def _fetch_all(timeout: float, chunk: int):
+    """Fetch each input batch a few requests at a time, so only ``chunk`` bodies are held at once."""
+
     def fetch(batches):
-        for pdf in batches:
-            statuses, bodies, times = [], [], []
-            for url in pdf["url"]:
-                with urllib.request.urlopen(url, timeout=timeout) as response:
-                    status = getattr(response, "status", None) or 200
-                    if status >= 400:
-                        raise RuntimeError(f"feed request failed with HTTP {status}: {url}")
-                    bodies.append(response.read().decode("utf-8"))
-                    statuses.append(status)
-                    times.append(dt.datetime.now())
-            yield pd.DataFrame(
-                {
-                    "entity": pdf["entity"],
-                    "ds": pdf["ds"],
-                    "url": pdf["url"],
-                    "http_status": pd.Series(statuses, dtype="int32"),
-                    "body": bodies,
-                    "fetched_at": pd.Series(times, dtype="datetime64[us]"),
-                }
-            )
+        for whole in batches:
+            for start in range(0, len(whole), chunk):
+                yield _fetch_chunk(whole.iloc[start : start + chunk].reset_index(drop=True), timeout)
 
     return fetch
 
 
-def fetch_envelopes(requests: DataFrame, timeout: float = 30.0, parallelism: int | None = None) -> DataFrame:
+def fetch_envelopes(
+    requests: DataFrame, timeout: float = 30.0, parallelism: int | None = None, bodies_in_memory: int = 16
+) -> DataFrame:
     """Fetch one envelope per request row (entity, ds, url) on the executors."""
     reqs = requests.select("entity", F.col("ds").cast("date"), "url")
     if parallelism:
         reqs = reqs.repartition(parallelism)
-    return reqs.mapInPandas(_fetch_all(timeout), FETCHED_SCHEMA)
+    return reqs.mapInPandas(_fetch_all(timeout, bodies_in_memory), FETCHED_SCHEMA)

@@ -10,7 +10,7 @@ from ledgerlake.streaming.counts import daily_counts, read_daily_counts, start_d
 from ledgerlake.streaming.landing import load_status, start_incremental_load
 from ledgerlake.streaming.rapid import read_signal, start_rapid_succession
 from ledgerlake.streaming.scoring import read_raw_stream, start_fraud_scoring
-from ledgerlake.sources.landing import land_objects
+from ledgerlake.sources.landing import write_objects
 from ledgerlake.sources.loader import load_days
 from tests.compare import rows_of
 
@@ -64,9 +64,9 @@ def test_incremental_landing_matches_one_clean_load(spark, data_dir, scratch):
     objects = spark.read.parquet(f"{data_dir}/sf0.001/landed_feeds.parquet")
     landing_root, raw_root, status, ckpt = (f"{scratch}/{n}" for n in ("landing", "raw", "status", "ckpt"))
     cut = dt.date(2024, 3, 24)
-    land_objects(objects.where(F.col("ds") <= cut), landing_root).write.format("noop").mode("overwrite").save()
+    write_objects(objects.where(F.col("ds") <= cut), landing_root)
     start_incremental_load(spark, landing_root, raw_root, status, ckpt, files_per_trigger=4).awaitTermination()
-    land_objects(objects.where(F.col("ds") > cut), landing_root).write.format("noop").mode("overwrite").save()
+    write_objects(objects.where(F.col("ds") > cut), landing_root)
     start_incremental_load(spark, landing_root, raw_root, status, ckpt, files_per_trigger=4).awaitTermination()
     got = load_status(spark, status, raw_root)
 
