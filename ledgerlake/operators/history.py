@@ -8,10 +8,13 @@ and are never anyone's predecessor.
 
 A plain window partitioned by account would send a settlement account that
 holds a third of all transactions to a single task. Instead this is a
-segmented scan: rows are split by account and event day, each segment is
+segmented scan: rows are split by account and time segment, each segment is
 scanned by a window on its own, and a small per-segment summary (one row per
-account and day) carries each day's totals and last transaction forward to
-the following days of the same account.
+account and segment) carries each segment's totals and last transaction
+forward to the later segments of the same account. Segments are a day long,
+except for the heaviest accounts (estimated from a sample, see
+``skew.hot_keys``), whose segments shrink in proportion to their share so
+that no segment outgrows a task.
 """
 
 from __future__ import annotations
@@ -19,27 +22,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.skew import hot_keys
+
 ACCOUNT = "account_id"
 TS = "transaction_timestamp"
 ID = "transaction_id"
 _SEG = "__segment"
+DAY_SECONDS = 86_400
+
+
+def _epoch():
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
+def segments(txns: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """``txns`` with ``__segment``: the row's time segment within its account.
+
+    A segment is ``DAY_SECONDS / fanout`` seconds of wall time, where fanout is
+    1 for ordinary accounts and the hot-key fanout for heavy ones. Segment
+    numbers grow with time within an account, and rows with equal time always
+    share a segment. Times are counted from the epoch without any time zone.
+    """
+    hot = hot_keys(txns, ACCOUNT) if hot is None else hot
+    length = F.greatest(F.lit(1), F.lit(DAY_SECONDS) / F.coalesce(F.col("__fanout"), F.lit(1))).cast("long")
+    seconds = F.timestamp_diff("SECOND", _epoch(), F.col(TS))
+    return (
+        txns.join(F.broadcast(hot), ACCOUNT, "left")
+        .withColumn(_SEG, F.floor(seconds / length))
+        .drop("__fanout")
+    )
 
 
-def with_history(txns: DataFrame, amount: str = "amount", extra: tuple[str, ...] = ()) -> DataFrame:
+def with_history(
+    txns: DataFrame, amount: str = "amount", extra: tuple[str, ...] = (), hot: DataFrame | None = None
+) -> DataFrame:
     """``txns`` plus ``prev_timestamp``, ``prev_transaction_id``, ``earlier_count``, ``earlier_amount``.
 
     Each numeric column named in ``extra`` also gets ``earlier_sum_<name>``,
     the sum of that column over the same earlier rows.
 
-    Plan: one shuffle of the rows by (account, event day) and one sort by
-    (account, day, time, id). Every window below shares that partitioning and
+    Plan: one shuffle of the rows by (account, segment) and one sort by
+    (account, segment, time, id). Every window below shares that partitioning and
     order (a window over peers, partitioned by account, day, time and id, is
     satisfied by the same layout), so they run as consecutive window operators
     without further exchanges. Only the small per-day summary is shuffled
     again, to carry totals across days.
     """
     sums = {"amount": amount, **{f"sum_{c}": c for c in extra}}
-    timed = txns.where(F.col(TS).isNotNull()).withColumn(_SEG, F.to_date(F.col(TS)))
+    timed = segments(txns.where(F.col(TS).isNotNull()), hot)
     key = F.struct(F.col(TS), F.col(ID))
 
     seg = Window.partitionBy(ACCOUNT, _SEG)

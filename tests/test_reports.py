@@ -1,6 +1,7 @@
 """Reports, signals and checks compared with DuckDB reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake import jobs
 from ledgerlake.operators.reference import reference_sql
@@ -43,3 +44,16 @@ EXACT = [
 def test_matches_reference(spark, data_dir, name, sf):
     folder = f"{data_dir}/{sf}"
     assert_same(getattr(jobs, name)(spark, folder), reference_sql(name), folder)
+
+
+def test_history_does_not_depend_on_segment_length(spark, data_dir):
+    from ledgerlake.operators.history import with_history
+    from tests.compare import rows_of
+
+    txns = jobs.silver_transactions(spark, f"{data_dir}/odd")
+    counts = txns.groupBy("account_id").count().orderBy("count", ascending=False).limit(20)
+    forced = counts.select("account_id", F.lit(1000).alias("__fanout"))
+    none = spark.createDataFrame([], "account_id string, __fanout int")
+    a = with_history(txns, hot=forced)
+    b = with_history(txns, hot=none)
+    assert rows_of(a.collect()) == rows_of(b.collect())
