@@ -302,15 +302,18 @@ def land_feed_envelopes(spark: SparkSession, root: str, landing_root: str | None
 
 
 def landing_validation_report(spark: SparkSession, root: str, quarantine_root: str | None = None) -> DataFrame:
-    """Check every landed envelope; objects that would not load are copied to a quarantine folder."""
+    """Check every landed envelope; objects that would not load are copied to a quarantine folder.
+
+    Statuses are computed once and kept in the shared checkpoint folder (a few
+    small columns per object); only the bodies of bad objects are read again.
+    """
     objects = Layers(spark, root).table("landed_feeds")
-    checked = envelopes.inspect_envelopes(objects).select(
-        "object_key", "entity", "ds", "status", "records", "extra_key_records", "body"
+    report = cut_lineage(
+        envelopes.inspect_envelopes(objects).select("object_key", "entity", "ds", "status", "records", "extra_key_records")
     )
-    checked = cut_lineage(checked)
-    bad = checked.where(F.col("status") != "ok")
+    bad = objects.join(report.where(F.col("status") != "ok").select("object_key"), "object_key", "left_semi")
     landing.write_objects(bad, quarantine_root or fresh_dir(spark, "quarantine"))
-    return checked.drop("body")
+    return report
 
 
 def export_feed_envelopes(spark: SparkSession, root: str, source: str = "Core Banking Feed") -> DataFrame:
