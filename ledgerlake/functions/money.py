@@ -15,8 +15,10 @@ from ledgerlake.schemas import MONEY, RATE, TOTAL_MONEY
 
 
 def to_cents(col: Column) -> Column:
-    """Round money to two places, halves away from zero; overflow fails under ANSI."""
-    return col.cast(MONEY)
+    """Round money to two places, halves away from zero; 10^13 or more fails the job."""
+    from ledgerlake.functions.time import strict_cast
+
+    return strict_cast(col, "decimal(15,2)", "money")
 
 
 def total_money(col: Column) -> Column:

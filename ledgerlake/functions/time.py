@@ -1,8 +1,8 @@
 """Parsing of the feed's ISO date and time text.
 
 ``timestamp_ntz`` keeps the written wall time and ignores a trailing zone such
-as ``Z`` or ``+02:00``. Casts are ANSI casts, so text that does not parse fails
-the job instead of silently becoming null.
+as ``Z`` or ``+02:00``. Text that does not parse fails the job instead of
+silently becoming null, whatever the session's ANSI setting.
 """
 
 from __future__ import annotations
@@ -11,13 +11,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def strict_cast(col: Column, type_name: str, what: str) -> Column:
+    """``col`` cast to ``type_name``; a non-null value that does not convert raises an error."""
+    converted = col.try_cast(type_name)
+    return F.when(
+        col.isNotNull() & converted.isNull(),
+        F.raise_error(F.concat(F.lit(f"cannot read {what}: "), col.cast("string"))),
+    ).otherwise(converted)
+
+
 def iso_date(col: Column) -> Column:
-    return col.cast("date")
+    return strict_cast(col, "date", "date")
 
 
 def iso_timestamp(col: Column) -> Column:
     """ISO timestamp text ('T' or space, optional fraction and zone) as wall time."""
-    return col.cast("timestamp_ntz")
+    return strict_cast(col, "timestamp_ntz", "timestamp")
 
 
 def week_start(col: Column) -> Column:

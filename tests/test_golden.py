@@ -161,3 +161,13 @@ def test_bad_text_in_kept_row_fails_the_build(spark):
     # A rejected row may carry junk text without failing anything.
     dropped = _customers(spark, [(None, "x", "a@b.c", "low")]).withColumn("date_of_birth", F.lit("nope"))
     assert silver.silver_customers(dropped).where(F.col("date_of_birth").isNull()).count() == 0
+
+
+def test_bad_text_fails_without_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        bad_date = _customers(spark, [("c1", "x", "a@b.c", "low")]).withColumn("created_at", F.lit("yesterday"))
+        with pytest.raises(Exception):
+            silver.silver_customers(bad_date).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
