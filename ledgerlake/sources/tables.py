@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.schemas import RAW_TABLES
+from ledgerlake.schemas import RAW_TABLES, raw_schema
 
 
 def table_path(root: str, name: str) -> str:
@@ -30,5 +30,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    """An entity's raw table, all run dates."""
-    return read_table(spark, root, RAW_TABLES[entity])
+    """An entity's raw table, all run dates, read with its declared schema."""
+    return read_raw_path(spark, table_path(root, RAW_TABLES[entity]), entity)
+
+
+def read_raw_path(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """A raw table at ``path`` (a file, or a folder partitioned by run date), with its declared schema."""
+    return spark.read.schema(raw_schema(entity)).parquet(path)

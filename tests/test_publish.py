@@ -40,3 +40,17 @@ def test_failed_build_keeps_published_tables(spark, data_dir, scratch):
         build_models(spark, raw, warehouse)
     for table, rows in before.items():
         assert rows_of(spark.table(table).collect()) == rows
+
+
+def test_ensure_layers_creates_empty_raw_tables(spark, scratch):
+    from ledgerlake.plans.models import ensure_layers
+    from ledgerlake.schemas import raw_columns
+
+    ensure_layers(spark, f"{scratch}/warehouse", f"{scratch}/raw")
+    ensure_layers(spark, f"{scratch}/warehouse", f"{scratch}/raw")
+    from ledgerlake.sources.tables import read_raw
+
+    df = read_raw(spark, f"{scratch}/raw", "transactions")
+    assert df.count() == 0
+    assert sorted(df.columns) == sorted(raw_columns("transactions"))
+    assert {"bronze", "silver", "gold"} <= {d.name for d in spark.catalog.listDatabases()}
