@@ -343,3 +343,16 @@ def learned_fraud_scorer(spark: SparkSession, root: str) -> DataFrame:
 def learned_amount_anomaly(spark: SparkSession, root: str) -> DataFrame:
     """How unusual each transaction's amount, merchant and country are for its account."""
     return learned.amount_anomalies(Layers(spark, root).silver("transactions"))
+
+
+# Feed health -------------------------------------------------------------------
+
+
+def resent_transactions_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date: transactions sent again after an earlier run date, and repeats within a load."""
+    return reports.resent_transactions_report(Layers(spark, root).silver("transactions"))
+
+
+def account_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Changes of account status or negative balance between consecutive snapshots."""
+    return reports.account_status_transitions(Layers(spark, root).silver("accounts"))

@@ -255,3 +255,55 @@ def cap_batch(raw_transactions: DataFrame, ds, n: int = 500) -> DataFrame:
     """The first ``n`` rows of run date ``ds`` by transaction id (binary order, nulls last)."""
     day = raw_transactions.where(F.col("partition_date") == F.lit(ds).cast("date"))
     return day.orderBy(F.col("transaction_id").asc_nulls_last()).limit(n)
+
+
+def resent_transactions_report(txns: DataFrame) -> DataFrame:
+    """Per run date: rows, rows whose id was already sent on an earlier date, and repeats within the load.
+
+    Rows are first counted per (transaction id, run date) and each id's first
+    run date is found from those counts, so no row-level self-join is needed.
+    """
+    per_day = txns.groupBy("transaction_id", "partition_date").agg(F.count(F.lit(1)).alias("n"))
+    first = per_day.groupBy("transaction_id").agg(F.min("partition_date").alias("first_date"))
+    marked = per_day.join(first, "transaction_id")
+    return marked.groupBy("partition_date").agg(
+        F.sum("n").cast("bigint").alias("transactions"),
+        F.sum(F.when(F.col("partition_date") > F.col("first_date"), F.col("n")).otherwise(0)).cast("bigint").alias(
+            "resent_rows"
+        ),
+        F.sum(F.col("n") - 1).cast("bigint").alias("repeated_in_load_rows"),
+    )
+
+
+def account_status_transitions(accounts: DataFrame) -> DataFrame:
+    """Each change of an account's status or negative-balance state between consecutive run dates.
+
+    An account's snapshot for a run date is its silver row of that date (the
+    deterministic latest of several); consecutive snapshots are compared with
+    ``lag`` over the account's run dates, a group no larger than the number of
+    run dates.
+    """
+    from ledgerlake.operators.snapshots import latest_per_key
+
+    daily = latest_per_key(
+        accounts.withColumn("__acct_day", F.concat_ws("|", F.col("account_id"), F.col("partition_date").cast("string"))),
+        "__acct_day",
+    ).drop("__acct_day")
+    w = Window.partitionBy("account_id").orderBy("partition_date")
+    negative = F.col("balance") < 0
+    steps = daily.select(
+        "account_id",
+        "partition_date",
+        F.lag("partition_date").over(w).alias("previous_date"),
+        F.lag("account_status").over(w).alias("previous_status"),
+        "account_status",
+        F.lag(negative).over(w).alias("previous_negative"),
+        negative.alias("negative"),
+        F.lag("balance").over(w).alias("previous_balance"),
+        "balance",
+    )
+    changed = F.col("previous_date").isNotNull() & (
+        ~F.col("previous_status").eqNullSafe(F.col("account_status"))
+        | ~F.col("previous_negative").eqNullSafe(F.col("negative"))
+    )
+    return steps.where(changed)

@@ -36,6 +36,7 @@ EXACT = [
     "high_value_signal_recompute",
     "rescored_transactions_flagged",
     "signal_agreement_report",
+    "resent_transactions_report",
 ]
 
 
@@ -57,3 +58,23 @@ def test_history_does_not_depend_on_segment_length(spark, data_dir):
     a = with_history(txns, hot=forced)
     b = with_history(txns, hot=none)
     assert rows_of(a.collect()) == rows_of(b.collect())
+
+
+def test_status_transitions_match_brute_force(spark, data_dir):
+    from ledgerlake.operators.snapshots import latest_per_key
+
+    accounts = jobs.silver_accounts(spark, f"{data_dir}/odd")
+    got = {(r.account_id, r.partition_date): (r.previous_status, r.account_status) for r in jobs.account_status_transitions(spark, f"{data_dir}/odd").collect()}
+    daily = latest_per_key(accounts.withColumn("k", F.concat_ws("|", "account_id", F.col("partition_date").cast("string"))), "k").collect()
+    by_account = {}
+    for r in daily:
+        by_account.setdefault(r.account_id, []).append(r)
+    expected = {}
+    for acct, rows in by_account.items():
+        rows.sort(key=lambda r: r.partition_date)
+        for prev, cur in zip(rows, rows[1:]):
+            neg_prev = None if prev.balance is None else prev.balance < 0
+            neg_cur = None if cur.balance is None else cur.balance < 0
+            if prev.account_status != cur.account_status or neg_prev != neg_cur:
+                expected[(acct, cur.partition_date)] = (prev.account_status, cur.account_status)
+    assert got == expected
