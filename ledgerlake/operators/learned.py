@@ -29,6 +29,7 @@ from ledgerlake.operators.history import with_history
 from ledgerlake.operators.scoring import fraud_signal_count
 from ledgerlake.operators.signals import with_recomputed_signals
 from ledgerlake.operators.skew import hot_keys, salted_join
+from ledgerlake.session import cut_lineage
 
 CATEGORICAL = ("transaction_type", "merchant_category", "currency", "transaction_status")
 NUMERIC = (
@@ -115,10 +116,7 @@ def score_with_model(model: FraudModel, features: DataFrame, threshold: float =
 
 def learned_fraud_scores(txns: DataFrame, held_out_share: float = 0.2) -> DataFrame:
     """Train on most accounts, then score every silver transaction."""
-    features = fraud_features(txns)
-    from ledgerlake.session import cut_lineage
-
-    features = cut_lineage(features)
+    features = cut_lineage(fraud_features(txns))
     model = fit_fraud_model(features, held_out_share)
     return score_with_model(model, features)
 

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import flatten_lines, rate_pct, total_money, week_start
-from ledgerlake.operators.gold import account_metrics, customer_metrics, weighted_flagged_stats
+from ledgerlake.operators.gold import (
+    account_metrics,
+    score_transactions,
+    transaction_stats,
+    weighted_flagged_stats,
+)
+from ledgerlake.operators.snapshots import latest_per_key
 from ledgerlake.schemas import MONEY
 
 
@@ -62,8 +68,6 @@ def fraud_by_account_type(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     Transactions are summed per account first; every silver account row then
     contributes its account's totals, which is what the flagged table holds.
     """
-    from ledgerlake.operators.gold import score_transactions, transaction_stats
-
     per_account = transaction_stats(score_transactions(txns), ["account_id"]).select(
         "account_id", "n", "flagged", "volume"
     )
@@ -283,8 +287,6 @@ def account_status_transitions(accounts: DataFrame) -> DataFrame:
     ``lag`` over the account's run dates, a group no larger than the number of
     run dates.
     """
-    from ledgerlake.operators.snapshots import latest_per_key
-
     daily = latest_per_key(
         accounts.withColumn("__acct_day", F.concat_ws("|", F.col("account_id"), F.col("partition_date").cast("string"))),
         "__acct_day",

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.plans.daily import raw_table, slice_counts
 from ledgerlake.schemas import ENTITIES
 from ledgerlake.sources.landing import read_landed
-from ledgerlake.sources.loader import _as_date, load_days, results_frame
+from ledgerlake.sources.loader import as_date, load_days, results_frame
 
 _KEY = r"bronze/([^/]+)/([^/]+)/[^/]+$"
 
@@ -46,7 +46,7 @@ def reload_touched_days(spark: SparkSession, landing_root: str, raw_root: str, s
         touched = batch.select("entity", "ds").distinct().collect()
         results = []
         for entity in ENTITIES:
-            days = sorted({_as_date(r["ds"]) for r in touched if r["entity"] == entity})
+            days = sorted({as_date(r["ds"]) for r in touched if r["entity"] == entity})
             if not days:
                 continue
             objects = read_landed(spark, landing_root, f"bronze/{entity}/*/*.json").where(F.col("ds").isin(days))
