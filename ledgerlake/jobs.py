@@ -74,78 +74,95 @@ def daily_fraud_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fraud_by_merchant_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant category: scored rows, flagged rows, volume and fraud rate."""
     lay = Layers(spark, root)
     return reports.fraud_by_merchant_category(lay.silver("transactions"), lay.silver("accounts"))
 
 
 def fraud_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per transaction country: scored rows, flags, foreign signals, volume and fraud rate."""
     lay = Layers(spark, root)
     return reports.fraud_by_country(lay.silver("transactions"), lay.silver("accounts"))
 
 
 def fraud_by_account_type(spark: SparkSession, root: str) -> DataFrame:
+    """Per account type and status (unknown accounts together): rows, flags, volume, rate."""
     lay = Layers(spark, root)
     return reports.fraud_by_account_type(lay.silver("transactions"), lay.silver("accounts"))
 
 
 def weekly_account_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and week of the run date: rows, volume, flags and completed volume."""
     lay = Layers(spark, root)
     return reports.weekly_account_activity(lay.silver("transactions"), lay.silver("accounts"))
 
 
 def customer_risk_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Customers per segment and risk profile, with their volume and active rows."""
     return reports.customer_risk_distribution(Layers(spark, root).gold_customer_risk())
 
 
 def top_fraud_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 accounts with the most flagged transactions."""
     lay = Layers(spark, root)
     return reports.top_fraud_accounts(lay.silver("transactions"), lay.silver("accounts"))
 
 
 def top_risky_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 customers with the most fraud flags across their accounts."""
     return reports.top_risky_customers(Layers(spark, root).gold_customer_risk())
 
 
 def merchant_volume_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The ten merchants with the largest completed volume in each category."""
     return reports.merchant_volume_ranking(Layers(spark, root).silver("transactions"))
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of amounts per merchant category."""
     return reports.approx_amount_quantiles(Layers(spark, root).silver("transactions"))
 
 
 def approx_daily_active_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct accounts transacting per run date."""
     return reports.approx_daily_active_accounts(Layers(spark, root).silver("transactions"))
 
 
 def approx_distinct_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct merchants per merchant category."""
     return reports.approx_distinct_merchants(Layers(spark, root).silver("transactions"))
 
 
 def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Account ids used by transactions that no silver account has."""
     lay = Layers(spark, root)
     return reports.orphan_transactions(lay.silver("transactions"), lay.silver("accounts"))
 
 
 def orphan_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids named by accounts that no silver customer has."""
     lay = Layers(spark, root)
     return reports.orphan_accounts(lay.silver("accounts"), lay.silver("customers"))
 
 
 def customers_without_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Silver customers that own no silver account."""
     lay = Layers(spark, root)
     return reports.customers_without_accounts(lay.silver("customers"), lay.silver("accounts"))
 
 
 def negative_balance_recheck(spark: SparkSession, root: str) -> DataFrame:
+    """Account rows whose negative-balance flag disagrees with the balance."""
     return reports.negative_balance_recheck(Layers(spark, root).silver("accounts"))
 
 
 def late_transactions_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date: late, future-dated and timeless transactions."""
     return reports.late_transactions_report(Layers(spark, root).silver("transactions"))
 
 
 def flatten_address(spark: SparkSession, root: str) -> DataFrame:
+    """Customer addresses with line feeds replaced by ', '."""
     return reports.flatten_address(Layers(spark, root).raw("customers"))
 
 
@@ -161,27 +178,33 @@ def cap_batch(spark: SparkSession, root: str, ds=None, n: int = 500) -> DataFram
 
 
 def account_running_average(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction with the mean amount of its account's earlier transactions."""
     return signals.account_running_average(Layers(spark, root).silver("transactions"))
 
 
 def rapid_succession_signal(spark: SparkSession, root: str) -> DataFrame:
+    """The rapid-succession signal recomputed from each account's previous transaction."""
     return signals.rapid_succession_signal(Layers(spark, root).silver("transactions"))
 
 
 def foreign_country_signal(spark: SparkSession, root: str) -> DataFrame:
+    """The foreign signal recomputed from each account's most frequent country."""
     return signals.foreign_country_signal(Layers(spark, root).silver("transactions"))
 
 
 def high_value_signal_recompute(spark: SparkSession, root: str) -> DataFrame:
+    """The high-value signal recomputed against the running account average."""
     return signals.high_value_signal_recompute(Layers(spark, root).silver("transactions"))
 
 
 def rescored_transactions_flagged(spark: SparkSession, root: str) -> DataFrame:
+    """The flagged table with all three signals recomputed from history."""
     lay = Layers(spark, root)
     return signals.rescored_transactions_flagged(lay.silver("transactions"), lay.silver("accounts"))
 
 
 def signal_agreement_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date and signal: feed positives, recomputed positives, disagreements."""
     return signals.signal_agreement_report(Layers(spark, root).silver("transactions"))
 
 
@@ -211,12 +234,14 @@ def transactions_upsert(spark: SparkSession, root: str, state_dir: str | None =
 
 
 def account_summary_current(spark: SparkSession, root: str) -> DataFrame:
+    """Account summary over latest snapshots, each transaction counted once."""
     lay = Layers(spark, root)
     latest = snapshots.latest_per_key(lay.silver("accounts"), "account_id")
     return snapshots.account_summary_current(latest, lay.silver("transactions"))
 
 
 def customer_risk_current(spark: SparkSession, root: str) -> DataFrame:
+    """Customer risk over latest snapshots and current account summaries."""
     lay = Layers(spark, root)
     latest_accounts = snapshots.latest_per_key(lay.silver("accounts"), "account_id")
     latest_customers = snapshots.latest_per_key(lay.silver("customers"), "customer_id")
@@ -225,6 +250,7 @@ def customer_risk_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balance_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Current balances and account counts per currency and status."""
     latest = snapshots.latest_per_key(Layers(spark, root).silver("accounts"), "account_id")
     return reports.balance_by_currency(latest)
 
@@ -253,10 +279,12 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_not_null(spark: SparkSession, root: str, table: str = "raw_transactions", column: str = "amount") -> DataFrame:
+    """Rows of a table whose column is null (default: raw transaction amounts)."""
     return quality.not_null_violations(_model_tables(Layers(spark, root))[table](), column)
 
 
 def dq_unique(spark: SparkSession, root: str, table: str = "silver_accounts", column: str = "account_id") -> DataFrame:
+    """Values repeated in a column that must be unique (default: silver account ids)."""
     return quality.unique_violations(_model_tables(Layers(spark, root))[table](), column)
 
 
@@ -267,6 +295,7 @@ def dq_accepted_values(
     column: str = "risk_level",
     values: tuple[str, ...] = ("low", "medium", "high"),
 ) -> DataFrame:
+    """Values outside a column's accepted list (default: raw risk levels)."""
     return quality.accepted_values_violations(_model_tables(Layers(spark, root))[table](), column, values)
 
 
@@ -283,6 +312,7 @@ def silver_reject_counts(spark: SparkSession, root: str, quarantine_dir: str | N
 
 
 def layer_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity and run date: raw rows, kept rows, rejects and repeated ids."""
     lay = Layers(spark, root)
     return quality.layer_row_reconciliation({e: lay.raw(e) for e in ENTITIES})
 
