@@ -193,3 +193,18 @@ def test_flagged_export_replaces_only_written_dates(spark, data_dir, scratch):
     back = spark.read.parquet(out)
     assert back.where(F.col("partition_date") == one_day).count() == 1
     assert back.where(F.col("partition_date") != one_day).count() == flagged.where(F.col("partition_date") != one_day).count()
+
+
+def test_fetch_reads_bodies_and_fails_on_missing_objects(spark, scratch):
+    from ledgerlake.sources.feed import fetch_envelopes
+
+    body = _envelope([ACCOUNT])
+    objects = _objects(spark, [body])
+    landing.write_objects(objects, scratch)
+    key = objects.first().object_key
+    ok = spark.createDataFrame([("accounts", dt.date(2024, 3, 1), f"file://{scratch}/{key}")], "entity string, ds date, url string")
+    (row,) = fetch_envelopes(ok, timeout=5).collect()
+    assert row.body == body and row.http_status == 200
+    missing = spark.createDataFrame([("accounts", dt.date(2024, 3, 1), f"file://{scratch}/nothing-here.json")], "entity string, ds date, url string")
+    with pytest.raises(Exception):
+        fetch_envelopes(missing, timeout=5).collect()
