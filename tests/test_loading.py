@@ -84,6 +84,7 @@ def test_statuses_in_order(spark):
         _envelope([dict(ACCOUNT, balance="abc")]),
         _envelope([dict(ACCOUNT, extra_field=1), dict(ACCOUNT, currency=None)]),
         _envelope([]),
+        '{"source": "x", "data": [], "data": [' + json.dumps(ACCOUNT) + "]}",
     ]
     got = envelopes.inspect_envelopes(_objects(spark, bodies)).orderBy("object_key").collect()
     assert [(r.status, r.records, r.extra_key_records) for r in got] == [
@@ -93,6 +94,7 @@ def test_statuses_in_order(spark):
         ("bad_value", 1, 0),
         ("ok", 2, 1),
         ("ok", 0, 0),
+        ("ok", 1, 0),
     ]
 
 
