@@ -54,3 +54,15 @@ def test_ensure_layers_creates_empty_raw_tables(spark, scratch):
     assert df.count() == 0
     assert sorted(df.columns) == sorted(raw_columns("transactions"))
     assert {"bronze", "silver", "gold"} <= {d.name for d in spark.catalog.listDatabases()}
+
+
+def test_quality_report_over_published_tables(spark, data_dir, scratch):
+    from ledgerlake.plans.models import quality_report_published
+
+    folder = f"{data_dir}/sf0.001"
+    raw = f"{scratch}/raw"
+    _copy_raw(spark, folder, raw)
+    build_models(spark, raw, f"{scratch}/warehouse")
+    rules = spark.read.parquet(f"{folder}/dq_rules.parquet")
+    got = rows_of(quality_report_published(spark, raw, rules).collect())
+    assert got == rows_of(jobs.quality_report(spark, folder).collect())
