@@ -27,7 +27,7 @@ def with_recomputed_signals(
     sampled from ``txns`` itself, not from the derived history.
     """
     hot = hot_keys(txns, "account_id") if hot is None else hot
-    hist = with_history(txns)
+    hist = with_history(txns, hot=hot)
     gap, signal = rapid_columns(seconds)
     hist = hist.withColumns(
         {

@@ -81,27 +81,28 @@ def valid_transaction() -> Column:
     return is_valid("transactions")
 
 
-def _kept(entity: str, expr: Column) -> Column:
-    """``expr`` evaluated only on rows silver keeps.
+def _kept(valid: Column, expr: Column) -> Column:
+    """``expr`` evaluated only on rows silver keeps (``valid`` is the entity's predicate).
 
     Catalyst may push a later filter on a cast column below the validity
-    filter; guarding the ANSI cast keeps rejected rows with junk text from
+    filter; guarding the strict cast keeps rejected rows with junk text from
     failing the job, while a kept row with bad text still fails it.
     """
-    return F.when(is_valid(entity), expr)
+    return F.when(valid, expr)
 
 
 def silver_customers(raw: DataFrame) -> DataFrame:
-    return raw.filter(valid_customer()).select(
+    valid = valid_customer()
+    return raw.filter(valid).select(
         "customer_id",
         title_case(trim_spaces(F.col("full_name"))).alias("full_name"),
         clean_code(F.col("email")).alias("email"),
         trim_spaces(F.col("phone")).alias("phone"),
-        _kept("customers", iso_date(F.col("date_of_birth"))).alias("date_of_birth"),
+        _kept(valid, iso_date(F.col("date_of_birth"))).alias("date_of_birth"),
         trim_spaces(F.col("address")).alias("address"),
         clean_code(F.col("risk_level")).alias("risk_level"),
         clean_code(F.col("customer_segment")).alias("customer_segment"),
-        _kept("customers", iso_timestamp(F.col("created_at"))).alias("created_at"),
+        _kept(valid, iso_timestamp(F.col("created_at"))).alias("created_at"),
         "is_active",
         "ingested_at",
         "partition_date",
@@ -109,16 +110,17 @@ def silver_customers(raw: DataFrame) -> DataFrame:
 
 
 def silver_accounts(raw: DataFrame) -> DataFrame:
-    return raw.filter(valid_account()).select(
+    valid = valid_account()
+    return raw.filter(valid).select(
         "account_id",
         "customer_id",
         clean_code(F.col("account_type")).alias("account_type"),
         clean_code(F.col("account_status")).alias("account_status"),
-        _kept("accounts", to_cents(F.col("balance"))).alias("balance"),
+        _kept(valid, to_cents(F.col("balance"))).alias("balance"),
         clean_code(F.col("currency"), "upper").alias("currency"),
-        _kept("accounts", to_cents(F.col("credit_limit"))).alias("credit_limit"),
-        _kept("accounts", iso_date(F.col("opened_date"))).alias("opened_date"),
-        _kept("accounts", iso_date(F.col("last_activity_date"))).alias("last_activity_date"),
+        _kept(valid, to_cents(F.col("credit_limit"))).alias("credit_limit"),
+        _kept(valid, iso_date(F.col("opened_date"))).alias("opened_date"),
+        _kept(valid, iso_date(F.col("last_activity_date"))).alias("last_activity_date"),
         "is_negative_balance",
         "ingested_at",
         "partition_date",
@@ -126,22 +128,23 @@ def silver_accounts(raw: DataFrame) -> DataFrame:
 
 
 def silver_transactions(raw: DataFrame) -> DataFrame:
-    return raw.filter(valid_transaction()).select(
+    valid = valid_transaction()
+    return raw.filter(valid).select(
         "transaction_id",
         "account_id",
         clean_code(F.col("transaction_type")).alias("transaction_type"),
-        _kept("transactions", to_cents(F.col("amount"))).alias("amount"),
+        _kept(valid, to_cents(F.col("amount"))).alias("amount"),
         clean_code(F.col("currency"), "upper").alias("currency"),
         trim_spaces(F.col("merchant_name")).alias("merchant_name"),
         clean_code(F.col("merchant_category")).alias("merchant_category"),
         clean_code(F.col("transaction_status")).alias("transaction_status"),
-        _kept("transactions", iso_timestamp(F.col("timestamp"))).alias("transaction_timestamp"),
+        _kept(valid, iso_timestamp(F.col("timestamp"))).alias("transaction_timestamp"),
         clean_code(F.col("location_country"), "upper").alias("location_country"),
         "is_foreign_transaction",
         "signal_high_value",
         "signal_rapid_succession",
         "signal_foreign_transaction",
-        _kept("transactions", to_cents(F.col("avg_account_amount"))).alias("avg_account_amount"),
+        _kept(valid, to_cents(F.col("avg_account_amount"))).alias("avg_account_amount"),
         "ingested_at",
         "partition_date",
     )
