@@ -10,6 +10,10 @@ mixes two attempts and no object is loaded twice. Statuses are appended to a
 status table tagged with the micro-batch id; after a restart Spark's checkpoint
 resumes with the first unfinished micro-batch, and replaying it reloads the
 same dates to the same result.
+
+A file stream sees each file name once: an object rewritten in place under
+the same key is not picked up again. Reload such a run date directly with
+``sources.loader.load_days``.
 """
 
 from __future__ import annotations
