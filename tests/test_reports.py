@@ -37,6 +37,12 @@ EXACT = [
     "rescored_transactions_flagged",
     "signal_agreement_report",
     "resent_transactions_report",
+    "latest_account_snapshot",
+    "latest_customer_snapshot",
+    "transactions_upsert",
+    "account_summary_current",
+    "customer_risk_current",
+    "balance_by_currency",
 ]
 
 
