@@ -2,8 +2,9 @@
 
 Each entity has a validity predicate and a projection. The predicate runs on
 the raw values before any cast (an amount of 0.004 passes and becomes 0.00),
-and Catalyst pushes its null checks into the Parquet scan. Casts are ANSI, so
-a surviving row with unparseable dates or money of 10^13 fails the build.
+and Catalyst pushes its null checks into the Parquet scan. Casts are strict
+(``functions.time.strict_cast``), so a surviving row with unparseable dates or
+money of 10^13 fails the build whatever the session's ANSI setting.
 """
 
 from __future__ import annotations
