@@ -26,7 +26,7 @@ def hot_keys(
     sample_fraction: float = 0.02,
     rows_per_task: int = 2_000_000,
     max_keys: int = 256,
-    max_fanout: int = 512,
+    max_fanout: int = 8192,
     min_sampled_rows: int = 8,
     seed: int = 7,
 ) -> DataFrame:
