@@ -44,6 +44,7 @@ EXACT = [
     "customer_risk_current",
     "balance_by_currency",
     "landing_validation_report",
+    "account_status_transitions",
 ]
 
 
