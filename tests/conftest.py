@@ -33,3 +33,11 @@ def spark():
 @pytest.fixture
 def scratch(tmp_path):
     return str(tmp_path)
+
+
+def need(data_dir, name):
+    """The test-data folder ``name`` under ``data_dir``; skips the test when it is absent."""
+    path = os.path.join(data_dir, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"{name} tables are not available")
+    return path

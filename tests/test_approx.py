@@ -5,11 +5,12 @@ import bisect
 import pytest
 
 from ledgerlake import jobs
+from tests.conftest import need
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_quantiles_within_rank_error(spark, data_dir, sf):
-    folder = f"{data_dir}/{sf}"
+    folder = need(data_dir, sf)
     amounts = {}
     for r in jobs.silver_transactions(spark, folder).select("merchant_category", "amount").collect():
         amounts.setdefault(r.merchant_category, []).append(r.amount)
@@ -29,7 +30,7 @@ def test_quantiles_within_rank_error(spark, data_dir, sf):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_distinct_estimates_within_five_percent(spark, data_dir, sf):
-    folder = f"{data_dir}/{sf}"
+    folder = need(data_dir, sf)
     rows = jobs.silver_transactions(spark, folder).select("partition_date", "account_id", "merchant_category", "merchant_name").collect()
     accounts, merchants, counts = {}, {}, {}
     for r in rows:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import jobs
 from ledgerlake.operators import learned
+from tests.conftest import need
 
 
 def test_fraud_model_beats_chance_on_held_out_accounts(spark, data_dir):
@@ -70,7 +71,7 @@ def test_amount_anomalies_match_brute_force(spark, data_dir, source):
     if source == "made_up":
         txns = _made_up_transactions(spark)
     else:
-        full = jobs.silver_transactions(spark, f"{data_dir}/odd")
+        full = jobs.silver_transactions(spark, need(data_dir, "odd"))
         busiest = [r.account_id for r in full.groupBy("account_id").count().orderBy(F.desc("count"), "account_id").limit(5).collect()]
         txns = full.where(F.col("account_id").isin(busiest))
     rows = [r.asDict() for r in txns.collect()]

@@ -11,6 +11,7 @@ from ledgerlake.schemas import FEED_FIELDS, raw_columns
 from ledgerlake.sources import envelopes, landing
 from ledgerlake.sources.loader import LoadError, load_days, load_entity
 from tests.compare import rows_of
+from tests.conftest import need
 
 # Made-up account records for these tests; not real customers or accounts.
 ACCOUNT = {
@@ -41,7 +42,7 @@ def _table(spark, path):
 
 
 def test_brute_force_envelope_checks(spark, data_dir):
-    objects = spark.read.parquet(f"{data_dir}/odd/landed_feeds.parquet")
+    objects = spark.read.parquet(need(data_dir, "odd") + "/landed_feeds.parquet")
     got = {r.object_key: (r.status, r.records, r.extra_key_records) for r in envelopes.inspect_envelopes(objects).collect()}
     for r in objects.collect():
         assert got[r.object_key] == _brute_status(r.entity, r.body), r.object_key
@@ -156,7 +157,7 @@ def test_nulls_and_extra_keys_load(spark, scratch):
 
 
 def test_landing_round_trip(spark, data_dir, scratch):
-    objects = spark.read.parquet(f"{data_dir}/odd/landed_feeds.parquet")
+    objects = spark.read.parquet(need(data_dir, "odd") + "/landed_feeds.parquet")
     back = landing.land_feed_envelopes(spark, objects, scratch).collect()
     expected = {r.object_key: r.body for r in objects.collect()}
     assert len(back) == len(expected)
@@ -166,7 +167,7 @@ def test_landing_round_trip(spark, data_dir, scratch):
 
 
 def test_export_envelopes_round_trip(spark, data_dir, scratch):
-    folder = f"{data_dir}/odd"
+    folder = need(data_dir, "odd")
     exported = jobs.export_feed_envelopes(spark, folder).where(F.col("entity") == "transactions")
     some_days = [r.ds for r in exported.select("ds").orderBy("ds").limit(3).collect()]
     objects = exported.where(F.col("ds").isin(some_days)).withColumn(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlake import jobs
 from ledgerlake.operators.reference import reference_sql
 from tests.compare import assert_same
+from tests.conftest import need
 
 EXACT = [
     "daily_fraud_summary",
@@ -51,7 +52,7 @@ EXACT = [
 @pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("sf", ["sf0.001", "odd", "sf0.01"])
 def test_matches_reference(spark, data_dir, name, sf):
-    folder = f"{data_dir}/{sf}"
+    folder = need(data_dir, sf)
     assert_same(getattr(jobs, name)(spark, folder), reference_sql(name), folder)
 
 
@@ -59,7 +60,7 @@ def test_history_does_not_depend_on_segment_length(spark, data_dir):
     from ledgerlake.operators.history import with_history
     from tests.compare import rows_of
 
-    txns = jobs.silver_transactions(spark, f"{data_dir}/odd")
+    txns = jobs.silver_transactions(spark, need(data_dir, "odd"))
     counts = txns.groupBy("account_id").count().orderBy("count", ascending=False).limit(20)
     forced = counts.select("account_id", F.lit(1000).alias("__fanout"))
     none = spark.createDataFrame([], "account_id string, __fanout int")
@@ -71,8 +72,8 @@ def test_history_does_not_depend_on_segment_length(spark, data_dir):
 def test_status_transitions_match_brute_force(spark, data_dir):
     from ledgerlake.operators.snapshots import latest_per_key
 
-    accounts = jobs.silver_accounts(spark, f"{data_dir}/odd")
-    got = {(r.account_id, r.partition_date): (r.previous_status, r.account_status) for r in jobs.account_status_transitions(spark, f"{data_dir}/odd").collect()}
+    accounts = jobs.silver_accounts(spark, need(data_dir, "odd"))
+    got = {(r.account_id, r.partition_date): (r.previous_status, r.account_status) for r in jobs.account_status_transitions(spark, need(data_dir, "odd")).collect()}
     daily = latest_per_key(accounts.withColumn("k", F.concat_ws("|", "account_id", F.col("partition_date").cast("string"))), "k").collect()
     by_account = {}
     for r in daily:

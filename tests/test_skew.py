@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from ledgerlake import jobs
 from ledgerlake.operators.skew import hot_keys, salted_join
 from tests.compare import rows_of
+from tests.conftest import need
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_join_equals_plain_join(spark, data_dir, how):
-    txns = jobs.silver_transactions(spark, f"{data_dir}/odd").select("transaction_id", "account_id", "amount")
-    accounts = jobs.silver_accounts(spark, f"{data_dir}/odd").select("account_id", "account_type", "partition_date")
+    txns = jobs.silver_transactions(spark, need(data_dir, "odd")).select("transaction_id", "account_id", "amount")
+    accounts = jobs.silver_accounts(spark, need(data_dir, "odd")).select("account_id", "account_type", "partition_date")
     busiest = txns.groupBy("account_id").count().orderBy(F.desc("count")).limit(10)
     forced = busiest.select("account_id", F.lit(7).alias("__fanout"))
     plain = txns.join(accounts, "account_id", how)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from ledgerlake import jobs
 from ledgerlake.operators.snapshots import latest_per_key, upsert_table
 from tests.compare import rows_of
+from tests.conftest import need
 
 
 def test_merge_order_does_not_matter(spark, data_dir, scratch):
-    silver = jobs.silver_accounts(spark, f"{data_dir}/odd")
+    silver = jobs.silver_accounts(spark, need(data_dir, "odd"))
     dates = [r.partition_date for r in silver.select("partition_date").distinct().orderBy("partition_date").collect()]
     chosen = dates[:3] + dates[-3:]
     rows = silver.where(F.col("partition_date").isin(chosen))
@@ -24,7 +25,7 @@ def test_merge_order_does_not_matter(spark, data_dir, scratch):
 
 
 def test_one_row_per_key_and_latest_date(spark, data_dir):
-    silver = jobs.silver_transactions(spark, f"{data_dir}/odd")
+    silver = jobs.silver_transactions(spark, need(data_dir, "odd"))
     latest = latest_per_key(silver, "transaction_id")
     assert latest.count() == silver.select("transaction_id").distinct().count()
     newest = silver.groupBy("transaction_id").agg(F.max("partition_date").alias("d"))

@@ -13,6 +13,7 @@ from ledgerlake.streaming.scoring import read_raw_stream, start_fraud_scoring
 from ledgerlake.sources.landing import write_objects
 from ledgerlake.sources.loader import load_days
 from tests.compare import rows_of
+from tests.conftest import need
 
 SPLIT = dt.date(2024, 2, 15)
 
@@ -56,7 +57,7 @@ def test_rapid_succession_corrects_out_of_order_rows(spark, data_dir, scratch):
     start_rapid_succession(spark, read_raw_stream(spark, source, files_per_trigger=7), state, ckpt).awaitTermination()
     _append_dates(raw, source, F.col("partition_date") < SPLIT)
     start_rapid_succession(spark, read_raw_stream(spark, source, files_per_trigger=7), state, ckpt).awaitTermination()
-    expected = jobs.rapid_succession_signal(spark, f"{data_dir}/odd")
+    expected = jobs.rapid_succession_signal(spark, need(data_dir, "odd"))
     assert rows_of(read_signal(spark, state).collect()) == rows_of(expected.collect())
 
 
