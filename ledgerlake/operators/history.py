@@ -63,10 +63,10 @@ def with_history(
 
     Plan: one shuffle of the rows by (account, segment) and one sort by
     (account, segment, time, id). Every window below shares that partitioning and
-    order (a window over peers, partitioned by account, day, time and id, is
-    satisfied by the same layout), so they run as consecutive window operators
-    without further exchanges. Only the small per-day summary is shuffled
-    again, to carry totals across days.
+    order (a window over peers, partitioned by account, segment, time and id,
+    is satisfied by the same layout), so they run as consecutive window
+    operators without further exchanges. Only the small per-segment summary is
+    shuffled again, to carry totals across segments.
     """
     sums = {"amount": amount, **{f"sum_{c}": c for c in extra}}
     timed = segments(txns.where(F.col(TS).isNotNull()), hot)
@@ -78,7 +78,7 @@ def with_history(
     before_row = ordered.rowsBetween(Window.unboundedPreceding, -1)
     peers = Window.partitionBy(ACCOUNT, _SEG, TS, ID)
 
-    # Predecessor inside the day: the largest key strictly below this row's key.
+    # Predecessor inside the segment: the largest key strictly below this row's key.
     # Row-wise "max before me" is the predecessor for the first of a group of
     # peers and the peer itself otherwise; keeping only strictly smaller keys
     # and taking the group's max gives every peer the same predecessor.
@@ -93,22 +93,22 @@ def with_history(
                 - F.coalesce(F.sum(col).over(peers), F.lit(0))
                 for name, col in sums.items()
             },
-            # Whole-day totals and last key, for the days that follow.
+            # Whole-segment totals and last key, for the segments that follow.
             "__dn": F.count(F.lit(1)).over(seg),
             "__dlast": F.max(key).over(seg),
             **{f"__d_{name}": F.sum(col).over(seg) for name, col in sums.items()},
         }
     )
 
-    days = rows.select(ACCOUNT, _SEG, "__dn", "__dlast", *[f"__d_{n}" for n in sums]).dropDuplicates([ACCOUNT, _SEG])
-    by_day = Window.partitionBy(ACCOUNT).orderBy(_SEG)
-    before_day = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select(
+    summary = rows.select(ACCOUNT, _SEG, "__dn", "__dlast", *[f"__d_{n}" for n in sums]).dropDuplicates([ACCOUNT, _SEG])
+    by_segment = Window.partitionBy(ACCOUNT).orderBy(_SEG)
+    before_segment = by_segment.rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(
         ACCOUNT,
         _SEG,
-        F.coalesce(F.sum("__dn").over(before_day), F.lit(0)).alias("__pn"),
-        F.lag("__dlast").over(by_day).alias("__plast"),
-        *[F.sum(f"__d_{n}").over(before_day).alias(f"__p_{n}") for n in sums],
+        F.coalesce(F.sum("__dn").over(before_segment), F.lit(0)).alias("__pn"),
+        F.lag("__dlast").over(by_segment).alias("__plast"),
+        *[F.sum(f"__d_{n}").over(before_segment).alias(f"__p_{n}") for n in sums],
     )
 
     prev = F.coalesce(F.col("__prev_in"), F.col("__plast"))
