@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     job = sub.add_parser("job", help="run a named job over a folder of tables and write its result")
     job.add_argument("name", choices=_job_names())
     job.add_argument("--tables", required=True, help="folder holding the raw tables, landed_feeds and dq_rules")
-    job.add_argument("--out", required=True, help="where to write the result")
+    job.add_argument("--out", required=True, help="where to write the result (must not exist yet)")
     job.add_argument("--format", default="parquet")
 
     daily = sub.add_parser("daily-run", help="load one run date and rebuild every layer")
@@ -68,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
     apply_recommended_conf(spark)
     if args.command == "job":
         result = getattr(jobs, args.name)(spark, args.tables)
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.mode("errorifexists").format(args.format).save(args.out)
     elif args.command == "daily-run":
         daily_run(spark, read_landed(spark, args.landing), args.raw, args.warehouse, args.ds)
     elif args.command == "backfill":
