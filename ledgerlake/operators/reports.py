@@ -74,7 +74,7 @@ def fraud_by_account_type(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     acct = accounts.select("account_id", "account_type", "account_status")
     matched = acct.join(per_account, "account_id", "inner").drop("account_id")
     unknown = (
-        per_account.join(acct.select("account_id"), "account_id", "left_anti")
+        without_match(per_account, acct, "account_id")
         .drop("account_id")
         .withColumns({"account_type": F.lit(None).cast("string"), "account_status": F.lit(None).cast("string")})
     )
@@ -207,12 +207,24 @@ def approx_distinct_merchants(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def without_match(aggregated: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Rows of ``aggregated`` (one per ``key``) whose key ``other`` never holds.
+
+    Written as a left join to the distinct keys of ``other`` and a null test
+    rather than an anti join: Catalyst pushes an anti join below the
+    aggregation that produced ``aggregated``, which would join every raw row,
+    the hottest key's included, instead of one row per key.
+    """
+    known = other.select(key).distinct().withColumn("__known", F.lit(True))
+    return aggregated.join(known, key, "left").where(F.col("__known").isNull()).drop("__known")
+
+
 def orphan_transactions(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     """Account ids used by transactions that no silver account has, with their load."""
     per_account = txns.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("transactions"), total_money(F.sum("amount")).alias("volume")
     )
-    return per_account.join(accounts.select("account_id"), "account_id", "left_anti")
+    return without_match(per_account, accounts, "account_id")
 
 
 def orphan_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:

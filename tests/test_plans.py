@@ -44,3 +44,31 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_rankings_limit_before_the_shuffle(spark, data_dir):
     plan = _plan(jobs.merchant_volume_ranking(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+def _ancestors(lines, index):
+    """Operator names above line ``index`` in an indented plan, nearest first."""
+    depth = len(lines[index]) - len(lines[index].lstrip(" :+-"))
+    out = []
+    for line in reversed(lines[:index]):
+        d = len(line) - len(line.lstrip(" :+-"))
+        if d < depth:
+            out.append(line.strip(" :+-*()0123456789").split(" ")[0].split("(")[0])
+            depth = d
+    return out
+
+
+@pytest.mark.parametrize(
+    "name", ["gold_account_summary", "gold_customer_risk", "daily_fraud_summary", "fraud_by_account_type", "orphan_transactions"]
+)
+def test_transactions_are_aggregated_before_any_join(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+    df.write.format("noop").mode("overwrite").save()
+    lines = _plan(df).split("\n")
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "raw_transactions" in line]
+    assert scans
+    for i in scans:
+        above = _ancestors(lines, i)
+        first_join = next((k for k, op in enumerate(above) if "Join" in op), None)
+        if first_join is not None:
+            assert any(op == "HashAggregate" for op in above[:first_join]), above
