@@ -232,14 +232,14 @@ def orphan_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     per_customer = accounts.groupBy("customer_id").agg(
         F.count_distinct("account_id").alias("accounts"), F.count(F.lit(1)).alias("account_rows")
     )
-    return per_customer.join(customers.select("customer_id"), "customer_id", "left_anti")
+    return without_match(per_customer, customers, "customer_id")
 
 
 def customers_without_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     per_customer = customers.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("customer_rows"), F.max("partition_date").alias("last_partition_date")
     )
-    return per_customer.join(accounts.select("customer_id"), "customer_id", "left_anti")
+    return without_match(per_customer, accounts, "customer_id")
 
 
 def negative_balance_recheck(accounts: DataFrame) -> DataFrame:
