@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontaminate, mixing, quality, sharding, token_counts
+from ledgerlake.llm import decontaminate, extraction, mixing, quality, sharding, token_counts, toxicity
 
 SHARDS = 8
 #: Weights of the sources, in their order, repeating.
@@ -61,3 +61,21 @@ def token_counting(spark: SparkSession, folder: str, vocabulary: str | None = No
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return token_counts.count_tokens(docs, path).select("doc_id", "n_tokens", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from four fifths of the labelled ones; the rest are held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(5)) == 0
+    model = toxicity.fit(docs, _table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def page_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length in characters."""
+    text = F.col("main_text")
+    return extraction.extract(_table(spark, folder, "pages")).select(
+        "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")
+    )
