@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontaminate, extraction, mixing, quality, sharding, token_counts, toxicity
+from ledgerlake.llm import decontaminate, extraction, jaccard, lines, mixing, quality, sharding, token_counts, toxicity
 
 SHARDS = 8
 #: Weights of the sources, in their order, repeating.
@@ -79,3 +79,13 @@ def page_extraction(spark: SparkSession, folder: str) -> DataFrame:
     return extraction.extract(_table(spark, folder, "pages")).select(
         "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard.link(_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def line_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line of each document with its class of lines that differ by two edits at most."""
+    return lines.classify_lines(_table(spark, folder, "documents"))

@@ -38,21 +38,32 @@ def _bin(hashed: Column) -> Column:
     return F.pmod(hashed, F.lit(BINS)).cast("int")
 
 
-def _points(rows: DataFrame, dimensions: int, largest: float) -> tuple[DataFrame, DataFrame]:
-    """``rows`` with the column ``point``, and one row per point: bytes, place in each dimension, order."""
-    heavy = (
-        rows.groupBy("print", "size").agg(F.sum("size").alias("all"), F.count("*").alias("n"))
-        .where((F.col("all") > largest) & (F.col("n") > 1))
-        .select(F.col("print").alias("heavy"), F.col("size").alias("heavy_size"))
-    )  # fewer than all bytes / largest rows
-    split = rows.join(F.broadcast(heavy), (F.col("print") == F.col("heavy")) & (F.col("size") == F.col("heavy_size")), "left")
+def _rows(docs: DataFrame, dimensions: tuple[str, ...], key: str, text: str) -> list[Column]:
+    named = [F.coalesce(docs[c].cast("string"), F.lit("\0")).alias(f"dim{k}") for k, c in enumerate(dimensions)]
+    return [docs[key].alias("key"), text_size(docs[text]).alias("size"), F.xxhash64(docs[text]).alias("print"), *named]
+
+
+def _heavy(rows: DataFrame, largest: float) -> DataFrame:
+    """Texts whose copies together are too much for one point: fewer than all bytes / ``largest``."""
+    copies = rows.groupBy("print", "size").agg(F.sum("size").alias("all"), F.count("*").alias("n"))
+    return copies.where((F.col("all") > largest) & (F.col("n") > 1)).select(
+        F.col("print").alias("heavy"), F.col("size").alias("heavy_size")
+    )
+
+
+def _with_point(rows: DataFrame, heavy: DataFrame) -> DataFrame:
+    same = (F.col("print") == F.col("heavy")) & (F.col("size") == F.col("heavy_size"))
     copy = F.when(F.col("heavy").isNotNull(), F.xxhash64("print", "size", "key")).otherwise(F.xxhash64("print", "size"))
-    rows = split.withColumn("point", copy).drop("heavy", "heavy_size")
+    return rows.join(F.broadcast(heavy), same, "left").withColumn("point", copy).drop("heavy", "heavy_size")
+
+
+def _points(rows: DataFrame, dimensions: int) -> DataFrame:
+    """One row per point: its bytes, its place in each dimension, and its order among equal values."""
     # Values of metadata are placed by hash; sizes on a logarithmic scale up to 2^40 bytes.
     places = [_bin(F.xxhash64(F.min(f"dim{k}"))).alias(f"at{k}") for k in range(dimensions)]
     sizes = F.least(F.lit(BINS - 1), F.floor(F.log2(F.max("size").cast("double")) * (BINS / 40))).cast("int")
     points = rows.groupBy("point").agg(F.sum("size").alias("bytes"), *places, sizes.alias(f"at{dimensions}"))
-    return rows, points.withColumn("order", _bin(F.xxhash64(F.lit(1), "point")))
+    return points.withColumn("order", _bin(F.xxhash64(F.lit(1), "point")))
 
 
 def _median(counted: DataFrame, at: str) -> DataFrame:
@@ -108,33 +119,47 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return placed.withColumn("slot", (F.col("begin") + F.col("nth") - 1).cast("long")).drop("run", "begin", "nth")
 
 
-def shard(
-    docs: DataFrame, target_bytes: float | None = None, shards: int | None = None,
-    dimensions: tuple[str, ...] = ("lang", "source"), key: str = "doc_id", text: str = "text",
-) -> DataFrame:
-    """Shard and slot of each row: ``key``, ``size``, ``text_crc32``, ``shard``, ``slot``.
-
-    The tree stops at leaves of about ``target_bytes``, or at ``shards`` leaves if that is given.
-    """
+def _tree(rows: DataFrame, dimensions: int, target_bytes: float | None, shards: int | None) -> tuple[DataFrame, DataFrame]:
+    """The heavy texts, and the shard of each point."""
     if (target_bytes is None) == (shards is None):
         raise ValueError("give either target_bytes or shards")
-    named = [F.coalesce(docs[c].cast("string"), F.lit("\0")).alias(f"dim{k}") for k, c in enumerate(dimensions)]
-    rows = cut_lineage(docs.select(
-        docs[key].alias("key"), text_size(docs[text]).alias("size"), F.xxhash64(docs[text]).alias("print"),
-        F.crc32(F.coalesce(docs[text].cast("binary"), F.lit(b""))).alias("text_crc32"), *named,
-    ))
     total = rows.agg(F.sum("size")).first()[0] or 0
     shards = shards or max(1, round(total / target_bytes))
-    rows, points = _points(rows, len(dimensions), total / shards * LARGEST_POINT)
-    points = cut_lineage(points.withColumn("node", F.lit(0)))
+    heavy = cut_lineage(_heavy(rows, total / shards * LARGEST_POINT))
     # Each level reads the table that the level before wrote, so that plans stay short.
-    dims = range(len(dimensions) + 1)
-    spread = points.agg(*[F.coalesce(F.var_pop(f"at{k}"), F.lit(0.0)) for k in dims]).first()
+    points = cut_lineage(_points(_with_point(rows, heavy), dimensions).withColumn("node", F.lit(0)))
+    spread = points.agg(*[F.coalesce(F.var_pop(f"at{k}"), F.lit(0.0)) for k in range(dimensions + 1)]).first()
     shards_in = {0: shards}
     while max(shards_in.values()) > 1:
         points = cut_lineage(_split(points, shards_in, [v or 1.0 for v in spread]))
         halves = [((node, n // 2), (node + n // 2, n - n // 2)) if n > 1 else ((node, n),) for node, n in shards_in.items()]
         shards_in = dict(part for parts in halves for part in parts)
-    placed = rows.join(points.select("point", F.col("node").alias("shard")), "point")
+    return heavy, points.select("point", F.col("node").alias("shard"))
+
+
+def shard(
+    docs: DataFrame, target_bytes: float | None = None, shards: int | None = None,
+    dimensions: tuple[str, ...] = ("lang", "source"), key: str = "doc_id", text: str = "text",
+) -> DataFrame:
+    """Shard and slot of each row: ``key``, ``size``, ``text_crc32``, ``shard``, ``slot``.
+
+    The tree stops at leaves of about ``target_bytes``, or at ``shards`` leaves if that is given.
+    """
+    check = F.crc32(F.coalesce(docs[text].cast("binary"), F.lit(b""))).alias("text_crc32")
+    rows = cut_lineage(docs.select(*_rows(docs, dimensions, key, text), check))
+    heavy, points = _tree(rows, len(dimensions), target_bytes, shards)
+    placed = _with_point(rows, heavy).join(points, "point")
     slots = _numbered(cut_lineage(placed.select("key", "size", "print", "text_crc32", "shard")))
     return slots.select(F.col("key").alias(key), "size", "text_crc32", "shard", "slot")
+
+
+def sharded_documents(
+    docs: DataFrame, target_bytes: float | None = None, shards: int | None = None,
+    dimensions: tuple[str, ...] = ("lang", "source"), key: str = "doc_id", text: str = "text",
+) -> DataFrame:
+    """``docs`` with the column ``shard`` (replaced if present), to write with ``partitionBy("shard")``."""
+    slim = _rows(docs, dimensions, key, text)
+    heavy, points = _tree(cut_lineage(docs.select(*slim)), len(dimensions), target_bytes, shards)
+    whole = _with_point(docs.select(*slim, F.struct(*[docs[c] for c in docs.columns]).alias("row")), heavy)
+    columns = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "shard"]
+    return whole.join(points, "point").select(*columns, "shard")
