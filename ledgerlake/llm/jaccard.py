@@ -18,7 +18,7 @@ metric. Pivots divide the space into regions, and each document joins only withi
    second lower bound of the distance, so that hardly any pair but the similar ones leaves the join.
 
 Equal sets are one point throughout. Only (region, point, place) rows are shuffled, not the texts,
-except once for the documents that have a possible partner.
+except those of documents that have a likely partner, if these are many.
 
 Null and empty texts have no shingles and are linked with nothing. A text with fewer words than a
 shingle is one shingle. Repeated rows belong to one component. Documents with a null key are only matched
@@ -44,6 +44,8 @@ COUNT_BITS = 22
 _PART = 4096
 #: Length in 64-bit words of the sketches that rule out most pairs of unlike sets.
 SKETCH_WORDS = 16
+#: Documents whose keys (a megabyte or two) may go to all tasks; more are joined by shuffling the texts.
+BROADCAST_KEYS = 100_000
 
 
 def _point(shingle_set: np.ndarray) -> int:
@@ -51,30 +53,42 @@ def _point(shingle_set: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingle_set.tobytes())).astype(np.int64))
 
 
+def _sketch(found: np.ndarray) -> list[int]:
+    """Bits that tell whether an odd number of shingles fall on them.
+
+    Two sketches differ in no more bits than their sets differ in shingles.
+    """
+    odd = np.bincount((found >> np.uint64(8)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _read_sets(texts: DataFrame, width: int) -> DataFrame:
-    """One pass over the texts: rows with key, point and size, and rows with counts of shingles."""
+    """One pass over the texts: rows with key, point, size and sketch, and rows with counts of shingles."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1 << COUNT_BITS, np.uint8)
         for batch in batches:
-            points, sizes = [], []
+            points, sizes, sketches = [], [], []
             for text in batch["text"]:
                 found = shingles(text, width)
                 buckets = found >> np.uint64(64 - COUNT_BITS)
                 counts[buckets] += counts[buckets] < 255
                 points.append(_point(found))
                 sizes.append(len(found))
-            yield pd.DataFrame({"key": batch["key"], "point": points, "size": sizes, "part": None, "counts": None})
+                sketches.append(_sketch(found))
+            yield pd.DataFrame({
+                "key": batch["key"], "point": points, "size": sizes, "sketch": sketches, "part": None, "counts": None,
+            })
         full = [k for k in range(0, len(counts), _PART) if counts[k : k + _PART].any()]
         for start in range(0, len(full), 256):
             rows = full[start : start + 256]
             yield pd.DataFrame({
-                "key": None, "point": None, "size": None, "part": [k // _PART for k in rows],
+                "key": None, "point": None, "size": None, "sketch": None, "part": [k // _PART for k in rows],
                 "counts": [counts[k : k + _PART].tobytes() for k in rows],
             })
 
     kind = texts.schema["key"].dataType.simpleString()
-    return texts.mapInPandas(read, f"key {kind}, point long, size int, part int, counts binary")
+    return texts.mapInPandas(read, f"key {kind}, point long, size int, sketch array<long>, part int, counts binary")
 
 
 def _rarity(counted: DataFrame) -> np.ndarray:
@@ -133,49 +147,37 @@ def _in_reach(a: str, b: str, percent: int) -> Column:
     )
 
 
-def _pivots(members: DataFrame) -> DataFrame:
-    """The member of each region with two or more that is nearest to the region's shingle."""
-    # Nearest first, then by name: 20 bits of the place and 43 of the point.
-    rank = F.shiftleft(F.least(F.col("place"), F.lit((1 << 20) - 1)).cast("long"), 43) + F.shiftrightunsigned("point", 21)
-    return (
-        members.groupBy("region")
-        .agg(
-            F.min_by("point", rank).alias("p_point"), F.min_by("size", rank).alias("p_size"),
-            F.min_by("place", rank).alias("p_place"), F.min("point").alias("low"), F.max("point").alias("high"),
-        )
-        .where("low <> high").drop("low", "high")
-    )
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
-    first = pairs.distinct().join(sets.select(F.col("point").alias("a"), F.col("shingles").alias("s")), "a")
-    both = first.join(sets.select(F.col("point").alias("b"), F.col("shingles").alias("t")), "b")
-    common = F.size(F.array_intersect("s", "t"))
-    return both.where(100 * common >= percent * (F.size("s") + F.size("t") - common)).select("a", "b")
+def _close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their sketches don't rule out."""
+    for side in ("a", "b"):
+        bits = [F.col("sketch")[k].alias(f"{side}{k}") for k in range(SKETCH_WORDS)]
+        pairs = pairs.join(sketches.select(F.col("point").alias(side), F.col("size").alias(f"{side}_size"), *bits), side)
+    return pairs.where(_few_bits_apart("a", "b", F.col("a_size") + F.col("b_size"), percent)).select("a", "b")
 
 
-def _sketch(found: np.ndarray) -> list[int]:
-    """Bits that tell whether an odd number of shingles fall on them.
-
-    Two sketches differ in no more bits than their sets differ in shingles.
-    """
-    odd = np.bincount((found >> np.uint64(8)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+def _few_bits_apart(a: str, b: str, sizes: Column, percent: int) -> Column:
+    apart = sum((F.bit_count(F.col(f"{a}{k}").bitwiseXOR(F.col(f"{b}{k}"))) for k in range(SKETCH_WORDS)), F.lit(0))
+    return apart * (100 + percent) <= (100 - percent) * sizes.cast("long")
 
 
-def _sets(texts: DataFrame, keys: DataFrame, width: int) -> DataFrame:
-    """(point, shingles, sketch) of the documents whose keys are given."""
+def _similar(pairs: DataFrame, texts: DataFrame, points: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar. Only the texts of these documents are read into sets again."""
 
-    @F.pandas_udf("point long, shingles array<long>, sketch array<long>")
+    @F.pandas_udf("point long, shingles array<long>")
     def read(values: pd.Series) -> pd.DataFrame:
         found = [shingles(text, width) for text in values]
-        return pd.DataFrame({
-            "point": [_point(f) for f in found], "shingles": [f.view(np.int64) for f in found],
-            "sketch": [_sketch(f) for f in found],
-        })
-
-    return texts.join(keys, "key").select(read("text").alias("r")).select("r.*").dropDuplicates(["point"])
+        return pd.DataFrame({"point": [_point(f) for f in found], "shingles": [f.view(np.int64) for f in found]})
+
+    pairs = cut_lineage(pairs)
+    used = pairs.select(F.col("a").alias("point")).union(pairs.select("b")).distinct()
+    keys = cut_lineage(points.join(used, "point").groupBy("point").agg(F.min("key").alias("key")).select("key").distinct())
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    sets = cut_lineage(texts.join(keys, "key").select(read("text").alias("r")).select("r.*").dropDuplicates(["point"]))
+    first = pairs.join(sets.select(F.col("point").alias("a"), F.col("shingles").alias("s")), "a")
+    both = first.join(sets.select(F.col("point").alias("b"), F.col("shingles").alias("t")), "b")
+    common = F.size(F.array_intersect("s", "t"))
+    return cut_lineage(both.where(100 * common >= percent * (F.size("s") + F.size("t") - common)).select("a", "b"))
 
 
 def link(docs: DataFrame, width: int, percent: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -187,7 +189,7 @@ def link(docs: DataFrame, width: int, percent: int, key: str = "doc_id", text: s
     texts = docs.select(docs[key].alias("key"), docs[text].cast("binary").alias("text"))
     read = cut_lineage(_read_sets(texts, width))
     points = read.where("point is not null")
-    edges = cut_lineage(_links(texts, points, _rarity(read.where("part is not null")), width, percent))
+    edges = _links(texts, points, _rarity(read.where("part is not null")), width, percent)
     joined = components(edges)
     named = points.join(joined, points["point"] == joined["node"], "left")
     named = named.withColumn("group", F.coalesce("component", "point")).select("key", "size", "group")
@@ -199,30 +201,34 @@ def link(docs: DataFrame, width: int, percent: int, key: str = "doc_id", text: s
 
 def _links(texts: DataFrame, points: DataFrame, rarity: np.ndarray, width: int, percent: int) -> DataFrame:
     """Links that connect all similar points, directly or by way of others."""
-    regions = _regions(texts, width, percent, rarity)
-    members = cut_lineage(regions.join(_pivots(regions), "region").distinct())
-    keys = points.join(members.select("point").distinct(), "point").groupBy("point").agg(F.min("key").alias("key"))
-    sets = cut_lineage(_sets(texts, keys.select("key").distinct(), width))
-    members = members.where("point <> p_point")
-    near = members.where(_in_reach("", "p_", percent)).select(F.col("point").alias("a"), F.col("p_point").alias("b"))
-    links = cut_lineage(_similar(near, sets, percent))
+    # Members of a region in order of their distance: 20 bits of the place and 43 of the point's name.
+    rank = F.shiftleft(F.least(F.col("place"), F.lit((1 << 20) - 1)).cast("long"), 43) + F.shiftrightunsigned("point", 21)
+    regions = _regions(texts, width, percent, rarity).withColumn("rank", rank)
+    shared = regions.groupBy("region").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
+    members = cut_lineage(regions.drop("rank").join(shared.drop("last"), "region").distinct())
+    pivots = members.where(rank == F.col("first")).select("region", *[F.col(c).alias(f"p_{c}") for c in ("point", "size", "place")])
+    members = members.where(rank != F.col("first")).drop("first")
+    near = members.join(pivots, "region").where(_in_reach("", "p_", percent))
+    near = near.select(F.col("point").alias("a"), F.col("p_point").alias("b")).distinct()
+    used = members.select("point").union(pivots.select("p_point")).distinct()
+    sketches = cut_lineage(points.join(used, "point").dropDuplicates(["point"]).select("point", "size", "sketch"))
+    links = _similar(_close(near, sketches, percent), texts, points, width, percent)
 
     # The pivots are done with. Regions whose other members aren't all connected by now join again.
     groups = components(links)
-    placed = members.select("region", "point", "size", "place").join(groups, F.col("point") == F.col("node"), "left")
+    placed = members.join(groups, members["point"] == groups["node"], "left")
     placed = placed.withColumn("component", F.coalesce("component", "point")).drop("node")
     split = placed.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     bits = [F.col("sketch")[k].alias(f"bits{k}") for k in range(SKETCH_WORDS)]
-    rest = cut_lineage(placed.join(split.select("region"), "region").join(sets.select("point", *bits), "point"))
+    rest = cut_lineage(placed.join(split.select("region"), "region").join(sketches.select("point", *bits), "point"))
     other = rest.select("region", *[F.col(c).alias(f"p_{c}") for c in rest.columns if c != "region"])
-    apart = sum((F.bit_count(F.col(f"bits{k}").bitwiseXOR(F.col(f"p_bits{k}"))) for k in range(SKETCH_WORDS)), F.lit(0))
-    sizes = (F.col("size") + F.col("p_size")).cast("long")
     close = rest.join(
         other,
         (rest["region"] == other["region"]) & (F.col("point") < F.col("p_point")) & (F.col("component") != F.col("p_component"))
-        & _in_reach("", "p_", percent) & (apart * (100 + percent) <= (100 - percent) * sizes),
+        & _in_reach("", "p_", percent) & _few_bits_apart("bits", "p_bits", F.col("size") + F.col("p_size"), percent),
     )
-    return links.union(_similar(close.select(F.col("point").alias("a"), F.col("p_point").alias("b")), sets, percent))
+    pairs = close.select(F.col("point").alias("a"), F.col("p_point").alias("b")).distinct()
+    return links.union(_similar(pairs, texts, points, width, percent))
 
 
 def keep_one(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
