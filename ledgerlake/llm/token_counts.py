@@ -5,7 +5,7 @@ child matches, and the number of pieces that are complete by then. Counting a wo
 character once, adds up those numbers, and never builds a piece.
 
 The vocabulary file is a ``tokenizers`` JSON file with word ends (``</w>``), in which every byte is a
-piece both inside and at the end of a word, so every word can be split. A null or empty text has 0.
+piece, so every word can be split. A null or empty text has 0.
 """
 
 from __future__ import annotations
@@ -59,7 +59,8 @@ class Automaton:
             for symbol, node in self.child[parent].items():
                 queue.append(node)
                 if whole[node]:
-                    self.fail[node], self.popped[node] = 0, 1
+                    # A last piece that has no form for the end of a word leaves the end over; it counts nothing.
+                    self.fail[node], self.popped[node] = 0, int(parent > 0 or symbol != "\0")
                     continue
                 at, count = self.fail[parent], self.popped[parent]
                 while at >= 0 and symbol not in self.child[at]:
@@ -88,7 +89,7 @@ def read_pieces(path: str) -> list[str]:
     """The pieces of a vocabulary file, with the word end as one symbol."""
     with open(path, encoding="utf-8") as file:
         vocabulary = json.load(file)["model"]["vocab"]
-    return [p[: -len(END)] + "\0" if p.endswith(END) else p for p in vocabulary if p != END]
+    return ["\0", *(p[: -len(END)] + "\0" if p.endswith(END) else p for p in vocabulary if p != END)]
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
