@@ -306,8 +306,9 @@ def silver_reject_counts(spark: SparkSession, root: str, quarantine_dir: str | N
     written = {}
     for entity in ENTITIES:
         path = f"{quarantine_dir}/{entity}"
-        quality.rejected_rows(lay.raw(entity), entity).write.mode("errorifexists").partitionBy("partition_date").parquet(path)
-        written[entity] = spark.read.parquet(path)
+        rejected = quality.rejected_rows(lay.raw(entity), entity)
+        rejected.write.mode("errorifexists").partitionBy("partition_date").parquet(path)
+        written[entity] = spark.read.schema(rejected.schema).parquet(path)
     return quality.reject_counts(written)
 
 

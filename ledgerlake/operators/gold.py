@@ -183,7 +183,9 @@ def account_metrics(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def attach_account_metrics(accounts: DataFrame, metrics: DataFrame) -> DataFrame:
+def attach_account_metrics(
+    accounts: DataFrame, metrics: DataFrame, columns: tuple[str, ...] | list[str] | None = None
+) -> DataFrame:
     """Keep every account row and zero-fill the metrics of accounts without transactions."""
     zero = {
         "total_transactions": F.lit(0).cast("bigint"),
@@ -196,7 +198,7 @@ def attach_account_metrics(accounts: DataFrame, metrics: DataFrame) -> DataFrame
     }
     joined = accounts.join(metrics, "account_id", "left")
     return joined.select(
-        *[F.coalesce(F.col(c), zero[c]).alias(c) if c in zero else F.col(c) for c in ACCOUNT_SUMMARY_COLUMNS]
+        *[F.coalesce(F.col(c), zero[c]).alias(c) if c in zero else F.col(c) for c in columns or ACCOUNT_SUMMARY_COLUMNS]
     )
 
 

@@ -127,7 +127,7 @@ def amount_anomalies(txns: DataFrame, min_history: int = 3) -> DataFrame:
     ``amount_zscore`` compares log(amount) with the mean and spread of the
     account's earlier log amounts (null until ``min_history`` earlier rows);
     ``new_merchant`` and ``new_country`` mark the account's first use of each.
-    ``anomaly_score`` adds the capped z-score and the two novelty marks.
+    ``anomaly_score`` adds the size of the z-score and the two novelty marks.
     """
     logged = txns.withColumns(
         {
@@ -164,7 +164,7 @@ def amount_anomalies(txns: DataFrame, min_history: int = 3) -> DataFrame:
     scored = first_use(scored, "merchant_name", "new_merchant")
     scored = first_use(scored, "location_country", "new_country")
     score = (
-        F.least(F.abs(F.coalesce(F.col("amount_zscore"), F.lit(0.0))), F.lit(10.0))
+        F.abs(F.coalesce(F.col("amount_zscore"), F.lit(0.0)))
         + F.when(F.col("new_merchant") & (F.col("earlier_count") >= min_history), 1.0).otherwise(0.0)
         + F.when(F.col("new_country") & (F.col("earlier_count") >= min_history), 2.0).otherwise(0.0)
     )

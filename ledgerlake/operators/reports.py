@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import flatten_lines, rate_pct, total_money, week_start
 from ledgerlake.operators.gold import (
     account_metrics,
+    attach_account_metrics,
     score_transactions,
     transaction_stats,
     weighted_flagged_stats,
@@ -118,7 +119,9 @@ def _top(df: DataFrame, order: list, n: int) -> DataFrame:
 
 def top_fraud_accounts(txns: DataFrame, accounts: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` accounts with the most flagged transactions (each account once)."""
-    metrics = account_metrics(txns, accounts)
+    known = accounts.select("account_id").distinct()
+    wanted = ["account_id", "total_transactions", "fraud_flagged_count", "total_volume", "fraud_rate_pct"]
+    metrics = attach_account_metrics(known, account_metrics(txns, accounts), wanted)
     order = [F.col("fraud_flagged_count").desc(), F.col("total_volume").desc(), F.col("account_id").asc()]
     return _top(metrics, order, n).select(
         "rank", "account_id", "total_transactions", "fraud_flagged_count", "total_volume", "fraud_rate_pct"

@@ -5,6 +5,8 @@ Thresholds default to the rules the gold layer uses and can be changed per call.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,7 +55,8 @@ def overall_risk_profile(
 
 def signal_high_value(amount: Column, average: Column, factor: float | int = 3) -> Column:
     """Amount strictly above ``factor`` times the average; false when the average is null."""
-    return F.coalesce(amount > average * F.lit(factor), F.lit(False))
+    exact = F.lit(Decimal(str(factor)))  # a binary fraction would move the limit
+    return F.coalesce(amount > average * exact, F.lit(False))
 
 
 def is_negative_balance(balance: Column) -> Column:

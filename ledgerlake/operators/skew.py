@@ -4,9 +4,8 @@ A sort-merge join sends every row of a key to one task, so a settlement
 account holding a third of all transactions would serialise the job. The
 salted join finds the heaviest keys from a small sample, spreads each one's
 left rows over several salt buckets by a hash of the row, and copies the
-matching right rows into every bucket. The hot-key table is capped by
-construction (at most ``max_keys`` rows), so broadcasting it is safe; keys
-that are not detected simply take the ordinary path, which is still exact.
+matching right rows into every bucket. The hot-key table lists only keys that
+outweigh a task, so broadcasting it is safe; keys that are not detected simply take the ordinary path, which is still exact.
 Adaptive query execution's skew handling stays on as a second line of defence.
 """
 
@@ -25,28 +24,21 @@ def hot_keys(
     *,
     sample_fraction: float = 0.02,
     rows_per_task: int = 2_000_000,
-    max_keys: int = 256,
-    max_fanout: int = 8192,
-    min_sampled_rows: int = 8,
     seed: int = 7,
 ) -> DataFrame:
     """(key, fanout) for the heaviest keys of ``df``, estimated from a sample.
 
     ``fanout`` is how many buckets the key's rows are spread over so that each
-    holds about ``rows_per_task`` rows. The result has at most ``max_keys`` rows.
+    holds about ``rows_per_task`` rows. Only keys with more rows than that are
+    listed, so there are fewer of them than tasks.
     """
     sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
     per_task = max(1, int(rows_per_task * sample_fraction))
     return (
         sampled.groupBy(key)
         .agg(F.count(F.lit(1)).alias("sampled"))
-        .where(F.col("sampled") >= min_sampled_rows)
-        .orderBy(F.col("sampled").desc(), F.col(key))
-        .limit(max_keys)
-        .select(
-            key,
-            F.least(F.lit(max_fanout), F.greatest(F.lit(2), F.ceil(F.col("sampled") / per_task))).cast("int").alias(_FANOUT),
-        )
+        .where(F.col("sampled") > per_task)
+        .select(key, F.ceil(F.col("sampled") / per_task).cast("int").alias(_FANOUT))
     )
 
 

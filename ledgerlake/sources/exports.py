@@ -17,7 +17,8 @@ def export_partitioned(df: DataFrame, path: str, partition_col: str) -> DataFram
         .partitionBy(partition_col)
         .parquet(path)
     )
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    # The schema is given because an export without rows leaves no file to take it from.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def export_to_warehouse(

@@ -7,31 +7,25 @@ filters into the scan, so readers select nothing here.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.schemas import RAW_TABLES, raw_schema
+from ledgerlake.sources.versions import exists
 
 
-def table_path(root: str, name: str) -> str:
-    root = root.rstrip("/")
-    candidate = f"{root}/{name}.parquet"
-    if "://" in root and not root.startswith("file:"):
-        return candidate
-    local = candidate[len("file:"):] if candidate.startswith("file:") else candidate
-    if os.path.exists(local):
-        return candidate
-    return f"{root}/{name}"
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """The table's path, looked up in whatever file system ``root`` names."""
+    plain = f"{root.rstrip('/')}/{name}"
+    return f"{plain}.parquet" if exists(spark, f"{plain}.parquet") else plain
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 def read_raw(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """An entity's raw table, all run dates, read with its declared schema."""
-    return read_raw_path(spark, table_path(root, RAW_TABLES[entity]), entity)
+    return read_raw_path(spark, table_path(spark, root, RAW_TABLES[entity]), entity)
 
 
 def read_raw_path(spark: SparkSession, path: str, entity: str) -> DataFrame:

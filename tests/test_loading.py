@@ -211,3 +211,15 @@ def test_fetch_reads_bodies_and_fails_on_missing_objects(spark, scratch):
     missing = spark.createDataFrame([("accounts", dt.date(2024, 3, 1), f"file://{scratch}/nothing-here.json")], "entity string, ds date, url string")
     with pytest.raises(Exception):
         fetch_envelopes(missing, timeout=5).collect()
+
+
+def test_one_unwritable_day_does_not_stop_the_others(spark, scratch):
+    # Made-up accounts; the balance of the second day does not fit its column.
+    day = [dt.date(2024, 3, k) for k in (1, 2, 3)]
+    record = {name: None for name, _ in FEED_FIELDS["accounts"]} | {"account_id": "A"}
+    rows = [
+        (f"k{k}", "accounts", d, json.dumps({"data": [record | {"balance": 1e25 if k == 1 else 1}]})) for k, d in enumerate(day)
+    ]
+    objects = spark.createDataFrame(rows, "object_key string, entity string, ds date, body string")
+    results = load_days(spark, objects, "accounts", day, f"{scratch}/raw_accounts")
+    assert [r.status for r in results] == ["loaded", "failed", "loaded"]

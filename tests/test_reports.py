@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import jobs
+from ledgerlake.operators import reports
 from ledgerlake.operators.reference import reference_sql
 from tests.compare import assert_same
 from tests.conftest import need
@@ -87,3 +88,14 @@ def test_status_transitions_match_brute_force(spark, data_dir):
             if prev.account_status != cur.account_status or neg_prev != neg_cur:
                 expected[(acct, cur.partition_date)] = (prev.account_status, cur.account_status)
     assert got == expected
+
+
+def test_accounts_without_transactions_are_ranked(spark, data_dir):
+    txns = jobs.silver_transactions(spark, f"{data_dir}/sf0.001").where("account_id is not null")
+    accounts = jobs.silver_accounts(spark, f"{data_dir}/sf0.001")
+    used = txns.join(accounts, "account_id", "left_semi").first().account_id
+    idle = [r.account_id for r in accounts.where(F.col("account_id") != used).select("account_id").distinct().limit(2).collect()]
+    three = accounts.where(F.col("account_id").isin(used, *idle))
+    ranked = reports.top_fraud_accounts(txns.where(F.col("account_id") == used), three).collect()
+    assert {r.account_id for r in ranked} == {used, *idle}
+    assert {r.total_transactions for r in ranked if r.account_id != used} == {0}

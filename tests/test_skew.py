@@ -24,8 +24,8 @@ def test_salted_join_equals_plain_join(spark, data_dir, how):
 
 def test_hot_keys_are_bounded_and_find_the_heaviest(spark, data_dir):
     txns = jobs.silver_transactions(spark, f"{data_dir}/sf0.01")
-    hot = hot_keys(txns, "account_id", max_keys=5).collect()
-    assert 1 <= len(hot) <= 5
+    hot = hot_keys(txns, "account_id", rows_per_task=500).collect()
+    assert 1 <= len(hot) <= txns.count() // 250
     heaviest = txns.groupBy("account_id").count().orderBy(F.desc("count")).first().account_id
     assert heaviest in {r.account_id for r in hot}
     assert all(r["__fanout"] >= 2 for r in hot)
