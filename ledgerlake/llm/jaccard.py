@@ -148,15 +148,23 @@ def _in_reach(a: str, b: str, percent: int) -> Column:
 
 
 def _close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that their sketches don't rule out."""
-    for side in ("a", "b"):
-        bits = [F.col("sketch")[k].alias(f"{side}{k}") for k in range(SKETCH_WORDS)]
-        pairs = pairs.join(sketches.select(F.col("point").alias(side), F.col("size").alias(f"{side}_size"), *bits), side)
-    return pairs.where(_few_bits_apart("a", "b", F.col("a_size") + F.col("b_size"), percent)).select("a", "b")
-
-
-def _few_bits_apart(a: str, b: str, sizes: Column, percent: int) -> Column:
-    apart = sum((F.bit_count(F.col(f"{a}{k}").bitwiseXOR(F.col(f"{b}{k}"))) for k in range(SKETCH_WORDS)), F.lit(0))
+    """The pairs (a, b) that their sketches don't rule out: first sketches folded to a quarter, then whole ones."""
+    for words in (SKETCH_WORDS // 4, SKETCH_WORDS):
+        for side in ("a", "b"):
+            bits = []
+            for k in range(words):
+                folded = F.col("sketch")[k]
+                for more in range(k + words, SKETCH_WORDS, words):
+                    folded = folded.bitwiseXOR(F.col("sketch")[more])
+                bits.append(folded.alias(f"{side}{k}"))
+            pairs = pairs.join(sketches.select(F.col("point").alias(side), F.col("size").alias(f"{side}_size"), *bits), side)
+        sizes = F.col("a_size") + F.col("b_size")
+        pairs = pairs.where(_few_bits_apart("a", "b", sizes, percent, words)).select("a", "b")
+    return pairs
+
+
+def _few_bits_apart(a: str, b: str, sizes: Column, percent: int, words: int = SKETCH_WORDS) -> Column:
+    apart = sum((F.bit_count(F.col(f"{a}{k}").bitwiseXOR(F.col(f"{b}{k}"))) for k in range(words)), F.lit(0))
     return apart * (100 + percent) <= (100 - percent) * sizes.cast("long")
 
 
