@@ -30,9 +30,9 @@ EDGE = CODES - 1
 #: Distances from the first to the second and from the second to the third letter, and their weight.
 GAPS = ((1, 1, 1.0), (1, 2, 0.6), (2, 1, 0.6), (1, 3, 0.36), (3, 1, 0.36), (2, 2, 0.36))
 #: The kernel is raised to this power, which sets close words apart from faintly similar ones.
-POWER = 4
-#: Similarities below this count as none; to this power they are under 0.03.
-FAINT = 0.4
+POWER = 2
+#: Similarities below this count as none; unrelated words often reach them.
+FAINT = 0.5
 LANDMARKS = 64
 #: Labelled texts used for training at most, give or take chance; chosen by a hash of the key.
 TRAINING_ROWS = 12_000
