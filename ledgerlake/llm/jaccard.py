@@ -209,16 +209,15 @@ def link(docs: DataFrame, width: int, percent: int, key: str = "doc_id", text: s
 
 def _links(texts: DataFrame, points: DataFrame, rarity: np.ndarray, width: int, percent: int) -> DataFrame:
     """Links that connect all similar points, directly or by way of others."""
-    # Members of a region in order of their distance: 20 bits of the place and 43 of the point's name.
-    rank = F.shiftleft(F.least(F.col("place"), F.lit((1 << 20) - 1)).cast("long"), 43) + F.shiftrightunsigned("point", 21)
-    regions = _regions(texts, width, percent, rarity).withColumn("rank", rank)
-    shared = regions.groupBy("region").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
-    members = cut_lineage(regions.drop("rank").join(shared.drop("last"), "region").distinct())
-    pivots = members.where(rank == F.col("first")).select("region", *[F.col(c).alias(f"p_{c}") for c in ("point", "size", "place")])
-    members = members.where(rank != F.col("first")).drop("first")
-    near = members.join(pivots, "region").where(_in_reach("", "p_", percent))
-    near = near.select(F.col("point").alias("a"), F.col("p_point").alias("b")).distinct()
-    used = members.select("point").union(pivots.select("p_point")).distinct()
+    # One shuffle serves both the choice of each region's pivot and its meeting with the members.
+    regions = _regions(texts, width, percent, rarity).repartition("region")
+    nearest = F.min(F.struct(F.col("place").alias("p_place"), F.col("point").alias("p_point"), F.col("size").alias("p_size")))
+    shared = regions.groupBy("region").agg(nearest.alias("pivot"), F.min("point").alias("low"), F.max("point").alias("high"))
+    shared = shared.where("low < high").select("region", "pivot.*")
+    members = cut_lineage(regions.join(shared, "region").distinct()).where("point <> p_point")
+    near = members.where(_in_reach("", "p_", percent)).select(F.col("point").alias("a"), F.col("p_point").alias("b")).distinct()
+    used = members.select("point").union(members.select("p_point")).distinct()
+    members = members.drop("p_place", "p_point", "p_size")
     sketches = cut_lineage(points.join(used, "point").dropDuplicates(["point"]).select("point", "size", "sketch"))
     links = _similar(_close(near, sketches, percent), texts, points, width, percent)
 
