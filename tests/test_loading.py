@@ -77,7 +77,9 @@ def _brute_status(entity, body):
     return ("ok", len(data), extra)
 
 
-def test_statuses_in_order(spark):
+@pytest.mark.parametrize("whole_bytes", [envelopes.WHOLE_BYTES, 0])
+def test_statuses_in_order(spark, monkeypatch, whole_bytes):
+    monkeypatch.setattr(envelopes, "WHOLE_BYTES", whole_bytes)  # 0: split every body into its records first
     bodies = [
         '{"data": [',  # truncated
         json.dumps({"source": "x", "count": 1}),
@@ -99,6 +101,15 @@ def test_statuses_in_order(spark):
     ]
 
 
+def test_split_bodies_keep_every_digit_and_refuse_trailing_text(spark, monkeypatch):
+    monkeypatch.setattr(envelopes, "WHOLE_BYTES", 0)
+    exact = _envelope([dict(ACCOUNT, balance=0)]).replace('"balance": 0', '"balance": 12345678901234567.123456789012345678')
+    (row,) = envelopes.envelope_records(_objects(spark, [exact]), "accounts").collect()
+    assert str(row.balance) == "12345678901234567.123456789012345678"
+    (bad,) = envelopes.inspect_envelopes(_objects(spark, [exact + " and more"])).collect()
+    assert bad.status == "bad_json"
+
+
 def test_load_replaces_only_its_day(spark, scratch):
     table = f"{scratch}/raw_accounts"
     first = load_entity(spark, _objects(spark, [_envelope([ACCOUNT, ACCOUNT])], "2024-03-01"), "accounts", "2024-03-01", table)
