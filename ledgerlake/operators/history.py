@@ -93,14 +93,13 @@ def with_history(
                 - F.coalesce(F.sum(col).over(peers), F.lit(0))
                 for name, col in sums.items()
             },
-            # Whole-segment totals and last key, for the segments that follow.
-            "__dn": F.count(F.lit(1)).over(seg),
-            "__dlast": F.max(key).over(seg),
-            **{f"__d_{name}": F.sum(col).over(seg) for name, col in sums.items()},
         }
     )
 
-    summary = rows.select(ACCOUNT, _SEG, "__dn", "__dlast", *[f"__d_{n}" for n in sums]).dropDuplicates([ACCOUNT, _SEG])
+    # Whole-segment totals and last key, for the segments that follow; aggregated before they are shuffled.
+    summary = timed.groupBy(ACCOUNT, _SEG).agg(
+        F.count(F.lit(1)).alias("__dn"), F.max(key).alias("__dlast"), *[F.sum(col).alias(f"__d_{name}") for name, col in sums.items()]
+    )
     by_segment = Window.partitionBy(ACCOUNT).orderBy(_SEG)
     before_segment = by_segment.rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
