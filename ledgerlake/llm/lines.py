@@ -12,7 +12,7 @@ only equal lines, and blank lines nothing. Null and empty texts have no lines.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -102,50 +102,47 @@ def _split(text: str | None) -> list[str]:
     return [line.strip() for line in (text or "").split("\n")]
 
 
-def _index(docs: DataFrame, edits: int, least: int) -> DataFrame:
-    """(cell, line, bits, probe): the segments of each line, and the substrings it probes with."""
+def _index(docs: DataFrame, least: int, places: Callable[[int], list[tuple[int, int, int, int]]]) -> DataFrame:
+    """(cell, line, bits): each line in the cells of its ``places``, which follow from its length."""
 
     def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
-        places: dict[int, tuple[list, list]] = {}
+        known: dict[int, list] = {}
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
             cells: list[int] = []
-            lines, bits, kinds, counts = [], [], [], []
+            lines, bits, counts = [], [], []
             for line in (x for text in batch["text"] for x in _split(text) if len(x) >= least):
                 name = _name(line)
                 if name in seen:
                     continue
                 seen.add(name)
                 n = len(line)
-                if n not in places:
-                    places[n] = [(n, k, s, e) for k, (s, e) in enumerate(_segments(n, edits))], _probes(n, edits)
-                for probe, kind in enumerate(places[n]):
-                    cells += [digest(line[s:e].encode("utf-8", "replace"), m * 8 + k) for m, k, s, e in kind if m >= least]
-                    kinds.append(bool(probe))
-                    counts.append(sum(m >= least for m, *_ in kind))
-                lines += [name, name]
-                bits += [_bits(line)] * 2
+                if n not in known:
+                    known[n] = [(m * 8 + k, s, e) for m, k, s, e in places(n) if m >= least]
+                cells += [digest(line[s:e].encode("utf-8", "replace"), seed) for seed, s, e in known[n]]
+                lines.append(name)
+                bits.append(_bits(line))
+                counts.append(len(known[n]))
                 if len(cells) > 500_000:
-                    yield _frame(cells, lines, bits, kinds, counts)
-                    cells, lines, bits, kinds, counts = [], [], [], [], []
-            yield _frame(cells, lines, bits, kinds, counts)
+                    yield _frame(cells, lines, bits, counts)
+                    cells, lines, bits, counts = [], [], [], []
+            yield _frame(cells, lines, bits, counts)
 
-    return docs.select("text").mapInPandas(enter, "cell long, line long, bits long, probe boolean")
+    return docs.select("text").mapInPandas(enter, "cell long, line long, bits long")
 
 
-def _frame(cells, lines, bits, kinds, counts) -> pd.DataFrame:
+def _frame(cells: list[int], lines: list[int], bits: list[int], counts: list[int]) -> pd.DataFrame:
     return pd.DataFrame({
         "cell": np.array(cells, np.uint64).view(np.int64), "line": np.repeat(np.array(lines, np.int64), counts),
-        "bits": np.repeat(np.array(bits, np.int64), counts), "probe": np.repeat(np.array(kinds, bool), counts),
+        "bits": np.repeat(np.array(bits, np.int64), counts),
     })
 
 
 def links(docs: DataFrame, edits: int = EDITS, least: int = LEAST) -> DataFrame:
     """Pairs (a, b) of names of different lines within ``edits`` edits; ``docs`` has key and text."""
-    rows = _index(docs, edits, least)
-    held = rows.where("not probe").select("cell", F.col("line").alias("a"), F.col("bits").alias("a_bits"))
-    asked = rows.where("probe").select("cell", F.col("line").alias("b"), F.col("bits").alias("b_bits"))
+    held = _index(docs, least, lambda n: [(n, k, s, e) for k, (s, e) in enumerate(_segments(n, edits))]).toDF("cell", "a", "a_bits")
+    asked = _index(docs, least, lambda n: _probes(n, edits)).toDF("cell", "b", "b_bits")
     close = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= 4 * edits
     met = held.join(asked, (held["cell"] == asked["cell"]) & (F.col("a") != F.col("b")) & close)
     pairs = cut_lineage(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
