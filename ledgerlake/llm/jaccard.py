@@ -181,7 +181,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, points: DataFrame, width: int,
     keys = cut_lineage(points.join(used, "point").groupBy("point").agg(F.min("key").alias("key")).select("key").distinct())
     if keys.count() <= BROADCAST_KEYS:
         keys = F.broadcast(keys)
-    sets = cut_lineage(texts.join(keys, "key").select(read("text").alias("r")).select("r.*").dropDuplicates(["point"]))
+    # Both joins read the one shuffle that drops repeated points.
+    sets = cut_lineage(texts.join(keys, "key").select(read("text").alias("r")).select("r.*")).dropDuplicates(["point"])
     first = pairs.join(sets.select(F.col("point").alias("a"), F.col("shingles").alias("s")), "a")
     both = first.join(sets.select(F.col("point").alias("b"), F.col("shingles").alias("t")), "b")
     common = F.size(F.array_intersect("s", "t"))
