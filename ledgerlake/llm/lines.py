@@ -6,8 +6,10 @@ length of the line, number and content of the segment. It then probes the index
 length and up to ``edits`` shorter, with just those substrings that can match a segment if the rest of
 the line matches too. Pairs that meet are verified with a banded bit-parallel edit distance.
 
-Lines are compared without white space at their ends. Lines of fewer than ``least`` characters match
-only equal lines, and blank lines nothing. Null and empty texts have no lines.
+Two edits turn one short word into another, so pairs whose shorter line has under eight characters may
+differ by one edit only. Lines are compared without white space at their ends. Lines of fewer than ``least``
+characters (by default those of one or two, where an edit changes half or all) match only equal lines, and
+blank lines nothing. Null and empty texts have no lines.
 """
 
 from __future__ import annotations
@@ -24,7 +26,14 @@ from ledgerlake.llm.components import components
 from ledgerlake.session import cut_lineage
 
 EDITS = 2
-LEAST = 32
+LEAST = 3
+#: Characters that a line needs for each edit, though one edit is always allowed.
+PER_EDIT = 4
+
+
+def allowed(length: int, edits: int) -> int:
+    """Edits by which a line may differ from one of ``length`` characters that isn't longer."""
+    return min(edits, max(1, length // PER_EDIT))
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -67,6 +76,7 @@ def within(a: str, b: str, edits: int) -> bool:
 
 def _segments(length: int, edits: int) -> list[tuple[int, int]]:
     """(start, end) of the segments of a line, the longer ones last."""
+    edits = allowed(length, edits)
     short, longer = divmod(length, edits + 1)
     sizes = [short] * (edits + 1 - longer) + [short + 1] * longer
     ends = np.cumsum(sizes).tolist()
@@ -76,12 +86,14 @@ def _segments(length: int, edits: int) -> list[tuple[int, int]]:
 def _probes(length: int, edits: int) -> list[tuple[int, int, int, int]]:
     """(length of the other line, segment, start, end) of the substrings that a line looks for."""
     found = []
-    for other in range(length - edits, length + 1):
-        more = length - other
+    for other in range(max(1, length - edits), length + 1):
+        more, most = length - other, allowed(other, edits)
+        if more > most:
+            continue
         for k, (start, end) in enumerate(_segments(other, edits)):
             # k edits at most lie to the left of the first matching segment, the others to its right.
-            low = max(0, start - k, start + more - (edits - k))
-            high = min(length - end + start, start + k, start + more + (edits - k))
+            low = max(0, start - k, start + more - (most - k))
+            high = min(length - end + start, start + k, start + more + (most - k))
             found += [(other, k, at, at + end - start) for at in range(low, high + 1)]
     return found
 
@@ -140,7 +152,7 @@ def _frame(cells: list[int], lines: list[int], bits: list[int], counts: list[int
 
 
 def links(docs: DataFrame, edits: int = EDITS, least: int = LEAST) -> DataFrame:
-    """Pairs (a, b) of names of different lines within ``edits`` edits; ``docs`` has key and text."""
+    """Pairs (a, b) of names of different lines within the ``allowed`` edits; ``docs`` has key and text."""
     held = _index(docs, least, lambda n: [(n, k, s, e) for k, (s, e) in enumerate(_segments(n, edits))]).toDF("cell", "a", "a_bits")
     asked = _index(docs, least, lambda n: _probes(n, edits)).toDF("cell", "b", "b_bits")
     close = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= 4 * edits
@@ -153,7 +165,7 @@ def links(docs: DataFrame, edits: int = EDITS, least: int = LEAST) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([within(x, y, edits) for x, y in zip(a, b, strict=True)], dtype=bool)
+        return pd.Series([within(x, y, allowed(min(len(x), len(y)), edits)) for x, y in zip(a, b, strict=True)], dtype=bool)
 
     wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
     lines = docs.select(F.explode(contents("text")).alias("x")).select("x.*").join(wanted, "line").dropDuplicates(["line"])

@@ -91,6 +91,19 @@ def test_line_links_match_all_pairs(spark):
     assert sum(r.first for r in rows) == len({(r.class_doc, r.class_line) for r in rows})
 
 
+def test_short_lines_match_all_pairs(spark):
+    rng = random.Random(4)
+    texts = {"The thertion.", "The, thertion.", "Menu", "Menü", "Home | About", "Home / About", "ab", "ac"}
+    texts |= {"".join(rng.choice("abcd") for _ in range(n)) for n in range(3, 32) for _ in range(12)}
+    texts |= {t[:k] + rng.choice(["", "z", "yy"]) + t[k + 1 :] for t in sorted(texts) for k in (0, len(t) // 2)}
+    texts = sorted(t for t in texts if t)
+    found = {(r.a, r.b) for r in lines.links(spark.createDataFrame(enumerate(texts), "key long, text string")).collect()}
+    names = {t: lines._name(t) for t in texts}
+    near = [(a, b) for a in texts for b in texts if a < b and lines.within(a, b, 1 if min(len(a), len(b)) < 8 else 2)]
+    assert found == {tuple(sorted((names[a], names[b]))) for a, b in near if min(len(a), len(b)) >= 3}
+    assert {("Menu", "Menü"), ("The thertion.", "The, thertion."), ("Home / About", "Home | About")} <= set(near)
+
+
 def test_apportionment_follows_the_highest_quotients():
     rng = random.Random(5)
     for _ in range(100):
