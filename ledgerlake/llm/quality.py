@@ -3,7 +3,8 @@
 Text that repeats itself compresses far better than prose, and noise (encoded data, random strings)
 hardly compresses at all. How well prose compresses depends on its length, so each length has its
 own band of allowed ratios. Whole documents are compressed once, and again in fixed chunks, which
-finds a repetitive or random stretch that a long document would otherwise hide.
+finds a repetitive or random stretch that a long document would otherwise hide. The last chunk ends
+with the text and may overlap the one before it. Texts shorter than a chunk have none.
 
 A text that is null or has no words has zero in every count and ratio and is rejected.
 """
@@ -82,8 +83,10 @@ def _measure(text: bytes, bands: Bands, packer: zstandard.ZstdCompressor) -> tup
     ratio, chunks, bad = 0.0, 0, 0
     if text:
         ratio = len(text) / len(packer.compress(text))
-        # A last piece shorter than a chunk is covered by the ratio of the whole document.
-        for start in range(0, len(text) - bands.chunk_bytes + 1, bands.chunk_bytes):
+        starts = list(range(0, len(text) - bands.chunk_bytes + 1, bands.chunk_bytes))
+        if starts and len(text) % bands.chunk_bytes:
+            starts.append(len(text) - bands.chunk_bytes)
+        for start in starts:
             part = bands.chunk_bytes / len(packer.compress(text[start : start + bands.chunk_bytes]))
             chunks += 1
             bad += not bands.chunk_low <= part <= bands.chunk_high

@@ -1,9 +1,11 @@
 """Operators that judge, read or count single texts. All texts and pages are made up for the tests."""
 
+import base64
 import os
 import random
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import decontaminate, extraction, quality, token_counts, toxicity
@@ -32,6 +34,17 @@ def test_quality_rules(spark):
     assert q[2].n_words == 0 and q[2].ratio == 0
 
 
+def test_noise_is_found_at_either_end():
+    rng = random.Random(7)
+    noise = base64.b64encode(rng.randbytes(2850)).decode()
+    measure = lambda text: quality._measure(text.encode(), quality.Bands(), zstandard.ZstdCompressor(level=3))
+    prose = "The river rose in spring, and the people of the valley moved their herds to the hills. " * 5
+    for text in (f"{noise} {prose}", f"{prose} {noise}"):
+        *_, chunks, bad, in_band = measure(text)
+        assert chunks == 2 and bad > 0 and not in_band
+    assert measure("x" * 4095)[6] == 0 and measure("x" * 4096)[6] == 1 and measure("x" * 8192)[6] == 2
+
+
 def test_extraction_keeps_the_article_only():
     page = """<body class=has-menu><header><h1>Site</h1></header><nav><a href=/>Home</a></nav><article><h1>Title</h1>
     <p>One &amp; <b>tw</b>o<br>three.<p>Short<div class="ad">Buy</div><script>"<p>no</p>"</script><form>Mail <input></form>
