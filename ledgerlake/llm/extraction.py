@@ -7,6 +7,9 @@ other, and neighbours within one parent element, are joined by smoothness edges
 their distance in the document tree. The minimum cut gives the labelling that agrees best with both:
 a short paragraph follows the text around it, an advert between two paragraphs does not.
 
+A class or id such as "sidebar" may describe the element or just its layout. It is therefore weak evidence,
+which long prose outweighs, and it says nothing about an element that is or holds the article.
+
 Null and empty pages, and pages without content, give an empty text. Character references are decoded,
 white space inside a block becomes one space, and blocks are joined by one space. Nothing is cut off.
 """
@@ -39,10 +42,14 @@ BOILERPLATE_NAMES = frozenset(
     "comments commentlist disqus respond reply replies share sharing social related recommended recommendations newsletter subscribe "
     "subscription signup login search form pagination pager toolbar masthead copyright legal disclaimer".split()
 )
+#: Names of lists whose items are often articles of their own, but not the page's.
+OTHER_TEXTS = frozenset("comment comments commentlist disqus respond reply replies related recommended recommendations".split())
 CONTENT_NAMES = frozenset("article content post entry story body main text".split())
 
 #: Evidence for content (above 0) or boilerplate (below).
 IN_BOILERPLATE, IN_ARTICLE, IN_CONTENT, HEADING, LINKS, PROSE, LONG, START = -8.0, 4.0, 1.5, 0.5, -3.0, 1.0, 1.5, -0.75
+#: Evidence under a name of boilerplate, the share of the article's evidence that still counts there, and that of really long text.
+IN_NAMED, DOUBT, VERY_LONG = -3.5, 0.25, 2.5
 #: Weight of the edge between neighbours with the same parent; it falls with their distance in the tree.
 SMOOTH = 1.5
 
@@ -51,7 +58,7 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECAS
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "depth", "article", "content", "boilerplate", "unread", "link")
+    __slots__ = ("tag", "parent", "depth", "article", "content", "boilerplate", "unread", "link", "named", "others", "holds", "doubtful")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: dict[str, str | None]):
         self.tag, self.parent = tag, parent
@@ -64,14 +71,41 @@ class _Element:
         self.article = inside or tag in ("article", "main") or role in ("main", "article")
         self.content = bool(parent and parent.content) or bool(names & CONTENT_NAMES)
         # The header of a page is boilerplate; that of an article holds its title.
-        header = not inside and (tag == "header" or "header" in names and not names & CONTENT_NAMES)
+        header = not inside and "header" in names and not names & CONTENT_NAMES
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(_HIDDEN.search(attributes.get("style") or ""))
         self.boilerplate = bool(parent and parent.boilerplate) or (
-            header or hidden or tag in BOILERPLATE_TAGS or role in BOILERPLATE_ROLES or bool(names & BOILERPLATE_NAMES)
+            tag == "header" and not inside or hidden or tag in BOILERPLATE_TAGS or role in BOILERPLATE_ROLES
         )
+        self.named = header or bool(names & BOILERPLATE_NAMES)
+        self.others = bool(names & OTHER_TEXTS)
+        self.holds = False
+        self.doubtful: bool | None = None
         self.unread = bool(parent and parent.unread) or tag in UNREAD
         self.link = bool(parent and parent.link) or tag == "a"
 
+    def is_apart(self) -> bool:
+        """Whether its text may be boilerplate where that around it isn't."""
+        return self.named or self.boilerplate != self.parent.boilerplate
+
+    def hold(self, first: bool) -> None:
+        """Clears the names of this article and of what it is in; lists of other texts only for the first."""
+        element = self
+        while element and not element.holds:
+            element.holds = True
+            element.named = element.named and element.others and not first
+            element = element.parent
+
+    def in_doubt(self) -> bool:
+        """Whether this element, or one that it is in, has a name of boilerplate."""
+        way, element = [], self
+        while element and element.doubtful is None:
+            way.append(element)
+            element = element.parent
+        found = bool(element and element.doubtful)
+        for element in reversed(way):
+            found = element.doubtful = found or element.named
+        return found
+
 
 class _Reader(HTMLParser):
     """Collects blocks as (text, element, characters in links)."""
@@ -83,6 +117,7 @@ class _Reader(HTMLParser):
         self.parts: list[str] = []
         self.linked = 0
         self.owner = self.at
+        self.first = True
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -111,7 +146,10 @@ class _Reader(HTMLParser):
             self._leave(("head",), ())
         if tag not in VOID:
             element = _Element(tag, self.at, dict(attrs))
-            if tag in INLINE and element.boilerplate != self.at.boilerplate:
+            if (tag in ("article", "main") or element.article and not self.at.article) and not element.boilerplate:
+                element.hold(self.first)
+                self.first = self.first and tag == "main"
+            if tag in INLINE and element.is_apart():
                 self._end_block()
             self.at = element
 
@@ -125,7 +163,7 @@ class _Reader(HTMLParser):
         while element.parent and element.tag != tag:
             element = element.parent
         if element.parent:
-            if tag not in INLINE or element.boilerplate != element.parent.boilerplate:
+            if tag not in INLINE or element.is_apart():
                 self._end_block()
             self.at = element.parent
         elif tag not in INLINE:
@@ -150,10 +188,13 @@ def _parent(element: _Element) -> _Element:
 
 def _evidence(text: str, element: _Element, linked: int) -> float:
     score = START
-    score += IN_BOILERPLATE * element.boilerplate + IN_ARTICLE * element.article + IN_CONTENT * element.content
+    doubt = element.in_doubt()
+    score += IN_BOILERPLATE * element.boilerplate + IN_NAMED * doubt
+    score += (DOUBT if doubt else 1.0) * (IN_ARTICLE * element.article + IN_CONTENT * element.content)
     score += HEADING * (_parent(element).tag in ("h1", "h2", "h3", "blockquote", "pre"))
     score += LINKS * min(1.0, linked / len(text)) * (not element.article)
     score += PROSE * (text[-1] in ".!?。！？:;\"'”»…") + LONG * min(1.0, len(text) / 200)
+    score += VERY_LONG * min(1.0, len(text) / 600) * doubt
     return score
 
 
@@ -226,7 +267,9 @@ def main_text(html: str | None) -> str:
     for k, (_, element, _) in enumerate(blocks):
         parent = _parent(element).parent or element
         if k:
-            edges.append((k - 1, k, SMOOTH / (1 + _distance(_parent(blocks[k - 1][1]), _parent(element)) / 2)))
+            before = blocks[k - 1][1]
+            same = 1.0 if before.in_doubt() == element.in_doubt() else 0.5
+            edges.append((k - 1, k, same * SMOOTH / (1 + _distance(_parent(before), _parent(element)) / 2)))
         if last.get(id(parent), k - 1) != k - 1:
             edges.append((last[id(parent)], k, SMOOTH / 2))
         last[id(parent)] = k

@@ -54,6 +54,22 @@ def test_extraction_keeps_the_article_only():
     assert len(extraction.main_text("<article>" + "<p>Yes." * 5000)) == 5 * 5000 - 1
 
 
+def test_names_alone_do_not_hide_the_text():
+    prose = "The river rose in spring, and the people of the valley moved their herds to the hills. " * 4
+    body = f"<h1>Title</h1><p>{prose}</p><p>Short.</p>"
+    expected = f"Title {prose}Short."
+    for page in (
+        f"<div class='layout has-sidebar'><article>{body}</article><div class=sidebar>Links</div></div>",
+        f"<main><article class='post category-legal'>{body}</article></main>",
+        f"<div class=has-header><main>{body}</main></div>",
+        f"<article class=comments-open>{body}</article><div id=comments><article class=comment-body><p>I liked it.</p></article></div>",
+    ):
+        assert extraction.main_text(page) == expected
+    for page in (f"<article><div class=share-text><p>{prose}</p></div></article>", f"<div class=with-sidebar><p>{prose * 2}</p><p>{prose}</p></div>"):
+        assert prose.strip() in extraction.main_text(page)
+    assert extraction.main_text(f"<article>{body}<aside><p>{prose}</p></aside><p>Some <span class=ad>Buy</span></article>") == f"{expected} Some"
+
+
 def test_minimum_cut_matches_all_labellings():
     rng = random.Random(4)
     for _ in range(60):
