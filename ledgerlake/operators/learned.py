@@ -10,7 +10,8 @@ it is evaluated on a held-out share of accounts.
 
 ``amount_anomalies`` learns each account's normal spending from its history
 (running mean and spread of log amounts, merchants and countries already
-used) and scores each new transaction against it.
+used) and scores each new transaction against it. The less history an account
+has, the more the spending of all accounts stands in for it.
 """
 
 from __future__ import annotations
@@ -121,13 +122,16 @@ def learned_fraud_scores(txns: DataFrame, held_out_share: float = 0.2) -> DataFr
     return score_with_model(model, features)
 
 
-def amount_anomalies(txns: DataFrame, min_history: int = 3) -> DataFrame:
+def amount_anomalies(txns: DataFrame, prior_rows: float = 3.0) -> DataFrame:
     """Per transaction: how unusual its amount, merchant and country are for its account.
 
     ``amount_zscore`` compares log(amount) with the mean and spread of the
-    account's earlier log amounts (null until ``min_history`` earlier rows);
-    ``new_merchant`` and ``new_country`` mark the account's first use of each.
-    ``anomaly_score`` adds the size of the z-score and the two novelty marks.
+    account's earlier log amounts, shrunk towards those of all transactions as
+    if the account had ``prior_rows`` more earlier rows of the overall kind. A
+    row without a time has no earlier rows. ``new_merchant`` and
+    ``new_country`` mark the account's first use of each. ``anomaly_score``
+    adds the size of the z-score and the two novelty marks, which weigh more
+    the more earlier rows there are for something to be new against.
     """
     logged = txns.withColumns(
         {
@@ -135,12 +139,17 @@ def amount_anomalies(txns: DataFrame, min_history: int = 3) -> DataFrame:
             "__log2": F.pow(F.log1p(F.col("amount").cast("double")), 2),
         }
     )
-    hist = with_history(logged, extra=("__log", "__log2"))
-    n = F.col("earlier_count").cast("double")
-    mean = F.col("earlier_sum___log") / n
-    var = F.greatest(F.col("earlier_sum___log2") / n - mean * mean, F.lit(0.0))
-    spread = F.sqrt(var + F.lit(0.01))
-    z = F.when(n >= min_history, (F.col("__log") - mean) / spread)
+    overall = logged.agg(F.avg("__log").alias("__all_log"), F.avg("__log2").alias("__all_log2"))
+    hist = with_history(logged, extra=("__log", "__log2")).crossJoin(F.broadcast(overall))
+    n = F.coalesce(F.col("earlier_count"), F.lit(0)).cast("double")
+
+    def shrunk(name: str) -> F.Column:
+        earlier = F.coalesce(F.col(f"earlier_sum___{name}"), F.lit(0.0))
+        return (earlier + prior_rows * F.col(f"__all_{name}")) / (n + prior_rows)
+
+    mean = shrunk("log")
+    var = F.greatest(shrunk("log2") - mean * mean, F.lit(0.0))
+    z = (F.col("__log") - mean) / F.sqrt(var + F.lit(0.01))
 
     key = F.struct(F.col("transaction_timestamp"), F.col("transaction_id"))
 
@@ -163,11 +172,8 @@ def amount_anomalies(txns: DataFrame, min_history: int = 3) -> DataFrame:
     scored = hist.withColumn("amount_zscore", z)
     scored = first_use(scored, "merchant_name", "new_merchant")
     scored = first_use(scored, "location_country", "new_country")
-    score = (
-        F.abs(F.coalesce(F.col("amount_zscore"), F.lit(0.0)))
-        + F.when(F.col("new_merchant") & (F.col("earlier_count") >= min_history), 1.0).otherwise(0.0)
-        + F.when(F.col("new_country") & (F.col("earlier_count") >= min_history), 2.0).otherwise(0.0)
-    )
+    novelty = F.when(F.col("new_merchant"), 1.0).otherwise(0.0) + F.when(F.col("new_country"), 2.0).otherwise(0.0)
+    score = F.abs(F.coalesce(F.col("amount_zscore"), F.lit(0.0))) + novelty * n / (n + prior_rows)
     return scored.select(
         "transaction_id",
         "account_id",

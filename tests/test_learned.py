@@ -22,22 +22,24 @@ def test_fraud_model_beats_chance_on_held_out_accounts(spark, data_dir):
     assert scored.where((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)).count() == 0
 
 
-def _brute_anomalies(rows, min_history=3):
+def _brute_anomalies(rows, prior_rows=3):
     out = {}
+    everyone = [math.log1p(float(s["amount"])) for s in rows]
+
+    def zscore(r, logs):
+        weight = len(logs) + prior_rows
+        mean = (sum(logs) + prior_rows * sum(everyone) / len(everyone)) / weight
+        square = (sum(v * v for v in logs) + prior_rows * sum(v * v for v in everyone) / len(everyone)) / weight
+        return (math.log1p(float(r["amount"])) - mean) / math.sqrt(max(square - mean * mean, 0.0) + 0.01)
+
     for i, r in enumerate(rows):
         if r["transaction_timestamp"] is None:
-            out[i] = (None, None, None, None)
+            out[i] = (None, zscore(r, []), None, None)
             continue
         key = (r["transaction_timestamp"], r["transaction_id"])
         timed = [s for s in rows if s["account_id"] == r["account_id"] and s["transaction_timestamp"] is not None]
         earlier = [s for s in timed if (s["transaction_timestamp"], s["transaction_id"]) < key]
         logs = [math.log1p(float(s["amount"])) for s in earlier]
-        n = len(logs)
-        z = None
-        if n >= min_history:
-            mean = sum(logs) / n
-            var = max(sum(v * v for v in logs) / n - mean * mean, 0.0)
-            z = (math.log1p(float(r["amount"])) - mean) / math.sqrt(var + 0.01)
 
         def first(col):
             if r[col] is None:
@@ -45,7 +47,7 @@ def _brute_anomalies(rows, min_history=3):
             same = [(s["transaction_timestamp"], s["transaction_id"]) for s in timed if s[col] == r[col]]
             return key == min(same)
 
-        out[i] = (n, z, first("merchant_name"), first("location_country"))
+        out[i] = (len(logs), zscore(r, logs), first("merchant_name"), first("location_country"))
     return out
 
 
@@ -88,3 +90,11 @@ def test_amount_anomalies_match_brute_force(spark, data_dir, source):
             assert (gz is None) == (ez is None), k
             if gz is not None:
                 assert abs(gz - ez) < 1e-6, k
+
+
+def test_first_transactions_of_an_account_are_scored(spark):
+    txns = _made_up_transactions(spark)
+    extreme = txns.where("transaction_id = 't6'").withColumns({"account_id": F.lit("C"), "amount": F.lit(decimal.Decimal("90000.00"))})
+    scores = {r.account_id: r for r in learned.amount_anomalies(txns.union(extreme)).where("transaction_id = 't6'").collect()}
+    assert scores["B"].history_count == scores["C"].history_count == 0
+    assert scores["C"].anomaly_score > scores["B"].anomaly_score > 0
