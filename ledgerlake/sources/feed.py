@@ -60,8 +60,10 @@ def _fetch_all(timeout: float, chunk: int):
 def fetch_envelopes(
     requests: DataFrame, timeout: float = 30.0, parallelism: int | None = None, bodies_in_memory: int = 16
 ) -> DataFrame:
-    """Fetch one envelope per request row (entity, ds, url) on the executors."""
+    """Fetch one envelope per request row (entity, ds, url) on the executors.
+
+    Requests are few and slow, so they are dealt out to ``parallelism`` tasks, by default one for each core.
+    """
     reqs = requests.select("entity", F.col("ds").cast("date"), "url")
-    if parallelism:
-        reqs = reqs.repartition(parallelism)
+    reqs = reqs.repartition(parallelism or requests.sparkSession.sparkContext.defaultParallelism)
     return reqs.mapInPandas(_fetch_all(timeout, bodies_in_memory), FETCHED_SCHEMA)

@@ -224,6 +224,14 @@ def test_fetch_reads_bodies_and_fails_on_missing_objects(spark, scratch):
         fetch_envelopes(missing, timeout=5).collect()
 
 
+def test_fetch_deals_requests_out(spark):
+    from ledgerlake.sources.feed import fetch_envelopes
+
+    requests = spark.range(40).coalesce(1).selectExpr("'accounts' AS entity", "DATE '2024-03-01' AS ds", "concat('file:///', id) AS url")
+    assert fetch_envelopes(requests).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert fetch_envelopes(requests, parallelism=3).rdd.getNumPartitions() == 3
+
+
 def test_one_unwritable_day_does_not_stop_the_others(spark, scratch):
     # Made-up accounts; the balance of the second day does not fit its column.
     day = [dt.date(2024, 3, k) for k in (1, 2, 3)]
