@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontaminate, extraction, jaccard, lines, mixing, quality, sharding, token_counts, toxicity
+from ledgerlake.llm.tables import stored
+from ledgerlake.llm import (
+    alignment, decontaminate, extraction, jaccard, lines, mixing, quality, sharding, substrings, token_counts, toxicity, vector_codes,
+)
 
 SHARDS = 8
 #: Weights of the sources, in their order, repeating.
@@ -89,3 +93,36 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def line_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each line of each document with its class of lines that differ by two edits at most."""
     return lines.classify_lines(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that the corpus repeats."""
+    docs = substrings.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "removal.n_removed", "removal.n_spans",
+        F.sha2("removal.kept", 256).alias("kept_sha256"),
+    )
+
+
+def vector_coding(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of sixteen bytes for each embedding, and what it loses, by vector and by label."""
+    coded, books = vector_codes.encode(_table(spark, folder, "embeddings"), carried=("label",))
+    coded = stored(coded, "coded_vectors")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(labels, coded["label"].eqNullSafe(labels["of"])).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer meet in each document.
+
+    ``tokenizers`` is the folder of both files, by default the one that TOKENIZER_DIR names.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_corpus(
+        _table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model")
+    )
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
