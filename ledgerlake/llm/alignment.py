@@ -23,6 +23,7 @@ import hashlib
 import itertools
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ from ledgerlake.llm.tables import stored
 
 #: Characters that are aligned at a time (a longer text goes alone), characters of the words that are remembered,
 #: and pairs whose counts a task holds at a time.
-CHARACTERS, REMEMBERED, PAIRS = 1 << 18, 1 << 24, 1 << 20
+CHARACTERS, REMEMBERED, PAIRS = 1 << 18, 1 << 23, 1 << 20
 #: White space, and what follows up to the next space behind a character that is no white space.
 WORD = re.compile(r"\s++(?:\S++[^\S ]\s*+)*+\S*+")
 
@@ -45,22 +46,42 @@ def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(itertools.chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes
 
 
+class _Grown:
+    """An array that grows at its end without being copied each time."""
+
+    def __init__(self, kind: type) -> None:
+        self._held, self._n = np.empty(1024, kind), 0
+
+    def add(self, values: np.ndarray) -> None:
+        if self._n + len(values) > len(self._held):
+            held = np.empty(2 * (self._n + len(values)), self._held.dtype)
+            held[: self._n] = self.all
+            self._held = held
+        self._held[self._n : self._n + len(values)] = values
+        self._n += len(values)
+
+    @property
+    def all(self) -> np.ndarray:
+        return self._held[: self._n]
+
+
 class _Side:
     """The words that one tokenizer has encoded: their tokens, one word after the other."""
 
     def __init__(self) -> None:
-        self.tokens, self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.tokens, self.starts, self.sizes = _Grown(np.int32), _Grown(np.int64), _Grown(np.int32)
 
     def add(self, tokens: np.ndarray, sizes: np.ndarray) -> None:
-        self.starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(sizes) - sizes])
-        self.tokens, self.sizes = np.concatenate([self.tokens, tokens]), np.concatenate([self.sizes, sizes])
+        self.starts.add(len(self.tokens.all) + np.cumsum(sizes) - sizes)
+        self.tokens.add(tokens)
+        self.sizes.add(sizes)
 
     def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of some words, and the number of the word that each comes from."""
-        sizes = self.sizes[words]
+        sizes = self.sizes.all[words]
         ends = np.cumsum(sizes)
-        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[words] - ends + sizes, sizes)
-        return self.tokens[places], np.repeat(np.arange(len(words)), sizes)
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts.all[words] - ends + sizes, sizes)
+        return self.tokens.all[places], np.repeat(np.arange(len(words)), sizes)
 
 
 class Tokenizers:
@@ -85,14 +106,22 @@ class Tokenizers:
             for k in ids
         ]
         self.b_bytes = np.array([len(p) for p in self._pieces])
+        self._lone = [self._b.piece_to_id("\u2581")]
+        #: Each token as it is written in a group, and at the end of one.
+        self.a_names, self.b_names = (
+            np.array([[f"{k}{sign}" for k in range(n)] for sign in signs], object)
+            for n, signs in ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;"))
+        )
         # A piece with a space behind another character would span words.
         self._by_word = not any(re.search(b"[^ ] ", piece) for piece in self._pieces)
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
+        # A new word gets the next number.
+        self._numbers: defaultdict[str, int] = defaultdict()
+        self._numbers.default_factory = self._numbers.__len__
         self._held = 0
-        self.a, self.b, self.whole = _Side(), _Side(), np.zeros(0, bool)
+        self.a, self.b, self.whole = _Side(), _Side(), _Grown(bool)
 
     def words(self, texts: list[str]) -> list[np.ndarray]:
         """Numbers of the words of each text, valid until the next call; ``whole`` says which are given back unchanged."""
@@ -100,16 +129,15 @@ class Tokenizers:
             self._forget()
         numbers, known = self._numbers, len(self._numbers)
         split = [WORD.findall(f" {text}") if self._by_word else [f" {text}"] for text in texts]
-        found = [np.array([numbers.setdefault(word, len(numbers)) for word in words], np.int64) for words in split]
+        found = [np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for words in split]
         new = list(itertools.islice(numbers, known, None))
         if new:
             sizes = np.array([len(word.encode()) for word in new])
             self._held += int(sizes.sum())
             self.a.add(*self._encode_a(new, sizes))
             # It adds no space where nothing follows.
-            lone = [self._b.piece_to_id("\u2581")]
-            self.b.add(*_flat([b or lone for b in self._b.encode([word[1:] for word in new], num_threads=1)]))
-            self.whole = np.concatenate([self.whole, self._unchanged(new, sizes, known)])
+            self.b.add(*_flat([b or self._lone for b in self._b.encode([word[1:] for word in new], num_threads=1)]))
+            self.whole.add(self._unchanged(new, sizes, known))
         return found
 
     def _encode_a(self, words: list[str], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,19 +184,19 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
     return both[["row_a", "row_b", "end_a", "end_b"]]
 
 
-def _written(a: pd.DataFrame, b: pd.DataFrame, ends_a: np.ndarray, ends_b: np.ndarray) -> list[str]:
-    """The tokens of all groups in order, each with the sign that follows: ``a1,a2|b1;a3|b2,b3;``."""
+def _written(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> list[str]:
+    """The written tokens ``a`` and ``b`` of all groups in order, each with its sign: ``a1,a2|b1;a3|b2,b3;``."""
     groups = np.concatenate([2 * (np.cumsum(ends_a) - ends_a), 2 * (np.cumsum(ends_b) - ends_b) + 1])
-    signs = np.concatenate([np.where(ends_a, "|", ","), np.where(ends_b, ";", ",")])
-    order = np.argsort(groups, kind="stable")
-    tokens = np.concatenate([a["token"], b["token"]])[order]
-    return [f"{token}{sign}" for token, sign in zip(tokens.tolist(), signs[order].tolist(), strict=True)]
+    return np.concatenate([a, b])[np.argsort(groups, kind="stable")].tolist()
 
 
 def align(texts: list[str | None], tokenizers: Tokenizers) -> pd.DataFrame:
-    """For each text the numbers of tokens, groups and links, a hash of the groups, and the linked pairs (a, b)."""
+    """For each text the numbers of tokens, groups and links, a hash of the groups, and the linked pairs (a, b).
+
+    ``n`` says how many links of the text each pair has.
+    """
     found = tokenizers.words([text or "" for text in texts])
-    usable = np.array([bool(text) and tokenizers.whole[words].all() for text, words in zip(texts, found, strict=True)], bool)
+    usable = np.array([bool(text) and tokenizers.whole.all[words].all() for text, words in zip(texts, found, strict=True)], bool)
     words = np.concatenate([np.zeros(0, np.int64), *itertools.compress(found, usable)])
     documents = np.repeat(np.arange(len(texts)), [len(w) * u for w, u in zip(found, usable, strict=True)])
     a = _tokens(tokenizers.a, words, documents, tokenizers.a_bytes)
@@ -177,14 +205,20 @@ def align(texts: list[str | None], tokenizers: Tokenizers) -> pd.DataFrame:
     ends_a, ends_b = np.zeros(len(a), bool), np.zeros(len(b), bool)
     ends_a[links["row_a"]] = ends_b[links["row_b"]] = True
     linked = a["document"].to_numpy()[links["row_a"]]
-    written = _written(a, b, ends_a, ends_b)
+    written = _written(
+        tokenizers.a_names[ends_a.astype(int), a["token"]], tokenizers.b_names[ends_b.astype(int), b["token"]], ends_a, ends_b
+    )
 
     def count(of: np.ndarray) -> np.ndarray:
         return np.bincount(of, minlength=len(texts))
 
     n_a, n_b, n_links = count(a["document"]), count(b["document"]), count(linked)
-    last, parts = np.cumsum(n_a + n_b), np.cumsum(n_links)
-    pairs_a, pairs_b = a["token"].to_numpy()[links["row_a"]].astype(np.int32), b["token"].to_numpy()[links["row_b"]].astype(np.int32)
+    last = np.cumsum(n_a + n_b)
+    pairs = np.stack([linked, a["token"].to_numpy()[links["row_a"]], b["token"].to_numpy()[links["row_b"]]])
+    pairs = pairs[:, np.lexsort(pairs[::-1])]
+    new = np.flatnonzero(np.append(True, (pairs[:, 1:] != pairs[:, :-1]).any(0))) if len(linked) else np.zeros(0, np.int64)
+    n, pairs = np.diff(np.append(new, len(linked))), pairs[:, new].astype(np.int32)
+    parts = np.cumsum(count(pairs[0]))[:-1]
     return pd.DataFrame({
         # Every token has a byte, so no two links end together, and each ends a group.
         "n_a": n_a, "n_b": n_b, "n_groups": n_links, "n_links": n_links,
@@ -192,7 +226,7 @@ def align(texts: list[str | None], tokenizers: Tokenizers) -> pd.DataFrame:
             hashlib.sha256("".join(written[end - n : end])[:-1].encode()).hexdigest() if n else ""
             for n, end in zip((n_a + n_b).tolist(), last.tolist(), strict=True)
         ],
-        "a": np.split(pairs_a, parts[:-1]), "b": np.split(pairs_b, parts[:-1]),
+        "a": np.split(pairs[1], parts), "b": np.split(pairs[2], parts), "n": np.split(n, parts),
     })
 
 
@@ -208,11 +242,11 @@ def _count_pairs(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            a, b = (np.concatenate([np.zeros(0, np.int64), *batch[side]]).astype(np.int64) for side in "ab")
-            pairs, n = np.unique((a << 32) | b, return_counts=True)
-            yield pd.DataFrame({"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": n})
+            a, b, n = (np.concatenate([np.zeros(0, np.int64), *batch[c]]).astype(np.int64) for c in "abn")
+            pairs, place = np.unique((a << 32) | b, return_inverse=True)
+            yield pd.DataFrame({"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": np.bincount(place, n, len(pairs)).astype(np.int64)})
 
-    counts = aligned.select("a", "b").mapInPandas(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    counts = aligned.select("a", "b", "n").mapInPandas(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
     counts = stored(counts, "linked_pairs")
     most = counts.groupBy("b").agg(F.max("n").alias("most"))
     return counts.join(most, "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
@@ -228,19 +262,18 @@ def _add_counts(aligned: DataFrame, block: pd.DataFrame) -> DataFrame:
     ))
 
     @F.pandas_udf("n_best long, count_sum long")
-    def add(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+    def add(a: pd.Series, b: pd.Series, links: pd.Series) -> pd.DataFrame:
         pairs, n, best = table.value
-        sizes = a.map(len).to_numpy()
-        wanted = (np.concatenate([np.zeros(0, np.int64), *a]).astype(np.int64) << 32) | np.concatenate([np.zeros(0, np.int64), *b]).astype(np.int64)
+        of, sums = np.repeat(np.arange(len(a)), a.map(len)), np.zeros((2, len(a)), np.int64)
+        a, b, links = (np.concatenate([np.zeros(0, np.int64), *c]).astype(np.int64) for c in (a, b, links))
+        wanted = (a << 32) | b
         place = np.searchsorted(pairs[:-1], wanted)
         place[pairs[place] != wanted] = len(pairs) - 1
-        of = np.repeat(np.arange(len(a)), sizes)
-        sums = np.zeros((2, len(a)), np.int64)
-        np.add.at(sums[0], of, best[place])
-        np.add.at(sums[1], of, n[place])
+        np.add.at(sums[0], of, links * best[place])
+        np.add.at(sums[1], of, links * n[place])
         return pd.DataFrame({"n_best": sums[0], "count_sum": sums[1]})
 
-    added = aligned.withColumn("more", add("a", "b"))
+    added = aligned.withColumn("more", add("a", "b", "n"))
     return added.withColumns({c: F.col(c) + F.col(f"more.{c}") for c in ("n_best", "count_sum")}).drop("more")
 
 
@@ -260,7 +293,7 @@ def align_corpus(docs: DataFrame, a_path: str, b_path: str, key: str = "doc_id",
                 yield align(rows["text"].tolist(), tokenizers).assign(key=rows["key"].to_numpy(), n_best=0, count_sum=0)
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"key {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long, a array<int>, b array<int>"
+    schema = f"key {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long, a array<int>, b array<int>, n array<int>"
     aligned = stored(docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInPandas(encode, schema), "aligned")
     counts = stored(_count_pairs(aligned), "pair_counts")
     blocks = -(-counts.count() // pairs)
@@ -268,4 +301,4 @@ def align_corpus(docs: DataFrame, a_path: str, b_path: str, key: str = "doc_id",
         if k:
             aligned = stored(aligned, "aligned")
         aligned = _add_counts(aligned, counts.where(F.pmod(F.xxhash64("a", "b"), F.lit(blocks)) == k).toPandas())
-    return aligned.withColumnRenamed("key", key).drop("a", "b")
+    return aligned.withColumnRenamed("key", key).drop("a", "b", "n")

@@ -150,7 +150,7 @@ def _search_heavy(found: DataFrame, length: int) -> DataFrame:
         split, "site long, piece long, copies long, at int, one long, two long"
     )
     strings = stored(strings, "strings")
-    repeated = strings.groupBy("one", "two").agg(F.sum("copies").alias("n")).where("n > 1").select("one", "two")
+    repeated = stored(strings.groupBy("one", "two").agg(F.sum("copies").alias("n")).where("n > 1").select("one", "two"), "repeated_strings")
     at = F.sort_array(F.collect_list("at"))
     found = strings.join(repeated, ["one", "two"]).groupBy("site", "piece").agg(at.alias("at"))
     return found.select("site", "piece", F.flatten(F.transform("at", lambda k: F.array(k, k + 1))).alias("runs"))
@@ -164,6 +164,8 @@ def find_repeats(texts: DataFrame, length: int = LENGTH, site_bytes: int = SITE_
     """
     every = stored(_find_pieces(texts, length), "pieces")
     shared = every.groupBy("site").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice").select("site")
+    # Stored, so that the join sees its size and can split a frequent site.
+    shared = stored(shared, "shared_sites")
     held = every.join(shared, "site", "left_semi").groupBy(*_TEXT, "start", "strings", "site", "piece").agg(F.count("*").alias("copies"))
     held = stored(held, "shared_pieces")
 
