@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import learned, quality, reports, signals, snapshots
+from ledgerlake.operators import investigations, learned, periods, quality, reports, signals, snapshots
 from ledgerlake.plans import models
 from ledgerlake.plans.layers import Layers
 from ledgerlake.schemas import ENTITIES
@@ -174,6 +174,33 @@ def cap_batch(spark: SparkSession, root: str, ds=None, n: int = 500) -> DataFram
     return reports.cap_batch(raw, ds, n)
 
 
+# Investigations --------------------------------------------------------------
+
+
+def inactive_account_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions on accounts that were closed or dormant by what was known on the run date."""
+    lay = Layers(spark, root)
+    return investigations.inactive_account_transactions(lay.silver("transactions"), lay.silver("accounts"))
+
+
+def fraud_investigation_cases(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Each account's flagged transactions as cases, with the customer to contact."""
+    lay = Layers(spark, root)
+    return investigations.fraud_investigation_cases(lay.silver("transactions"), lay.silver("accounts"), lay.silver("customers"), days)
+
+
+def compromised_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Each merchant's accounts, those defrauded after a visit, and how far that exceeds the usual share."""
+    lay = Layers(spark, root)
+    return investigations.compromised_merchants(lay.silver("transactions"), lay.table("transaction_reviews"))
+
+
+def fraud_rule_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Investigators' verdicts for each combination of the three fraud signals."""
+    lay = Layers(spark, root)
+    return investigations.fraud_rule_evaluation(lay.silver("transactions"), lay.table("transaction_reviews"))
+
+
 # History-based signals -----------------------------------------------------
 
 
@@ -226,6 +253,12 @@ def latest_customer_snapshot(spark: SparkSession, root: str, state_dir: str | No
     return _upsert_job(spark, Layers(spark, root).silver("customers"), "customer_id", "customers_current", state_dir)
 
 
+def customer_history(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Merge all run dates of the silver customers into a stored history: periods of unchanged details."""
+    state_dir = state_dir or fresh_dir(spark, "customer_history")
+    return periods.merge_history(spark, state_dir, Layers(spark, root).silver("customers"))
+
+
 def transactions_upsert(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Merge all silver transactions into a table keyed by transaction_id; later sends win."""
     return _upsert_job(

@@ -20,7 +20,7 @@ _FANOUT = "__fanout"
 
 def hot_keys(
     df: DataFrame,
-    key: str,
+    key: str | list[str],
     *,
     sample_fraction: float = 0.02,
     rows_per_task: int = 2_000_000,
@@ -30,27 +30,34 @@ def hot_keys(
 
     ``fanout`` is how many buckets the key's rows are spread over so that each
     holds about ``rows_per_task`` rows. Only keys with more rows than that are
-    listed, so there are fewer of them than tasks.
+    listed, so there are fewer of them than tasks. The sample is taken once, here:
+    both sides of a join must see the same keys.
     """
-    sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
+    keys = _columns(key)
+    sampled = df.select(*keys).dropna().sample(fraction=sample_fraction, seed=seed)
     per_task = max(1, int(rows_per_task * sample_fraction))
-    return (
-        sampled.groupBy(key)
+    heavy = (
+        sampled.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("sampled"))
         .where(F.col("sampled") > per_task)
-        .select(key, F.ceil(F.col("sampled") / per_task).cast("int").alias(_FANOUT))
+        .select(*keys, F.ceil(F.col("sampled") / per_task).cast("int").alias(_FANOUT))
     )
+    return df.sparkSession.createDataFrame(heavy.collect(), heavy.schema)
+
+
+def _columns(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
 
 def salted_join(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    key: str | list[str],
     how: str = "left",
     hot: DataFrame | None = None,
     **hot_options,
 ) -> DataFrame:
-    """Equi-join ``left`` to ``right`` on ``key`` with the heavy keys of ``left`` salted.
+    """Equi-join ``left`` to ``right`` on ``key`` (a column or several) with the heavy keys of ``left`` salted.
 
     Supports ``inner`` and ``left`` joins, which is all the layers need. The
     result has the same rows as ``left.join(right, key, how)``.
@@ -69,4 +76,4 @@ def salted_join(
             F.when(F.col(_FANOUT).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(_FANOUT) - 1))
         ),
     ).drop(_FANOUT)
-    return salted_left.join(salted_right, [key, _SALT], how).drop(_SALT)
+    return salted_left.join(salted_right, [*_columns(key), _SALT], how).drop(_SALT)

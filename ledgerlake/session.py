@@ -34,13 +34,15 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared working folder: ``spark.checkpoint.dir``, set if absent on local masters."""
+    """The shared working folder: ``spark.checkpoint.dir``, or a new temporary folder on local masters.
+
+    A running session's settings can't be changed, so a temporary folder is kept as the context's checkpoint folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="ledgerlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("raw_customers", "raw_accounts", "raw_transactions", "landed_feeds", "dq_rules")
+TABLES = ("raw_customers", "raw_accounts", "raw_transactions", "landed_feeds", "dq_rules", "transaction_reviews")
 
 
 def _norm(v):

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -25,8 +24,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerlake-test-"))
     yield session
 
 
