@@ -32,3 +32,10 @@ def iso_timestamp(col: Column) -> Column:
 def week_start(col: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_trunc("week", col).cast("date")
+
+
+def iso_text(col: Column) -> Column:
+    """A timestamp without time zone as ``yyyy-mm-ddThh:mm:ss``, with six digits of fraction unless that is zero."""
+    text = col.cast("string")
+    fraction = F.when(F.length(text) > 19, F.concat(F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))).otherwise("")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), fraction)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import investigations, learned, periods, quality, reports, signals, snapshots
+from ledgerlake.operators import customer_records, feed_profile, investigations, learned, periods, quality, reports, signals, snapshots
 from ledgerlake.plans import models
 from ledgerlake.plans.layers import Layers
 from ledgerlake.schemas import ENTITIES
@@ -396,6 +396,31 @@ def flagged_transactions_export(spark: SparkSession, root: str, out_dir: str | N
     return exports.export_partitioned(flagged, out_dir or fresh_dir(spark, "flagged_export"), "partition_date")
 
 
+def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The keys that the landed feeds carry, since when, and with what types of values."""
+    return feed_profile.feed_schema_drift(Layers(spark, root).table("landed_feeds"))
+
+
+#: The most records in an envelope, as the feed sends them.
+ENVELOPE_RECORDS = {"customers": 100, "accounts": 200, "transactions": 500}
+
+
+def rebuild_landing_store(
+    spark: SparkSession, root: str, landing_root: str | landing.Store | None = None, source: str = "Core Banking Feed",
+    most: dict[str, int] = ENVELOPE_RECORDS,
+) -> DataFrame:
+    """Write the raw tables back to a landing store as feed envelopes, and read the files."""
+    slices = {entity: Layers(spark, root).raw(entity) for entity in ENTITIES}
+    return landing.rebuild_landing(slices, landing_root or fresh_dir(spark, "rebuilt_landing"), source, most)
+
+
+def customer_data_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every record held on each customer as JSON, in a folder where one customer's are found quickly."""
+    lay = Layers(spark, root)
+    records = customer_records.records_held({entity: lay.silver(entity) for entity in ENTITIES})
+    return exports.export_by_key(records, out_dir or fresh_dir(spark, "customer_data"), "customer_id")
+
+
 # Learned scoring -----------------------------------------------------------------
 
 

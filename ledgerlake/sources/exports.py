@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def export_partitioned(df: DataFrame, path: str, partition_col: str) -> DataFrame:
@@ -40,3 +41,26 @@ def export_to_warehouse(
         if num_partitions:
             writer = writer.option("numPartitions", str(num_partitions))
         writer.jdbc(url, target, properties=props)
+
+
+def _bucket(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def export_by_key(df: DataFrame, path: str, key: str, buckets: int = 64) -> DataFrame:
+    """Write ``df`` to a new folder where ``read_by_key`` finds the rows of one key without reading the others.
+
+    Keys are dealt to ``buckets`` partition folders, and rows are sorted by key within a file, so that a reader skips
+    all other folders, and most row groups of its own. Adaptive execution splits folders with a heavy key into several
+    files. Returns the table as read back.
+    """
+    bucketed = df.withColumn("bucket", _bucket(F.col(key), buckets)).hint("rebalance", "bucket")
+    bucketed.sortWithinPartitions("bucket", key).write.partitionBy("bucket").parquet(path)
+    return df.sparkSession.read.schema(bucketed.schema).parquet(path).select(*df.columns)
+
+
+def read_by_key(spark: SparkSession, path: str, key: str, value: str, buckets: int = 64) -> DataFrame:
+    """The rows of one key in a folder that ``export_by_key`` wrote with as many ``buckets``."""
+    # The folder's number is worked out here, since only a constant lets Spark skip folders while it plans.
+    bucket = spark.range(1).select(_bucket(F.lit(value), buckets)).first()[0]
+    return spark.read.parquet(path).where((F.col("bucket") == bucket) & (F.col(key) == value)).drop("bucket")
