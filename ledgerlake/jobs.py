@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import customer_records, feed_profile, investigations, learned, periods, quality, reports, signals, snapshots
+from ledgerlake.operators import customer_records, feed_profile, gold, investigations, learned, periods, quality, reports, signals, snapshots
 from ledgerlake.plans import models
 from ledgerlake.plans.layers import Layers
 from ledgerlake.schemas import ENTITIES
@@ -174,6 +174,59 @@ def cap_batch(spark: SparkSession, root: str, ds=None, n: int = 500) -> DataFram
     return reports.cap_batch(raw, ds, n)
 
 
+# Publishing single models ------------------------------------------------------
+
+
+def _published(spark: SparkSession, root: str, name: str, warehouse: str | None) -> DataFrame:
+    lay = Layers(spark, root)
+    return models.publish_table(spark, warehouse or fresh_dir(spark, "warehouse"), name, _model_tables(lay)[name]())
+
+
+def publish_bronze_customers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Publish all raw customer rows as the bronze view."""
+    return models.publish_bronze(spark, root, warehouse or fresh_dir(spark, "warehouse"), "customers")
+
+
+def publish_bronze_accounts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Publish all raw account rows as the bronze view."""
+    return models.publish_bronze(spark, root, warehouse or fresh_dir(spark, "warehouse"), "accounts")
+
+
+def publish_bronze_transactions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Publish all raw transaction rows as the bronze view."""
+    return models.publish_bronze(spark, root, warehouse or fresh_dir(spark, "warehouse"), "transactions")
+
+
+def publish_silver_customers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild and publish the silver customers table."""
+    return _published(spark, root, "silver_customers", warehouse)
+
+
+def publish_silver_accounts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild and publish the silver accounts table."""
+    return _published(spark, root, "silver_accounts", warehouse)
+
+
+def publish_silver_transactions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild and publish the silver transactions table."""
+    return _published(spark, root, "silver_transactions", warehouse)
+
+
+def publish_gold_transactions_flagged(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild and publish the scored transactions."""
+    return _published(spark, root, "gold_transactions_flagged", warehouse)
+
+
+def publish_gold_account_summary(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild and publish the account summary."""
+    return _published(spark, root, "gold_account_summary", warehouse)
+
+
+def publish_gold_customer_risk(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild and publish the customer risk profiles."""
+    return _published(spark, root, "gold_customer_risk", warehouse)
+
+
 # Investigations --------------------------------------------------------------
 
 
@@ -261,9 +314,8 @@ def customer_history(spark: SparkSession, root: str, state_dir: str | None = Non
 
 def transactions_upsert(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Merge all silver transactions into a table keyed by transaction_id; later sends win."""
-    return _upsert_job(
-        spark, Layers(spark, root).silver("transactions"), "transaction_id", "transactions_keyed", state_dir
-    )
+    state_dir = state_dir or fresh_dir(spark, "transactions_keyed")
+    return snapshots.upsert_dated(spark, state_dir, Layers(spark, root).silver("transactions"), "transaction_id")
 
 
 def account_summary_current(spark: SparkSession, root: str) -> DataFrame:
@@ -306,9 +358,27 @@ def _model_tables(lay: Layers) -> dict:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """All declared column rules over the raw, silver and gold tables."""
+    """All declared column rules over the raw, silver and gold tables.
+
+    Silver rules read straight from the raw tables. The gold tables need joins, so each is built once, from the built
+    silver and gold tables below it, and the rules read what was written.
+    """
     lay = Layers(spark, root)
-    return quality.quality_report(lay.table("dq_rules"), _model_tables(lay))
+    tables = _model_tables(lay)
+    out = fresh_dir(spark, "quality_report")
+
+    def built(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    silver = {e: built(f"silver_{e}", lay.silver(e)) for e in ENTITIES}
+    flagged = built("gold_transactions_flagged", gold.gold_transactions_flagged(silver["transactions"], silver["accounts"]))
+    summary = built("gold_account_summary", gold.gold_account_summary(silver["accounts"], silver["transactions"]))
+    risk = built("gold_customer_risk", gold.gold_customer_risk(silver["customers"], summary))
+    found = {f"silver_{e}": df for e, df in silver.items()} | {
+        "gold_transactions_flagged": flagged, "gold_account_summary": summary, "gold_customer_risk": risk,
+    }
+    return quality.quality_report(lay.table("dq_rules"), tables | {name: (lambda df=df: df) for name, df in found.items()})
 
 
 def dq_not_null(spark: SparkSession, root: str, table: str = "raw_transactions", column: str = "amount") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.gold import account_metrics, attach_account_metrics, attach_customer_metrics, customer_metrics
-from ledgerlake.sources.versions import next_version, read_latest, write_version
+from ledgerlake.sources.versions import next_version, read_latest, read_parts, write_parts, write_version
 
 
 def latest_per_key(rows: DataFrame, key: str) -> DataFrame:
@@ -46,6 +46,22 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, key: str) ->
     return spark.read.parquet(write_version(merged, path, next_version(spark, path)))
 
 
+def upsert_dated(spark: SparkSession, path: str, batch: DataFrame, key: str) -> DataFrame:
+    """``upsert_table`` for a large table kept in one part for each ``partition_date``.
+
+    Only the run dates of the batch, and those that hold earlier copies of its keys, are read whole and written anew;
+    the files of all other dates stay as they are.
+    """
+    current = read_parts(spark, path)
+    if current is None:
+        return write_parts(latest_per_key(batch, key), path, "partition_date")
+    held = current.select(key, "partition_date").join(batch.select(key), key, "left_semi").select("partition_date")
+    # One row for each run date at most.
+    dates = [row[0] for row in held.union(batch.select("partition_date")).distinct().collect()]
+    touched = current.where(F.col("partition_date").isin(dates))
+    return write_parts(merge_latest(touched, batch, key), path, "partition_date", dates)
+
+
 def account_summary_current(latest_accounts: DataFrame, txns: DataFrame) -> DataFrame:
     """Account summary over current snapshots: each silver transaction counts once."""
     return attach_account_metrics(latest_accounts, account_metrics(txns, latest_accounts))

@@ -1,10 +1,16 @@
 """Publishing layers: every table is swapped in only after all builds succeed."""
 
+import os
+import subprocess
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import jobs
-from ledgerlake.plans.models import build_models
+from ledgerlake.plans.daily import daily_run
+from ledgerlake.plans.models import build_models, publish_table
+from ledgerlake.sources.envelopes import inspect_envelopes
 from tests.compare import rows_of
 
 
@@ -66,3 +72,43 @@ def test_quality_report_over_published_tables(spark, data_dir, scratch):
     rules = spark.read.parquet(f"{folder}/dq_rules.parquet")
     got = rows_of(quality_report_published(spark, raw, rules).collect())
     assert got == rows_of(jobs.quality_report(spark, folder).collect())
+
+
+@pytest.mark.parametrize("name", ["bronze_accounts", "silver_customers", "silver_transactions", "gold_account_summary"])
+def test_each_model_publishes_itself(spark, data_dir, scratch, name):
+    folder = f"{data_dir}/sf0.001"
+    published = getattr(jobs, f"publish_{name}")(spark, folder, scratch)
+    rows = rows_of(getattr(jobs, name)(spark, folder).collect())
+    assert rows_of(published.collect()) == rows_of(spark.table(f"{name.split('_')[0]}.{name}").collect()) == rows
+
+
+def test_failed_model_keeps_its_previous_table(spark, scratch):
+    publish_table(spark, scratch, "silver_customers", spark.range(3))
+    with pytest.raises(Exception):
+        publish_table(spark, scratch, "silver_customers", spark.range(3).select(F.raise_error(F.lit("made-up failure")).alias("id")))
+    assert spark.table("silver.silver_customers").count() == 3
+
+
+def test_daily_run_loads_into_a_folder_with_a_given_table(spark, data_dir, scratch):
+    """A day loaded next to given ``.parquet`` tables shows in gold, and so do the rows that were there."""
+    folder = f"{data_dir}/sf0.001"
+    for name in ("raw_customers", "raw_accounts", "raw_transactions"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{scratch}/raw/{name}.parquet")
+    objects = spark.read.parquet(f"{folder}/landed_feeds.parquet")
+    good = inspect_envelopes(objects).groupBy("ds").agg(F.bool_and(F.col("status") == "ok").alias("good")).where("good and ds > '2024-03-24'")
+    day = good.agg(F.max("ds")).first()[0]
+    daily_run(spark, objects, f"{scratch}/raw", f"{scratch}/warehouse", day)
+    days = {r[0] for r in spark.table("gold.gold_transactions_flagged").select("partition_date").distinct().collect()}
+    assert day in days and len(days) > 1
+
+
+def test_staging_works_without_a_checkpoint_setting(scratch):
+    """In a session of its own, since this one's settings are fixed."""
+    code = (
+        "from pyspark.sql import SparkSession\n"
+        "from ledgerlake.session import cut_lineage, shared_root\n"
+        "spark = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "assert not spark.conf.get('spark.checkpoint.dir', None)\n"
+        "assert cut_lineage(spark.range(3)).count() == 3 and shared_root(spark)\n"
+    )
+    subprocess.run([sys.executable, "-c", code], check=True, timeout=300, env=os.environ | {"SPARK_CONF_DIR": scratch})
