@@ -3,8 +3,9 @@
 Each task indexes the documents it holds: for every term of the benchmark, a posting list of the
 positions at which it occurs. Phrases are then looked up in the index. The search starts from the
 posting list of the phrase's rarest term, shifts it by the term's place in the phrase, and intersects
-it with the other terms' lists, rarest first. With a slack, the lists intersect if the positions
-differ by no more than that, which finds the phrase with words inserted, left out or moved.
+it with the other terms' lists, rarest first. With a slack, the phrase is found wherever a start exists
+from which every term, the rarest one too, is no more than that many words off its place. So words may be
+inserted, left out or moved, and the result does not depend on which term is the rarest.
 
 The index is split by document, so no posting is shuffled and no term, however common, gathers in one
 task. Benchmark items are the query set; they go to the tasks in blocks of bounded size.
@@ -95,6 +96,10 @@ class Index:
         row = np.repeat(np.arange(len(there)), counts)
         nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         start = self.position[self.begin[first][row] + nth] - order[row, 0]
+        if slack:
+            off = np.arange(-slack, slack + 1)
+            row, start = np.repeat(row, len(off)), (start[:, None] + off).ravel()
+            row, start = np.unique(np.stack([row, start]), axis=1)
         for k in range(1, order.shape[1]):
             place = order[row, k]
             term = phrases.terms[there[row], place]
@@ -123,8 +128,10 @@ def _search(texts: list[bytes], phrases: Phrases, slack: int) -> Iterator[tuple[
         text = np.searchsorted(begins, start, side="right") - 1
         found: dict[int, tuple[list[tuple[int, int]], set[int]]] = {}
         for p, s, t in zip(phrase.tolist(), start.tolist(), text.tolist(), strict=True):
-            ranges, owners = found.setdefault(t, ([], set()))
             s -= bounds[t][0]
+            if s >= bounds[t][1]:
+                continue  # between two texts
+            ranges, owners = found.setdefault(t, ([], set()))
             ranges.append((s, min(s + int(phrases.lengths[p]), bounds[t][1])))
             owners.update(phrases.owners[p])
         for k, (_, n) in enumerate(bounds):
@@ -141,9 +148,6 @@ def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-MATCHES = "n_words long, starts array<long>, ends array<long>, items array<long>"
-
-
 def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[int, bytes]]]:
     block, size = [], 0
     for key, value in benchmark.select(item_id, F.col(text).cast("binary")).toLocalIterator():
@@ -167,6 +171,7 @@ def find_matches(
     exact phrases, a larger one also proximity matches.
     """
     spark = docs.sparkSession
+    matches = f"n_words long, starts array<long>, ends array<long>, items array<{benchmark.schema[item_id].dataType.simpleString()}>"
     found = None
     for items in _blocks(benchmark, item_id, item_text):
         shared = spark.sparkContext.broadcast(Phrases(items, window))
@@ -184,14 +189,14 @@ def find_matches(
 
         if found is None:
 
-            @F.pandas_udf(MATCHES)
+            @F.pandas_udf(matches)
             def first(texts: pd.Series) -> pd.DataFrame:
                 return search(texts, None)
 
             found = first(docs[text].cast("binary"))
         else:
 
-            @F.pandas_udf(MATCHES)
+            @F.pandas_udf(matches)
             def more(texts: pd.Series, before: pd.DataFrame) -> pd.DataFrame:
                 return search(texts, before)
 

@@ -8,7 +8,9 @@ their distance in the document tree. The minimum cut gives the labelling that ag
 a short paragraph follows the text around it, an advert between two paragraphs does not.
 
 A class or id such as "sidebar" may describe the element or just its layout. It is therefore weak evidence,
-which long prose outweighs, and it says nothing about an element that is or holds the article.
+which long prose outweighs, and it says nothing about an element that is or holds the article. Names of reader
+comments, adverts and notices are strong evidence at any length, since such texts read like an article; so are forms.
+Only those that wrap the article, or most of a page that marks none, are taken for part of the layout.
 
 Null and empty pages, and pages without content, give an empty text. Character references are decoded,
 white space inside a block becomes one space, and blocks are joined by one space. Nothing is cut off.
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections import deque
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -33,7 +36,7 @@ INLINE = frozenset(
 ENDS = {
     "li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "td": ("table",), "th": ("table",), "tr": ("table",), "option": ("datalist",),
 }
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog button fieldset".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog button fieldset".split())
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar alertdialog".split())
 #: Parts of class and id names of elements that hold no content.
 BOILERPLATE_NAMES = frozenset(
@@ -44,6 +47,11 @@ BOILERPLATE_NAMES = frozenset(
 )
 #: Names of lists whose items are often articles of their own, but not the page's.
 OTHER_TEXTS = frozenset("comment comments commentlist disqus respond reply replies related recommended recommendations".split())
+#: Names of texts that aren't the article's though they may read like it, and words that make such a name a description.
+BOX_NAMES = OTHER_TEXTS | frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr notice notices newsletter".split()
+)
+DESCRIBING = frozenset("has have no not with without open closed enabled disabled allowed off layout category tag".split())
 CONTENT_NAMES = frozenset("article content post entry story body main text".split())
 
 #: Evidence for content (above 0) or boilerplate (below).
@@ -57,8 +65,14 @@ _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+def _is_box(attributes: dict[str, str | None]) -> bool:
+    """Whether a whole class or id names a comment, advert or notice, as "comment-body" does and "comments-open" doesn't."""
+    names = [{w.lower() for w in _NAMES.findall(name)} for key in ("class", "id") for name in (attributes.get(key) or "").split()]
+    return any(words & BOX_NAMES and not words & DESCRIBING for words in names)
+
+
 class _Element:
-    __slots__ = ("tag", "parent", "depth", "article", "content", "boilerplate", "unread", "link", "named", "others", "holds", "doubtful")
+    __slots__ = ("tag", "parent", "depth", "article", "content", "boilerplate", "unread", "link", "named", "others", "holds", "doubtful", "box", "wraps")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: dict[str, str | None]):
         self.tag, self.parent = tag, parent
@@ -78,20 +92,23 @@ class _Element:
         )
         self.named = header or bool(names & BOILERPLATE_NAMES)
         self.others = bool(names & OTHER_TEXTS)
-        self.holds = False
+        self.holds = self.wraps = False
+        #: The nearest element, this one included, that sets its text apart by a strong name or as a form.
+        self.box = self if tag == "form" or names & BOX_NAMES and _is_box(attributes) else parent and parent.box
         self.doubtful: bool | None = None
         self.unread = bool(parent and parent.unread) or tag in UNREAD
         self.link = bool(parent and parent.link) or tag == "a"
 
     def is_apart(self) -> bool:
         """Whether its text may be boilerplate where that around it isn't."""
-        return self.named or self.boilerplate != self.parent.boilerplate
+        return self.named or self.boilerplate != self.parent.boilerplate or self.box is not self.parent.box
 
     def hold(self, first: bool) -> None:
         """Clears the names of this article and of what it is in; lists of other texts only for the first."""
         element = self
         while element and not element.holds:
             element.holds = True
+            element.wraps = first or element.tag == "form"
             element.named = element.named and element.others and not first
             element = element.parent
 
@@ -186,7 +203,26 @@ def _parent(element: _Element) -> _Element:
     return element
 
 
-def _evidence(text: str, element: _Element, linked: int) -> float:
+def _boxes(element: _Element) -> Iterator[_Element]:
+    box = element.box
+    while box:
+        yield box
+        box = box.parent and box.parent.box
+
+
+def _wrappers(blocks: list[tuple[str, _Element, int]]) -> set[_Element]:
+    """Boxes that are only part of the layout. Comments and lists of other texts never are, long as they may be."""
+    sizes: dict[_Element, int] = {}
+    for text, element, _ in blocks:
+        for box in _boxes(element):
+            sizes[box] = sizes.get(box, 0) + len(text)
+    most = 0.8 * sum(len(text) for text, _, _ in blocks) if not any(e.article for _, e, _ in blocks) else float("inf")
+    return {box for box, size in sizes.items() if not box.others and (box.wraps or size > most)}
+
+
+def _evidence(text: str, element: _Element, linked: int, boxed: bool) -> float:
+    if boxed:
+        return IN_BOILERPLATE
     score = START
     doubt = element.in_doubt()
     score += IN_BOILERPLATE * element.boilerplate + IN_NAMED * doubt
@@ -273,7 +309,9 @@ def main_text(html: str | None) -> str:
         if last.get(id(parent), k - 1) != k - 1:
             edges.append((last[id(parent)], k, SMOOTH / 2))
         last[id(parent)] = k
-    content = minimum_cut([_evidence(*block) for block in blocks], edges)
+    wrappers = _wrappers(blocks)
+    evidence = [_evidence(*block, boxed=any(box not in wrappers for box in _boxes(block[1]))) for block in blocks]
+    content = minimum_cut(evidence, edges)
     return " ".join(text for (text, _, _), keep in zip(blocks, content, strict=True) if keep)
 
 

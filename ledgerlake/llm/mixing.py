@@ -4,8 +4,9 @@ The words of each source, its documents in a seeded order, form a ring that is c
 equal size. Every output shard holds the same number of blocks. The Sainte-Laguë method gives each
 next block to the source with the highest quotient weight / (2 * blocks so far + 1), so each source
 has an integer quota in each shard, and the quotas of the first shards never change when more follow.
-A source then takes its quota of consecutive blocks from a seeded place in its ring; a source that
-needs more than it has goes round again. Only the two documents at the ends are taken in part.
+A source then gives consecutive blocks from a seeded place in its ring, first those of the first shard, then
+those of the next; a source that needs more than it has goes round again. Only documents at the ends of a shard's
+blocks are taken in part.
 
 Documents with a null or empty text have size 0 and are never taken. Null is a source of its own, the
 last one. Equal rows each count. Reruns over the same rows take the same words.
@@ -18,8 +19,7 @@ import math
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.words import WORD
@@ -110,8 +110,8 @@ def mix(
     is taken more than ``most`` times.
 
     Returns ``key``, ``source``, ``size``, ``source_size``, ``target`` (of the source), ``taken`` (words
-    taken, repeats counted), ``rounds`` (times it is taken whole), ``part_begin`` and ``part_end`` (words
-    taken once more; none if equal), and with ``carry`` the whole row as the struct ``row``.
+    taken, repeats counted), ``pieces`` (what is taken: the mix's shard and the range of words), and with
+    ``carry`` the whole row as the struct ``row``.
     """
     columns = [docs[key].alias("key"), docs[source].alias("source"), words_in(docs[text]).alias("size"), F.xxhash64(docs[text]).alias("print")]
     if carry:
@@ -122,51 +122,46 @@ def mix(
     names = sorted((s for s in found if s is not None), key=lambda s: s) + [None] * (None in found)
     sizes = [found[s] for s in names]
     targets = capped_targets(sizes, list(weights(names)), share * sum(sizes), most)
-    quotas = np.array(shard_quotas(targets, shards, block_words), dtype=object).reshape(shards, len(names)).sum(axis=0)
+    quotas = np.array(shard_quotas(targets, shards, block_words), dtype=object).reshape(shards, len(names))
     plan = []
-    for name, size, target, quota in zip(names, sizes, targets, quotas, strict=True):
-        words = min(int(quota) * block_words, int(most * size))
+    for name, size, target, upto in zip(names, sizes, targets, quotas.cumsum(axis=0).T, strict=True):
+        # Where the words of each shard end, counted along the ring from the source's first block.
+        ends = [min(int(n) * block_words, int(most * size)) for n in upto]
         if target >= most * size:
-            words = int(most * size)  # all of it: the last block of the ring may be a short one
-        rounds, part = divmod(words, size) if size else (0, 0)
+            ends[-1] = int(most * size)  # all of it: the last block of the ring may be a short one
         place = int.from_bytes(hashlib.sha256(f"{seed}:{name}".encode()).digest()[:8])
-        first = place % max(1, math.ceil(size / block_words)) * block_words
-        plan.append((name, size, target, rounds, first, part))
-    kind = "s string, source_size long, target double, full_rounds long, first long, part long"
-    table = docs.sparkSession.createDataFrame(pd.DataFrame(plan, columns=["s", "source_size", "target", "full_rounds", "first", "part"]), kind) if plan else docs.sparkSession.createDataFrame([], kind)
+        plan.append((name, size, target, place % max(1, math.ceil(size / block_words)) * block_words, ends))
+    table = docs.sparkSession.createDataFrame(plan, "s string, source_size long, target double, first long, ends array<long>")
     placed = _places(sized if carry else slim, slim, seed).join(F.broadcast(table), F.col("source").eqNullSafe(F.col("s")))
-    # The part is [first, first + part) on the ring; the document starts `ahead` words after `first`.
+    # Words from the source's first block to the document, which comes again each time round. One that lies
+    # across that place also holds the first words, hence the round before.
     ahead = F.when(F.col("source_size") > 0, F.pmod(F.col("begin") - F.col("first"), F.col("source_size"))).otherwise(F.lit(0))
-    head = F.least("size", F.greatest(F.lit(0), F.col("part") - F.col("ahead")))
-    # A document that lies across `first` also holds the part's beginning, after its first `wrap` words.
-    wrap = F.col("source_size") - F.col("ahead")
-    tail = F.greatest(F.lit(0), F.least(F.col("size") - F.col("wrap"), F.col("part")))
-    out = placed.withColumn("ahead", ahead).withColumn("wrap", wrap).withColumn("head", head.cast("long")).withColumn("tail", tail.cast("long"))
+    comes = F.transform(F.sequence(F.lit(-1), F.lit(math.ceil(most))), lambda n: F.col("ahead") + n * F.col("source_size"))
+
+    def of_shard(end: Column, k: Column) -> Column:
+        start = F.when(k > 0, F.get("ends", k - 1)).otherwise(F.lit(0))
+        return F.transform("comes", lambda at: F.struct(
+            k.alias("shard"), F.greatest(F.lit(0), start - at).alias("begin"), F.least(F.col("size"), end - at).alias("end")
+        ))
+
+    pieces = F.filter(F.flatten(F.transform("ends", of_shard)), lambda p: p["end"] > p["begin"])
+    out = placed.withColumn("ahead", ahead).withColumn("comes", comes).withColumn("pieces", pieces)
     return out.select(
         F.col("key").alias(key), "source", "size", "source_size", "target",
-        (F.col("full_rounds") * F.col("size") + F.col("head") + F.col("tail")).alias("taken"),
-        F.when(F.col("size") > 0, F.col("full_rounds")).otherwise(F.lit(0)).alias("rounds"),
-        "head", F.when(F.col("tail") > 0, F.col("wrap")).otherwise(F.lit(0)).alias("tail_begin"), "tail",
-        *(["row"] if carry else []),
+        F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["begin"]).alias("taken"), "pieces", *(["row"] if carry else []),
     )
 
 
-def mixed_documents(docs: DataFrame, weights, share: float, text: str = "text", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights, share: float, text: str = "text", shard: str | None = None, **options) -> DataFrame:
     """The mix itself: rows of ``docs``, one for each time a document is taken, with the columns of ``docs``.
 
-    A document at an end of the part that its source gives has only the words taken in that row.
+    A document at an end of the part that a shard gets has only the words taken in that row. ``shard`` names a column
+    for the mix's shard, each of which has the sources in the same proportions; it replaces one of that name.
     """
     taken = mix(docs, weights, share, text=text, carry=True, **options)
-    whole = F.transform(F.sequence(F.lit(1), F.col("rounds").cast("int")), lambda _: F.struct(F.lit(0).cast("long").alias("b"), F.col("size").alias("e")))
-    pieces = F.concat(
-        F.when(F.col("rounds") > 0, whole).otherwise(F.array().cast("array<struct<b:bigint,e:bigint>>")),
-        F.array(F.struct(F.lit(0).cast("long").alias("b"), F.col("head").alias("e"))),
-        F.array(F.struct(F.col("tail_begin").alias("b"), (F.col("tail_begin") + F.col("tail")).alias("e"))),
-    )
-    rows = taken.select("row", "size", F.explode(F.filter(pieces, lambda p: p["e"] > p["b"])).alias("piece"))
-    part = F.col(f"row.`{text}`")
+    rows = taken.select("row", "size", F.explode("pieces").alias("piece"))
+    part, n = F.col(f"row.`{text}`"), F.col("piece.end") - F.col("piece.begin")
     found = F.regexp_extract_all(part, F.lit(f"({WORD})"), F.lit(1))
-    cut = F.when(F.col("piece.e") - F.col("piece.b") == F.col("size"), part).otherwise(
-        F.array_join(F.slice(found, (F.col("piece.b") + 1).cast("int"), (F.col("piece.e") - F.col("piece.b")).cast("int")), " ")
-    )
-    return rows.select(*[cut.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    cut = F.when(n == F.col("size"), part).otherwise(F.array_join(F.slice(found, (F.col("piece.begin") + 1).cast("int"), n.cast("int")), " "))
+    columns = [cut.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != shard]
+    return rows.select(*columns, *([F.col("piece.shard").alias(shard)] if shard else []))

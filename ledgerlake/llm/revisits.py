@@ -11,7 +11,8 @@ carried over from the tasks before it.
 
 Records: ``record_id``, ``kind`` (``response`` or ``revisit``), ``url``, ``at`` (timestamp), ``status``
 (int), ``headers`` (map from name to value) and any others. A record without an address or time
-resolves to nothing. Of responses at one time, the last by record id counts; a response at the same
+resolves to nothing. Record ids name one record each: a repeated response counts once, and each row of a repeated
+revisit gets its own result. Of responses at one time, the last by record id counts; a response at the same
 time as a revisit counts as earlier.
 """
 
@@ -75,10 +76,10 @@ def resolve(records: DataFrame) -> DataFrame:
     ).select(
         "record_id", "at", canonical_url(F.col("url")).alias("address"),
         (F.col("kind") == "response").alias("full"), (F.col("kind") != "response").alias("full_last"),
-    )
+    ).dropDuplicates(["record_id"])
     found = _latest_before(slim)
     revisits = records.where("kind = 'revisit'").select("record_id", "url", "at", _lower_names(F.col("headers")).alias("sent"))
-    full = records.where("kind = 'response'").select(
+    full = records.where("kind = 'response' and record_id is not null").dropDuplicates(["record_id"]).select(
         F.col("record_id").alias("response_id"), _lower_names(F.col("headers")).alias("stored"), F.struct(*records.columns).alias("response")
     )
     both = revisits.join(found, "record_id", "left").join(full, "response_id", "left")

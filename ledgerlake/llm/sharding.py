@@ -6,8 +6,10 @@ being bytes, until the leaves have the target size. So a shard holds documents t
 
 Medians come from counting bytes in bins: first over the dimension's values, then, inside the bin with
 the median, over a hash that orders equal values. Each step aggregates to a bounded number of rows.
-Copies of a text are one point and stay in one shard, unless together they outweigh a small part of a
-shard; then each copy is a point of its own.
+Copies of a text are one point and stay in one shard. A point of more than a small part of a shard would
+upset the medians, so such groups are placed first, the heaviest first, each in the shard that is least filled, and
+the tree then divides the other documents around them. Only where no shard has room for a group is each of its
+copies a point of its own.
 
 A null text has size 1 and the checksum of an empty text. Null metadata is a value like any other.
 Repeated rows each get a slot.
@@ -15,6 +17,7 @@ Repeated rows each get a slot.
 
 from __future__ import annotations
 
+import heapq
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerlake.session import cut_lineage
 
 BINS = 4096
-#: Copies that together weigh more than this part of a shard are separate points.
+#: Copies that together weigh more than this part of a shard are placed before the tree is built.
 LARGEST_POINT = 1 / 64
 #: Rows that one task numbers when slots are given.
 RUN_ROWS = 100_000
@@ -43,17 +46,29 @@ def _rows(docs: DataFrame, dimensions: tuple[str, ...], key: str, text: str) ->
     return [docs[key].alias("key"), text_size(docs[text]).alias("size"), F.xxhash64(docs[text]).alias("print"), *named]
 
 
-def _heavy(rows: DataFrame, largest: float) -> DataFrame:
-    """Texts whose copies together are too much for one point: fewer than all bytes / ``largest``."""
+def _heavy(rows: DataFrame, shards: int, total: int) -> tuple[DataFrame, list[int]]:
+    """(heavy, heavy_size, home): texts with heavy copies and their shard, null if none has room; and the bytes so placed.
+
+    There are fewer of them than ``shards / LARGEST_POINT``, whatever the number of documents.
+    """
     copies = rows.groupBy("print", "size").agg(F.sum("size").alias("all"), F.count("*").alias("n"))
-    return copies.where((F.col("all") > largest) & (F.col("n") > 1)).select(
-        F.col("print").alias("heavy"), F.col("size").alias("heavy_size")
-    )
+    groups = copies.where((F.col("all") > total / shards * LARGEST_POINT) & (F.col("n") > 1)).collect()
+    filled = [(0, shard) for shard in range(shards)]
+    placed = []
+    for group in sorted(groups, key=lambda g: (-g["all"], g["print"])):
+        held, shard = filled[0]
+        fits = held + group["all"] <= total / shards
+        placed.append((group["print"], group["size"], shard if fits else None))
+        if fits:
+            heapq.heapreplace(filled, (held + group["all"], shard))
+    table = rows.sparkSession.createDataFrame(placed, "heavy long, heavy_size long, home int")
+    return table, [held for held, _ in sorted(filled, key=lambda f: f[1])]
 
 
 def _with_point(rows: DataFrame, heavy: DataFrame) -> DataFrame:
     same = (F.col("print") == F.col("heavy")) & (F.col("size") == F.col("heavy_size"))
-    copy = F.when(F.col("heavy").isNotNull(), F.xxhash64("print", "size", "key")).otherwise(F.xxhash64("print", "size"))
+    apart = F.col("heavy").isNotNull() & F.col("home").isNull()
+    copy = F.when(apart, F.xxhash64("print", "size", "key")).otherwise(F.xxhash64("print", "size"))
     return rows.join(F.broadcast(heavy), same, "left").withColumn("point", copy).drop("heavy", "heavy_size")
 
 
@@ -62,7 +77,7 @@ def _points(rows: DataFrame, dimensions: int) -> DataFrame:
     # Values of metadata are placed by hash; sizes on a logarithmic scale up to 2^40 bytes.
     places = [_bin(F.xxhash64(F.min(f"dim{k}"))).alias(f"at{k}") for k in range(dimensions)]
     sizes = F.least(F.lit(BINS - 1), F.floor(F.log2(F.max("size").cast("double")) * (BINS / 40))).cast("int")
-    points = rows.groupBy("point").agg(F.sum("size").alias("bytes"), *places, sizes.alias(f"at{dimensions}"))
+    points = rows.groupBy("point").agg(F.sum("size").alias("bytes"), F.min("home").alias("home"), *places, sizes.alias(f"at{dimensions}"))
     return points.withColumn("order", _bin(F.xxhash64(F.lit(1), "point")))
 
 
@@ -74,10 +89,11 @@ def _median(counted: DataFrame, at: str) -> DataFrame:
     return first.select("node", F.col(f"m.{at}").alias("cut"), (F.col("m.goal") - F.col("m.upto") + F.col("m.bytes")).alias("left"), F.col("m.bytes").alias("held"))
 
 
-def _split(points: DataFrame, shards_in: dict[int, int], scale: list[float]) -> DataFrame:
+def _split(points: DataFrame, shards_in: dict[int, int], scale: list[float], filled: list[int]) -> DataFrame:
     """The points, with those right of their node's median moved to the node of the later shards.
 
-    ``shards_in``: by node, named after its first shard, how many shards it will make.
+    ``shards_in``: by node, named after its first shard, how many shards it will make. ``filled``: bytes that each
+    shard already has.
     """
     spark, dims = points.sparkSession, range(len(scale))
     open_nodes = {node: n for node, n in shards_in.items() if n > 1}
@@ -90,7 +106,9 @@ def _split(points: DataFrame, shards_in: dict[int, int], scale: list[float]) ->
     for r in spread.collect():  # one row per node
         width = [(r[f"square{k}"] / r["bytes"] - (r[f"sum{k}"] / r["bytes"]) ** 2) / scale[k] for k in dims]
         n = open_nodes[r["node"]]
-        nodes.append((r["node"], max(dims, key=lambda k: width[k]), float(r["bytes"]) * (n // 2) / n, n // 2))
+        low, high = sum(filled[r["node"] : r["node"] + n // 2]), sum(filled[r["node"] + n // 2 : r["node"] + n])
+        goal = max(0.0, float(r["bytes"] + low + high) * (n // 2) / n - low)
+        nodes.append((r["node"], max(dims, key=lambda k: width[k]), goal, n // 2))
     if not nodes:
         return points
     plan = F.broadcast(spark.createDataFrame(nodes, "node int, dim int, goal double, low_shards int"))
@@ -125,16 +143,18 @@ def _tree(rows: DataFrame, dimensions: int, target_bytes: float | None, shards:
         raise ValueError("give either target_bytes or shards")
     total = rows.agg(F.sum("size")).first()[0] or 0
     shards = shards or max(1, round(total / target_bytes))
-    heavy = cut_lineage(_heavy(rows, total / shards * LARGEST_POINT))
+    heavy, filled = _heavy(rows, shards, total)
     # Each level reads the table that the level before wrote, so that plans stay short.
-    points = cut_lineage(_points(_with_point(rows, heavy), dimensions).withColumn("node", F.lit(0)))
+    every = cut_lineage(_points(_with_point(rows, heavy), dimensions).withColumn("node", F.lit(0)))
+    points = every.where("home is null")
     spread = points.agg(*[F.coalesce(F.var_pop(f"at{k}"), F.lit(0.0)) for k in range(dimensions + 1)]).first()
     shards_in = {0: shards}
     while max(shards_in.values()) > 1:
-        points = cut_lineage(_split(points, shards_in, [v or 1.0 for v in spread]))
+        points = cut_lineage(_split(points, shards_in, [v or 1.0 for v in spread], filled))
         halves = [((node, n // 2), (node + n // 2, n - n // 2)) if n > 1 else ((node, n),) for node, n in shards_in.items()]
         shards_in = dict(part for parts in halves for part in parts)
-    return heavy, points.select("point", F.col("node").alias("shard"))
+    placed = every.where("home is not null").select("point", F.col("home").alias("shard"))
+    return heavy, points.select("point", F.col("node").alias("shard")).union(placed)
 
 
 def shard(

@@ -135,6 +135,19 @@ def test_mix_takes_near_each_target(spark):
     assert words == +expected
 
 
+def test_each_mix_shard_has_the_target_mix(spark):
+    docs = spark.createDataFrame([(k, " ".join(["w"] * (5 + k % 90)), "en", "ab"[k % 3 == 0]) for k in range(600)], "doc_id long, text string, lang string, source string")
+    mixed = mixing.mixed_documents(docs, lambda names: [3, 1], 1.2, shards=4, shard="part")
+    words = defaultdict(Counter)
+    for r in mixed.collect():
+        words[r.part][r.source] += len(r.text.split())
+    quotas = mixing.shard_quotas([r.target for r in mixing.mix(docs, lambda names: [3, 1], 1.2, shards=4).select("source", "target").distinct().orderBy("source").collect()], 4)
+    assert sorted(words) == [0, 1, 2, 3]
+    for part, given in words.items():
+        for source, blocks in zip("ab", quotas[part], strict=True):
+            assert abs(given[source] - blocks * mixing.BLOCK_WORDS) <= mixing.BLOCK_WORDS, part
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = _corpus(7) * 3
     docs = spark.createDataFrame(rows, SCHEMA)
@@ -147,9 +160,33 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert max(sizes.values()) - min(sizes.values()) <= 3 * largest * 3
     assert len(placed) == len(rows) and all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sharding.sharded_documents(docs, shards=5).count() == len(rows)
+    texts = dict(zip([r[0] for r in rows], [r[1] for r in rows], strict=True))
+    homes = defaultdict(set)
+    for r in placed:
+        homes[texts[r.doc_id]].add(r.shard)
+    assert all(len(h) == 1 for h in homes.values())
     assert sharding.shard(docs.limit(0), shards=4).count() == 0
 
 
+def test_only_copies_that_no_shard_can_hold_are_parted(spark):
+    """Copies made up for this test: one text with half of all bytes, others with up to a fifth of a shard."""
+    texts = ["big " * 100] * 60 + [f"group {k} " * 20 for k in range(12) for _ in range(6)] + [f"single {k} " * 10 for k in range(150)]
+    placed = sharding.shard(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'x' lang", "'y' source"), shards=4).collect()
+    homes, sizes = defaultdict(set), Counter()
+    for r in placed:
+        homes[texts[r.doc_id]].add(r.shard)
+        sizes[r.shard] += r.size
+    assert {t for t, h in homes.items() if len(h) > 1} == {texts[0]}
+    assert max(sizes.values()) < 1.1 * min(sizes.values())
+
+
+def test_repeated_records_resolve_once_each(spark):
+    at = dt.datetime(2024, 1, 1)
+    rows = [("r", "response", "http://a.com", at, 200, {}, "page")] * 2 + [("v", "revisit", "http://a.com", at, 304, {}, None)] * 2
+    records = spark.createDataFrame(rows, "record_id string, kind string, url string, at timestamp, status int, headers map<string,string>, body string")
+    assert [(r.record_id, r.response_id) for r in revisits.resolve(records).collect()] == [("v", "r")] * 2
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda hour: dt.datetime(2024, 1, 1, hour)
     tag = lambda t: {"ETag": t, "Content-Length": "9", "Age": t}

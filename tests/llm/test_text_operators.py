@@ -70,6 +70,33 @@ def test_names_alone_do_not_hide_the_text():
     assert extraction.main_text(f"<article>{body}<aside><p>{prose}</p></aside><p>Some <span class=ad>Buy</span></article>") == f"{expected} Some"
 
 
+@pytest.mark.parametrize("length", [50, 183, 367, 700, 2000])
+def test_comments_adverts_and_notices_stay_out_at_any_length(length):
+    """Comments and adverts made up for this test, inside the article and after it."""
+    prose = ("The river rose in spring, and the people of the valley moved their herds to the hills. " * 25)[:length].strip() + "."
+    body = "<h1>Title</h1><p>The first part of the text.</p><p>" + "It goes on for a while here. " * 8 + "</p>"
+    expected = extraction.main_text(f"<article>{body}</article>")
+    assert expected.startswith("Title The first part")
+    for box in ("div class='comment'", "section id=comments", "div class=advert", "div class='cookie-notice'", "div class='related-articles'", "li class='userComment'"):
+        end = f"</{box.split()[0]}>"
+        other = f"<{box}><p>{prose}</p><p>{prose}</p>{end}"
+        assert extraction.main_text(f"<body><article>{body}{other}</article></body>") == expected, box
+        assert extraction.main_text(f"<body><article>{body}</article>{other}</body>") == expected, box
+        assert extraction.main_text(f"<body><div class=content>{body * 9}</div>{other}</body>") == " ".join([expected] * 9), box
+    nested = f"<section id=comments><article class=comment><p>{prose}</p></article></section>"
+    assert extraction.main_text(f"<body><div class=content>{body}</div>{nested}</body>") == expected
+
+
+def test_a_form_around_the_page_does_not_hide_the_article():
+    body = "<h1>Title</h1><p>" + "It goes on for a while here. " * 8 + "</p>"
+    form = "<form><p>Please leave your name and tell us what you think of it.</p><input name=x></form>"
+    text = extraction.main_text(f"<article>{body}</article>")
+    assert text.startswith("Title It")
+    assert extraction.main_text(f"<body><form id=page><nav>Home</nav><main>{body}</main><footer>Us</footer></form></body>") == text
+    assert extraction.main_text(f"<body><form id=page><nav>Home</nav><div class=content>{body}</div></form></body>") == text
+    assert extraction.main_text(f"<body><article>{body}{form}</article>{form}</body>") == text
+
+
 def test_minimum_cut_matches_all_labellings():
     rng = random.Random(4)
     for _ in range(60):
@@ -85,7 +112,7 @@ def test_minimum_cut_matches_all_labellings():
         assert cost(extraction.minimum_cut(evidence, edges)) == pytest.approx(best)
 
 
-@pytest.mark.parametrize("slack", [0, 2])
+@pytest.mark.parametrize("slack", [0, 1, 2])
 def test_phrases_match_brute_force(spark, slack):
     rng = random.Random(slack)
 
@@ -109,10 +136,15 @@ def test_phrases_match_brute_force(spark, slack):
                         owners.update([item] if item else [])
         got = {w for s, e in zip(row.matches.starts, row.matches.ends, strict=True) for w in range(s, e)}
         assert row.matches.n_words == len(words)
-        if not slack:
-            assert (got, set(row.matches.items)) == (hit, owners)
-        else:
-            assert owners <= set(row.matches.items) | owners and got <= hit
+        assert (got, set(row.matches.items)) == (hit, owners)
+
+
+def test_a_near_match_does_not_depend_on_other_texts(spark):
+    items = spark.createDataFrame([("one", "a b c d")], "item_id string, text string")
+    for other in ("a a a a a a", "b b b b", "d d d d"):
+        docs = spark.createDataFrame([(1, "a x b c x d"), (2, other)], "doc_id long, text string").coalesce(1)
+        found = {r.doc_id: r.matches["items"] for r in decontaminate.find_matches(docs, items, window=4, slack=1).collect()}
+        assert found == {1: ["one"], 2: []}
 
 
 def test_disguised_insults_are_found(spark):
