@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.plans.daily import raw_table, slice_counts
+from ledgerlake.plans.daily import slice_counts
 from ledgerlake.schemas import ENTITIES
 from ledgerlake.sources.landing import read_landed
+from ledgerlake.sources.tables import loadable_path
 from ledgerlake.sources.loader import as_date, load_days, results_frame
 
 _KEY = r"bronze/([^/]+)/([^/]+)/[^/]+$"
@@ -53,8 +54,10 @@ def reload_touched_days(spark: SparkSession, landing_root: str, raw_root: str, s
             days = sorted({as_date(r["ds"]) for r in touched if r["entity"] == entity})
             if not days:
                 continue
-            objects = read_landed(spark, landing_root, f"bronze/{entity}/*/*.json").where(F.col("ds").isin(days))
-            results.extend(load_days(spark, objects, entity, days, raw_table(raw_root, entity)))
+            # Only the touched dates' folders are listed, however long the landing's history is.
+            folders = ",".join(day.isoformat() for day in days)
+            objects = read_landed(spark, landing_root, f"bronze/{entity}/{{{folders}}}/*.json")
+            results.extend(load_days(spark, objects, entity, days, loadable_path(spark, raw_root, entity)))
         if results:
             frame = results_frame(spark, results).withColumns(
                 {"batch_id": F.lit(batch_id).cast("bigint"), "recorded_at": F.current_timestamp()}
