@@ -171,17 +171,16 @@ def _tokens(side: _Side, words: np.ndarray, documents: np.ndarray, lengths: np.n
     return pd.DataFrame({"document": documents[word], "start": ends - lengths[tokens], "end": ends, "token": tokens, "row": np.arange(len(tokens))})
 
 
-def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """Rows (row_a, row_b, end_a, end_b) of all tokens of two sides that share a byte of a document."""
-    def covered(one: pd.DataFrame, other: pd.DataFrame, names: tuple[str, str]) -> pd.DataFrame:
-        columns = ["document", "start", "end", "row"]
-        return pd.merge_asof(one[columns], other[columns].assign(begin=other["start"]), on="start", by="document", suffixes=names)
-
-    starts_in_b = covered(a, b, ("_a", "_b"))
-    starts_in_a = covered(b, a, ("_b", "_a"))
+def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers in ``a`` and in ``b`` of all pairs of tokens that share a byte of a document."""
+
+    def covering(one: pd.DataFrame, other: pd.DataFrame) -> np.ndarray:
+        return pd.merge_asof(one[["document", "start"]], other[["document", "start", "row"]], on="start", by="document")["row"].to_numpy()
+
+    b_of_a, a_of_b = covering(a, b), covering(b, a)
     # Tokens that start together have been found from both sides.
-    both = pd.concat([starts_in_b, starts_in_a[starts_in_a["begin"] < starts_in_a["start"]]])
-    return both[["row_a", "row_b", "end_a", "end_b"]]
+    alone = np.flatnonzero(a["start"].to_numpy()[a_of_b] < b["start"].to_numpy())
+    return np.concatenate([np.arange(len(a)), a_of_b[alone]]), np.concatenate([b_of_a, alone])
 
 
 def _written(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> list[str]:
@@ -201,10 +200,12 @@ def align(texts: list[str | None], tokenizers: Tokenizers) -> pd.DataFrame:
     documents = np.repeat(np.arange(len(texts)), [len(w) * u for w, u in zip(found, usable, strict=True)])
     a = _tokens(tokenizers.a, words, documents, tokenizers.a_bytes)
     b = _tokens(tokenizers.b, words, documents, tokenizers.b_bytes)
-    links = overlaps(a, b).query("end_a == end_b").sort_values("row_a")
+    row_a, row_b = overlaps(a, b)
+    together = a["end"].to_numpy()[row_a] == b["end"].to_numpy()[row_b]
+    row_a, row_b = row_a[together], row_b[together]
     ends_a, ends_b = np.zeros(len(a), bool), np.zeros(len(b), bool)
-    ends_a[links["row_a"]] = ends_b[links["row_b"]] = True
-    linked = a["document"].to_numpy()[links["row_a"]]
+    ends_a[row_a] = ends_b[row_b] = True
+    linked = a["document"].to_numpy()[row_a]
     written = _written(
         tokenizers.a_names[ends_a.astype(int), a["token"]], tokenizers.b_names[ends_b.astype(int), b["token"]], ends_a, ends_b
     )
@@ -214,7 +215,7 @@ def align(texts: list[str | None], tokenizers: Tokenizers) -> pd.DataFrame:
 
     n_a, n_b, n_links = count(a["document"]), count(b["document"]), count(linked)
     last = np.cumsum(n_a + n_b)
-    pairs = np.stack([linked, a["token"].to_numpy()[links["row_a"]], b["token"].to_numpy()[links["row_b"]]])
+    pairs = np.stack([linked, a["token"].to_numpy()[row_a], b["token"].to_numpy()[row_b]])
     pairs = pairs[:, np.lexsort(pairs[::-1])]
     new = np.flatnonzero(np.append(True, (pairs[:, 1:] != pairs[:, :-1]).any(0))) if len(linked) else np.zeros(0, np.int64)
     n, pairs = np.diff(np.append(new, len(linked))), pairs[:, new].astype(np.int32)

@@ -31,7 +31,7 @@ from ledgerlake.llm.tables import stored
 from ledgerlake.llm.transform import repeats
 
 LENGTH = 200
-GRAM = 32
+GRAM = 24
 #: Bytes that are hashed at a time, and strings that a piece may hold.
 SPAN, MOST = 1 << 20, 4096
 BUCKET_BYTES = 1 << 17

@@ -13,33 +13,46 @@ from __future__ import annotations
 import numpy as np
 
 
-def _order(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """Places in order of (high, low)."""
-    bits, more = len(low).bit_length(), int(low.max()).bit_length()
-    if int(high.max()).bit_length() + more + bits > 64:
-        return np.lexsort((low, high))
+def _order(keys: list[np.ndarray], bits: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Places in order of their keys, and for each but the first whether its keys differ from those before."""
+    n = len(keys[0])
+    place = (n - 1).bit_length()
+    if sum(bits) + place > 64:
+        order = np.lexsort(keys[::-1])
+        return order, np.any([(k := key[order])[1:] != k[:-1] for key in keys], axis=0)
     # One number holds the keys and the place, since plain numbers sort fastest.
-    packed = (((high << np.uint64(more)) | low) << np.uint64(bits)) | np.arange(len(low), dtype=np.uint64)
+    packed = keys[0].astype(np.uint64)
+    for key, size in zip(keys[1:], bits[1:], strict=True):
+        packed <<= np.uint64(size)
+        packed |= key
+    packed <<= np.uint64(place)
+    packed |= np.arange(n, dtype=np.uint64)
     packed.sort()
-    return (packed & np.uint64((1 << bits) - 1)).astype(np.int64)
+    order = (packed & np.uint64((1 << place) - 1)).astype(np.int64)
+    packed >>= np.uint64(place)
+    return order, packed[1:] != packed[:-1]
 
 
 def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """Starts of the suffixes of ``text`` in order of their first ``depth`` bytes or more; the text is a circle."""
-    keys = np.zeros(len(text), np.uint64)
-    width = 5
-    for k in range(width):
-        keys = (keys << np.uint64(8)) | np.roll(text, -k)
-    low = np.zeros(len(text), np.uint64)
-    while True:
-        order = _order(keys, low)
-        if width >= depth:
-            return order
-        first, second = keys[order], low[order]
-        ranks = np.zeros(len(text), np.uint64)
-        ranks[order[1:]] = np.cumsum((first[1:] != first[:-1]) | (second[1:] != second[:-1]))
-        keys, low = ranks, np.roll(ranks, -width)
+    n = len(text)
+    place = (n - 1).bit_length()
+    # The first keys hold as many characters as fit beside a place.
+    used = np.flatnonzero(np.bincount(text, minlength=256))
+    code = np.zeros(256, np.uint64)
+    code[used] = np.arange(len(used))
+    coded, width, room = code[text], 1, len(used)
+    keys = coded
+    while room * len(used) < 1 << (64 - place) and width < depth and len(used) > 1:
+        keys = keys * np.uint64(len(used)) + np.roll(coded, -width)
+        width, room = width + 1, room * len(used)
+    order, new = _order([keys], [room.bit_length() if room & (room - 1) else room.bit_length() - 1])
+    while width < depth:
+        ranks = np.zeros(n, np.uint32)
+        ranks[order[1:]] = np.cumsum(new, dtype=np.uint32)
+        order, new = _order([ranks, np.roll(ranks, -width)], [place, place])
         width *= 2
+    return order
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -55,7 +68,7 @@ def repeats(text: np.ndarray, length: int, copies: np.ndarray | None = None) ->
     must be longer than ``length`` and shorter than 2 ** 31.
     """
     n = len(text)
-    order = sorted_suffixes(text, length + 1)
+    order = sorted_suffixes(text, length)
     # The suffix that starts one byte earlier, for each suffix in order.
     earlier = np.empty(n, np.int64)
     earlier[np.argsort(text[order - 1], kind="stable")] = np.arange(n)
