@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import components
+from ledgerlake.llm.tables import stored
 from ledgerlake.session import cut_lineage
 
 EDITS = 2
@@ -167,7 +168,8 @@ def links(docs: DataFrame, edits: int = EDITS, least: int = LEAST) -> DataFrame:
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([within(x, y, allowed(min(len(x), len(y)), edits)) for x, y in zip(a, b, strict=True)], dtype=bool)
 
-    wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
+    # Stored, so that the join sees how few they are and need not shuffle the text of every line.
+    wanted = stored(pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct(), "lines_with_partners")
     lines = docs.select(F.explode(contents("text")).alias("x")).select("x.*").join(wanted, "line").dropDuplicates(["line"])
     lines = cut_lineage(lines)
     first = pairs.join(lines.select(F.col("line").alias("a"), F.col("content").alias("x")), "a")
