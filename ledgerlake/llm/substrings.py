@@ -34,8 +34,9 @@ LENGTH = 200
 GRAM = 24
 #: Bytes that are hashed at a time, and strings that a piece may hold.
 SPAN, MOST = 1 << 20, 4096
-BUCKET_BYTES = 1 << 17
-SITE_BYTES = 1 << 20
+#: Bytes of pieces that a task searches at a time, and those of one site at most; both together sort fastest below 2 MiB.
+BUCKET_BYTES = 1 << 18
+SITE_BYTES = 3 << 19
 
 #: No byte of UTF-8 text has this value, so strings that hold it match nothing.
 _END = b"\xff"
@@ -127,9 +128,15 @@ def _search_buckets(found: DataFrame, buckets: int, length: int) -> DataFrame:
         text = _END.join([*group["content"], _END * length])
         copies = np.append(np.repeat(group["copies"].to_numpy(), sizes), np.ones(length, np.int64))
         repeated = repeats(np.frombuffer(text, np.uint8), length, copies)
-        runs = [_runs(repeated[end - n : end - length]) for n, end in zip(sizes, np.cumsum(sizes), strict=True)]
-        out = group[["site", "piece"]].assign(runs=runs)
-        return out[out["runs"].map(len) > 0]
+        ends = np.cumsum(sizes)
+        # Strings that would reach beyond their piece are none of it.
+        repeated[ends[-1] :] = False
+        repeated[(ends[:, None] - np.arange(1, length + 1)).ravel()] = False
+        bounds = np.array(_runs(repeated), np.int64)
+        piece = np.searchsorted(ends, bounds, side="right")
+        found, first = np.unique(piece, return_index=True)
+        runs = np.split((bounds - (ends - sizes)[piece]).astype(np.int32), first[1:])
+        return group[["site", "piece"]].iloc[found].assign(runs=runs if len(found) else [])
 
     bucket = F.pmod(F.xxhash64("site"), F.lit(buckets))
     return found.groupBy(bucket.alias("bucket")).applyInPandas(search, "site long, piece long, runs array<int>")
@@ -203,8 +210,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, si
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
         for whole, places in zip(texts, found, strict=True):
-            if places is None or not len(places):
-                rows.append((whole, 0, 0))
+            if whole is None:
+                rows.append((None, 0, 0))
                 continue
             change = np.zeros(len(whole) + 1, np.int32)
             for place in places:
@@ -215,4 +222,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, si
             rows.append((np.frombuffer(whole, np.uint8)[~covered].tobytes(), int(covered.sum()), len(_runs(covered)) // 2))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
-    return docs.withColumns(names).join(found, _TEXT, "left").withColumn("removal", cut(content, "__runs")).drop(*_TEXT, "__runs")
+    # Texts without repeated strings don't travel to Python and back.
+    done = docs.withColumns(names).join(found, _TEXT, "left").withColumn("__cut", cut(F.when(F.col("__runs").isNotNull(), content), "__runs"))
+    removal = F.struct(F.coalesce("__cut.kept", content).alias("kept"), "__cut.n_removed", "__cut.n_spans")
+    return done.withColumn("removal", removal).drop(*_TEXT, "__runs", "__cut")
