@@ -64,6 +64,11 @@ def committed_path(spark: SparkSession, path: str, version: int) -> str | None:
     return None
 
 
+def labels(spark: SparkSession, path: str) -> set[str]:
+    """The labels under which committed versions were written."""
+    return {name.split("-")[1] for _, name, committed in _folders(spark, path) if committed and "-" in name}
+
+
 def latest_version(spark: SparkSession, path: str) -> int | None:
     committed = [n for n, _, ok in _folders(spark, path) if ok]
     return committed[-1] if committed else None
@@ -74,10 +79,13 @@ def next_version(spark: SparkSession, path: str) -> int:
     return (folders[-1][0] + 1) if folders else 1
 
 
-def write_version(df: DataFrame, path: str, version: int, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as ``version``; a folder left by an earlier attempt is never reused."""
+def write_version(df: DataFrame, path: str, version: int, partition_by: list[str] | None = None, label: str | None = None) -> str:
+    """Write ``df`` as ``version``; a folder left by an earlier attempt is never reused.
+
+    ``label`` (without hyphens) tells later what the version came from, see ``labels``.
+    """
     spark = df.sparkSession
-    out = f"{path.rstrip('/')}/v={version}"
+    out = f"{path.rstrip('/')}/v={version}" + (f"-{label}" if label else "")
     if exists(spark, out):
         out = f"{out}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")

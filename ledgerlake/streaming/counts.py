@@ -3,8 +3,9 @@
 A streaming aggregation keeps one state row per event day in Spark's state
 store, so a transaction arriving weeks late still updates its day. Each
 micro-batch emits the days it changed (update mode) and merges them into a
-versioned result table; the version is the micro-batch id, so a micro-batch
-replayed after a restart finds its version committed and changes nothing.
+versioned result table. Versions are labelled with the stream and micro-batch, so
+a micro-batch replayed after a restart finds its version committed and changes
+nothing, while a stream with a new checkpoint counts its days anew over old results.
 The state is bounded by the number of calendar days, not by the data.
 """
 
@@ -17,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.functions import total_money
 from ledgerlake.operators.scoring import fraud_signal_count
 from ledgerlake.operators.silver import silver_transactions
-from ledgerlake.sources.versions import committed_path, read_latest, write_version
+from ledgerlake.sources.versions import labels, next_version, read_latest, write_version
+from ledgerlake.streaming.batches import batch_label, stream_name
 
 
 def daily_counts(raw: DataFrame) -> DataFrame:
@@ -30,17 +32,17 @@ def daily_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def merge_days(result_path: str):
+def merge_days(result_path: str, checkpoint: str):
     def merge(updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
-        version = batch_id + 1
-        if committed_path(spark, result_path, version):
+        label = batch_label(stream_name(spark, checkpoint), batch_id)
+        if label in labels(spark, result_path):
             return
         current = read_latest(spark, result_path)
         merged = updated
         if current is not None:
             merged = current.join(updated.select("event_date"), "event_date", "left_anti").unionByName(updated)
-        write_version(merged, result_path, version)
+        write_version(merged, result_path, next_version(spark, result_path), label=label)
 
     return merge
 
@@ -51,7 +53,7 @@ def start_daily_counts(
     writer = (
         daily_counts(raw_stream)
         .writeStream.outputMode("update")
-        .foreachBatch(merge_days(result_path))
+        .foreachBatch(merge_days(result_path, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -13,8 +13,9 @@ changes only rows of its own account that come at or after it in
 4. write a new version of the signal table: untouched rows plus recomputed rows.
 
 The result after the whole stream equals the batch computation over all rows.
-The version number is the micro-batch id, so a replayed micro-batch is a
-no-op. Work per micro-batch is bounded by how late rows arrive, not by the
+Versions are labelled with the stream and micro-batch, so a replayed micro-batch
+is a no-op. A stream with a new checkpoint may read rows again that an earlier
+one stored; those are not added twice. Work per micro-batch is bounded by how late rows arrive, not by the
 account's history; the version rewrite itself is a sequential copy.
 """
 
@@ -27,7 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.operators.history import with_history
 from ledgerlake.operators.signals import rapid_columns, rapid_succession_signal
 from ledgerlake.operators.silver import silver_transactions
-from ledgerlake.sources.versions import committed_path, read_latest, write_version
+from ledgerlake.sources.versions import labels, next_version, read_latest, write_version
+from ledgerlake.streaming.batches import batch_label, stream_name
 
 BASE = ["transaction_id", "account_id", "transaction_timestamp", "partition_date"]
 OUTPUT = BASE + ["seconds_since_previous", "signal_rapid_succession"]
@@ -73,14 +75,17 @@ def recompute(stored: DataFrame | None, new: DataFrame, seconds: int = 300) -> D
     return kept.unionByName(fresh)
 
 
-def apply_batches(state_path: str, seconds: int = 300):
+def apply_batches(state_path: str, checkpoint: str, seconds: int = 300):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = batch_id + 1
-        if committed_path(spark, state_path, version):
+        stream = stream_name(spark, checkpoint)
+        label, done = batch_label(stream, batch_id), labels(spark, state_path)
+        if label in done:
             return
-        stored = read_latest(spark, state_path)
-        write_version(recompute(stored, batch.select(*BASE), seconds), state_path, version)
+        stored, new = read_latest(spark, state_path), batch.select(*BASE)
+        if any(not other.startswith(f"{stream}.") for other in done):
+            new = new.exceptAll(stored.select(*BASE))
+        write_version(recompute(stored, new, seconds), state_path, next_version(spark, state_path), label=label)
 
     return run
 
@@ -94,7 +99,7 @@ def start_rapid_succession(
     available_now: bool = True,
 ) -> StreamingQuery:
     cleaned = silver_transactions(raw_stream).select(*BASE)
-    writer = cleaned.writeStream.foreachBatch(apply_batches(state_path, seconds)).option(
+    writer = cleaned.writeStream.foreachBatch(apply_batches(state_path, checkpoint, seconds)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerlake import jobs
-from ledgerlake.operators.silver import silver_accounts
+from ledgerlake.operators.signals import rapid_succession_signal
+from ledgerlake.operators.silver import silver_accounts, silver_transactions
 from ledgerlake.streaming.counts import daily_counts, read_daily_counts, start_daily_counts
 from ledgerlake.streaming.landing import load_status, start_incremental_load
 from ledgerlake.streaming.rapid import read_signal, start_rapid_succession
@@ -87,3 +88,18 @@ def test_incremental_landing_matches_one_clean_load(spark, data_dir, scratch):
         a = spark.read.parquet(f"{raw_root}/raw_{entity}").select(*cols)
         b = spark.read.parquet(f"{clean_root}/raw_{entity}").select(*cols)
         assert rows_of(a.collect()) == rows_of(b.collect())
+
+
+def test_new_checkpoints_over_old_results_lose_nothing(spark, data_dir, scratch):
+    """Two days; the second arrives after the checkpoints were replaced, and the first is read again."""
+    raw = _raw(spark, data_dir)
+    days = [r[0] for r in raw.select("partition_date").distinct().orderBy("partition_date").limit(2).collect()]
+    source = f"{scratch}/src"
+    for turn, day in enumerate(days):
+        _append_dates(raw, source, F.col("partition_date") == day)
+        start_daily_counts(spark, read_raw_stream(spark, source), f"{scratch}/counts", f"{scratch}/c{turn}").awaitTermination()
+        start_rapid_succession(spark, read_raw_stream(spark, source), f"{scratch}/rapid", f"{scratch}/r{turn}").awaitTermination()
+    both = raw.where(F.col("partition_date").isin(days))
+    assert rows_of(read_daily_counts(spark, f"{scratch}/counts").collect()) == rows_of(daily_counts(both).collect())
+    expected = rapid_succession_signal(silver_transactions(both))
+    assert rows_of(read_signal(spark, f"{scratch}/rapid").collect()) == rows_of(expected.collect())
