@@ -7,14 +7,13 @@ never precede each other and share one result. Rows with no time get nulls
 and are never anyone's predecessor.
 
 A plain window partitioned by account would send a settlement account that
-holds a third of all transactions to a single task. Instead this is a
-segmented scan: rows are split by account and time segment, each segment is
-scanned by a window on its own, and a small per-segment summary (one row per
-account and segment) carries each segment's totals and last transaction
-forward to the later segments of the same account. Segments are a day long,
-except for the heaviest accounts (estimated from a sample, see
-``skew.hot_keys``), whose segments shrink in proportion to their share so
-that no segment outgrows a task.
+holds a third of all transactions to a single task. Heavy accounts (estimated
+from a sample, see ``hot_accounts``) therefore get a segmented scan: their rows
+are split by time segment, each segment is scanned by a window on its own, and
+a small per-segment summary carries each segment's totals and last transaction
+forward to the later segments of the same account. Their segments are at most a
+day long and shrink in proportion to the account's share, so that no segment
+outgrows a task. All other accounts are scanned whole, with nothing to carry.
 """
 
 from __future__ import annotations
@@ -29,6 +28,13 @@ TS = "transaction_timestamp"
 ID = "transaction_id"
 _SEG = "__segment"
 DAY_SECONDS = 86_400
+#: Accounts with more transactions than this are scanned in segments.
+SCANNED_WHOLE = 100_000
+
+
+def hot_accounts(txns: DataFrame) -> DataFrame:
+    """(account_id, fanout) of the accounts that are scanned in segments."""
+    return hot_keys(txns, ACCOUNT, rows_per_task=SCANNED_WHOLE)
 
 
 def _epoch():
@@ -36,19 +42,18 @@ def _epoch():
 
 
 def segments(txns: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """``txns`` with ``__segment``: the row's time segment within its account.
+    """``txns`` with ``__segment``: the row's time segment within a heavy account, null in all others.
 
-    A segment is ``DAY_SECONDS / fanout`` seconds of wall time, where fanout is
-    1 for ordinary accounts and the hot-key fanout for heavy ones. Segment
+    A segment is ``DAY_SECONDS / fanout`` seconds of wall time. Segment
     numbers grow with time within an account, and rows with equal time always
     share a segment. Times are counted from the epoch without any time zone.
     """
-    hot = hot_keys(txns, ACCOUNT) if hot is None else hot
-    length = F.greatest(F.lit(1), F.lit(DAY_SECONDS) / F.coalesce(F.col("__fanout"), F.lit(1))).cast("long")
+    hot = hot_accounts(txns) if hot is None else hot
+    length = F.greatest(F.lit(1), F.lit(DAY_SECONDS) / F.col("__fanout")).cast("long")
     seconds = F.timestamp_diff("SECOND", _epoch(), F.col(TS))
     return (
         txns.join(F.broadcast(hot), ACCOUNT, "left")
-        .withColumn(_SEG, F.floor(seconds / length))
+        .withColumn(_SEG, F.when(F.col("__fanout").isNotNull(), F.floor(seconds / length)))
         .drop("__fanout")
     )
 
@@ -65,11 +70,24 @@ def with_history(
     (account, segment, time, id). Every window below shares that partitioning and
     order (a window over peers, partitioned by account, segment, time and id,
     is satisfied by the same layout), so they run as consecutive window
-    operators without further exchanges. Only the small per-segment summary is
-    shuffled again, to carry totals across segments.
+    operators without further exchanges. Only the small summary of the heavy
+    accounts' segments is shuffled again, to carry totals across segments.
     """
+    with_hist = timed_history(txns.where(F.col(TS).isNotNull()), amount, extra, hot)
+    added = with_hist.columns[len(txns.columns) :]
+    untimed = txns.where(F.col(TS).isNull()).select(
+        *txns.columns,
+        *[F.lit(None).cast(with_hist.schema[c].dataType).alias(c) for c in added],
+    )
+    return with_hist.unionByName(untimed)
+
+
+def timed_history(
+    txns: DataFrame, amount: str = "amount", extra: tuple[str, ...] = (), hot: DataFrame | None = None
+) -> DataFrame:
+    """``with_history`` for transactions that all have a time."""
     sums = {"amount": amount, **{f"sum_{c}": c for c in extra}}
-    timed = segments(txns.where(F.col(TS).isNotNull()), hot)
+    timed = segments(txns, hot)
     key = F.struct(F.col(TS), F.col(ID))
 
     seg = Window.partitionBy(ACCOUNT, _SEG)
@@ -97,7 +115,7 @@ def with_history(
     )
 
     # Whole-segment totals and last key, for the segments that follow; aggregated before they are shuffled.
-    summary = timed.groupBy(ACCOUNT, _SEG).agg(
+    summary = timed.where(F.col(_SEG).isNotNull()).groupBy(ACCOUNT, _SEG).agg(
         F.count(F.lit(1)).alias("__dn"), F.max(key).alias("__dlast"), *[F.sum(col).alias(f"__d_{name}") for name, col in sums.items()]
     )
     by_segment = Window.partitionBy(ACCOUNT).orderBy(_SEG)
@@ -111,11 +129,11 @@ def with_history(
     )
 
     prev = F.coalesce(F.col("__prev_in"), F.col("__plast"))
-    resolved = rows.join(carried, [ACCOUNT, _SEG], "inner").withColumns(
+    resolved = rows.join(carried, [ACCOUNT, _SEG], "left").withColumns(
         {
             "prev_timestamp": prev[TS],
             "prev_transaction_id": prev[ID],
-            "earlier_count": F.col("__pn") + F.col("__cn"),
+            "earlier_count": F.coalesce(F.col("__pn"), F.lit(0)) + F.col("__cn"),
             **{
                 f"earlier_{name}": F.coalesce(F.col(f"__p_{name}"), F.lit(0)) + F.col(f"__c_{name}")
                 for name in sums
@@ -123,12 +141,7 @@ def with_history(
         }
     )
     added = ["prev_timestamp", "prev_transaction_id", "earlier_count", *[f"earlier_{n}" for n in sums]]
-    with_hist = resolved.select(*txns.columns, *added)
-    untimed = txns.where(F.col(TS).isNull()).select(
-        *txns.columns,
-        *[F.lit(None).cast(with_hist.schema[c].dataType).alias(c) for c in added],
-    )
-    return with_hist.unionByName(untimed)
+    return resolved.select(*txns.columns, *added)
 
 
 def home_countries(txns: DataFrame) -> DataFrame:

@@ -23,10 +23,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.history import with_history
+from ledgerlake.operators.history import hot_accounts, timed_history
 from ledgerlake.operators.scoring import fraud_signal_count
 from ledgerlake.operators.signals import with_recomputed_signals
 from ledgerlake.operators.skew import hot_keys, salted_join
@@ -133,14 +133,39 @@ def amount_anomalies(txns: DataFrame, prior_rows: float = 3.0) -> DataFrame:
     adds the size of the z-score and the two novelty marks, which weigh more
     the more earlier rows there are for something to be new against.
     """
-    logged = txns.withColumns(
+    columns = ["transaction_id", "account_id", "transaction_timestamp", "partition_date", "amount", "merchant_name", "location_country"]
+    # The rows are shuffled, so only what is needed of them goes along.
+    logged = txns.select(
+        *columns, F.log1p(F.col("amount").cast("double")).alias("__log"), F.pow(F.log1p(F.col("amount").cast("double")), 2).alias("__log2")
+    )
+    overall = logged.agg(F.avg("__log").alias("__all_log"), F.avg("__log2").alias("__all_log2"))
+    timed = logged.where(F.col("transaction_timestamp").isNotNull())
+    hot = hot_accounts(txns)
+    heavy_ids = F.broadcast(hot.select("account_id"))
+    key = F.struct(F.col("transaction_timestamp"), F.col("transaction_id"))
+    novelties = {"new_merchant": "merchant_name", "new_country": "location_country"}
+
+    # An ordinary account fits a task: after one shuffle by account, its history and its first uses are windows.
+    ordinary = timed.join(heavy_ids, "account_id", "left_anti").repartition("account_id")
+    ordinary = ordinary.withColumns(
         {
-            "__log": F.log1p(F.col("amount").cast("double")),
-            "__log2": F.pow(F.log1p(F.col("amount").cast("double")), 2),
+            name: F.when(F.col(col).isNotNull(), key == F.min(key).over(Window.partitionBy("account_id", col)))
+            for name, col in novelties.items()
         }
     )
-    overall = logged.agg(F.avg("__log").alias("__all_log"), F.avg("__log2").alias("__all_log2"))
-    hist = with_history(logged, extra=("__log", "__log2")).crossJoin(F.broadcast(overall))
+    ordinary = timed_history(ordinary, extra=("__log", "__log2"), hot=hot.limit(0))
+
+    # The rows of a heavy account are spread over tasks and joined with its first uses.
+    of_heavy = timed.join(heavy_ids, "account_id", "left_semi")
+    heavy = timed_history(of_heavy, extra=("__log", "__log2"), hot=hot)
+    for name, col in novelties.items():
+        firsts = of_heavy.where(F.col(col).isNotNull()).groupBy("account_id", col).agg(F.min(key).alias("__first"))
+        uses = hot_keys(of_heavy, ["account_id", col])
+        heavy = salted_join(heavy, firsts, ["account_id", col], "left", hot=uses)
+        heavy = heavy.withColumn(name, F.when(F.col(col).isNotNull(), key == F.col("__first"))).drop("__first")
+
+    untimed = logged.where(F.col("transaction_timestamp").isNull())
+    hist = ordinary.unionByName(heavy).unionByName(untimed, allowMissingColumns=True).crossJoin(F.broadcast(overall))
     n = F.coalesce(F.col("earlier_count"), F.lit(0)).cast("double")
 
     def shrunk(name: str) -> F.Column:
@@ -149,29 +174,7 @@ def amount_anomalies(txns: DataFrame, prior_rows: float = 3.0) -> DataFrame:
 
     mean = shrunk("log")
     var = F.greatest(shrunk("log2") - mean * mean, F.lit(0.0))
-    z = (F.col("__log") - mean) / F.sqrt(var + F.lit(0.01))
-
-    key = F.struct(F.col("transaction_timestamp"), F.col("transaction_id"))
-
-    def first_use(df: DataFrame, col: str, name: str) -> DataFrame:
-        group = F.concat_ws("\u0001", F.col("account_id"), F.col(col))
-        firsts = (
-            txns.where(F.col(col).isNotNull() & F.col("transaction_timestamp").isNotNull())
-            .groupBy(group.alias(f"__g_{name}"))
-            .agg(F.min(key).alias(f"__first_{name}"))
-        )
-        hot = hot_keys(txns.select(group.alias(f"__g_{name}")), f"__g_{name}")
-        out = salted_join(df.withColumn(f"__g_{name}", group), firsts, f"__g_{name}", "left", hot=hot)
-        return out.withColumn(
-            name,
-            F.when(F.col(col).isNull() | F.col("transaction_timestamp").isNull(), F.lit(None).cast("boolean")).otherwise(
-                key == F.col(f"__first_{name}")
-            ),
-        ).drop(f"__g_{name}", f"__first_{name}")
-
-    scored = hist.withColumn("amount_zscore", z)
-    scored = first_use(scored, "merchant_name", "new_merchant")
-    scored = first_use(scored, "location_country", "new_country")
+    scored = hist.withColumn("amount_zscore", (F.col("__log") - mean) / F.sqrt(var + F.lit(0.01)))
     novelty = F.when(F.col("new_merchant"), 1.0).otherwise(0.0) + F.when(F.col("new_country"), 2.0).otherwise(0.0)
     score = F.abs(F.coalesce(F.col("amount_zscore"), F.lit(0.0))) + novelty * n / (n + prior_rows)
     return scored.select(

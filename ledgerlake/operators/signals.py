@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.gold import FLAGGED_COLUMNS, gold_transactions_flagged
-from ledgerlake.operators.history import home_countries, with_history
+from ledgerlake.operators.history import home_countries, hot_accounts, with_history
 from ledgerlake.operators.scoring import signal_high_value
-from ledgerlake.operators.skew import hot_keys, salted_join
+from ledgerlake.operators.skew import salted_join
 from ledgerlake.schemas import MONEY
 
 
@@ -23,10 +23,10 @@ def with_recomputed_signals(
 ) -> DataFrame:
     """Silver transactions plus the history-based average, rapid, high-value and foreign signals.
 
-    ``hot`` are the heavy account ids (``skew.hot_keys``); by default they are
+    ``hot`` are the heavy account ids (``history.hot_accounts``); by default they are
     sampled from ``txns`` itself, not from the derived history.
     """
-    hot = hot_keys(txns, "account_id") if hot is None else hot
+    hot = hot_accounts(txns) if hot is None else hot
     hist = with_history(txns, hot=hot)
     gap, signal = rapid_columns(seconds)
     hist = hist.withColumns(
@@ -114,7 +114,7 @@ def high_value_signal_recompute(txns: DataFrame, factor: float | int = 3) -> Dat
 
 def rescored_transactions_flagged(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     """``gold_transactions_flagged`` with the three signals recomputed from history."""
-    hot = hot_keys(txns, "account_id")
+    hot = hot_accounts(txns)
     sig = with_recomputed_signals(txns, hot=hot)
     rescored = sig.withColumns(
         {

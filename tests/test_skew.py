@@ -1,9 +1,12 @@
 """The salted join returns exactly the rows of the plain join, whatever keys are salted."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import jobs
+from ledgerlake.operators.history import segments
 from ledgerlake.operators.skew import hot_keys, salted_join
 from tests.compare import rows_of
 from tests.conftest import need
@@ -29,3 +32,11 @@ def test_hot_keys_are_bounded_and_find_the_heaviest(spark, data_dir):
     heaviest = txns.groupBy("account_id").count().orderBy(F.desc("count")).first().account_id
     assert heaviest in {r.account_id for r in hot}
     assert all(r["__fanout"] >= 2 for r in hot)
+
+
+def test_only_heavy_accounts_are_cut_into_segments(spark):
+    rows = [(account, dt.datetime(2024, 1, day)) for account in ("heavy", "ordinary") for day in (1, 2)]
+    txns = spark.createDataFrame(rows, "account_id string, transaction_timestamp timestamp_ntz")
+    hot = spark.createDataFrame([("heavy", 1)], "account_id string, __fanout int")
+    cut = segments(txns, hot).groupBy("account_id").agg(F.count_distinct("__segment").alias("n"))
+    assert {r["account_id"]: r["n"] for r in cut.collect()} == {"heavy": 2, "ordinary": 0}
