@@ -1,22 +1,21 @@
 """The history-based rapid-succession signal, maintained as transactions stream in.
 
 Each micro-batch can contain transactions from far in the past. A new row
-changes only rows of its own account that come at or after it in
-``(transaction_timestamp, transaction_id)`` order. So per micro-batch:
+changes only rows of its own account that come after it. The signal table is
+therefore kept in parts, one for each week of event time. Per micro-batch:
 
-1. find, per touched account, the earliest new key ``lo``;
-2. take the stored rows of those accounts at or after ``lo`` (they may get a
-   new predecessor) and, as context only, each account's last stored row
-   before ``lo``;
-3. recompute the signal over new rows, affected rows and context rows with
-   the same segmented scan the batch job uses;
-4. write a new version of the signal table: untouched rows plus recomputed rows.
+1. find the week of the earliest new transaction;
+2. take the stored rows from that week on (they may get a new predecessor) and,
+   as context only, each account's last stored row before it;
+3. recompute the signal over these and the new rows with the same scan that the
+   batch job uses;
+4. replace the parts from that week on. Earlier parts stay in their files.
 
 The result after the whole stream equals the batch computation over all rows.
 Versions are labelled with the stream and micro-batch, so a replayed micro-batch
 is a no-op. A stream with a new checkpoint may read rows again that an earlier
-one stored; those are not added twice. Work per micro-batch is bounded by how late rows arrive, not by the
-account's history; the version rewrite itself is a sequential copy.
+one stored; those are not added twice. Work per micro-batch is bounded by how
+late rows arrive, not by the length of the history.
 """
 
 from __future__ import annotations
@@ -25,67 +24,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.operators.history import with_history
-from ledgerlake.operators.signals import rapid_columns, rapid_succession_signal
+from ledgerlake.operators.history import hot_accounts, with_history
+from ledgerlake.operators.signals import rapid_columns
 from ledgerlake.operators.silver import silver_transactions
-from ledgerlake.sources.versions import labels, next_version, read_latest, write_version
+from ledgerlake.sources.versions import part_labels, read_parts, write_parts
 from ledgerlake.streaming.batches import batch_label, stream_name
 
 BASE = ["transaction_id", "account_id", "transaction_timestamp", "partition_date"]
 OUTPUT = BASE + ["seconds_since_previous", "signal_rapid_succession"]
 
 
-def _with_amount(df: DataFrame) -> DataFrame:
-    return df.withColumn("amount", F.lit(0).cast("decimal(15,2)"))
+def _week() -> F.Column:
+    """The Monday of the event's week; null without a time."""
+    return F.date_trunc("week", F.col("transaction_timestamp")).cast("date")
 
 
 def recompute(stored: DataFrame | None, new: DataFrame, seconds: int = 300) -> DataFrame:
-    """The signal table after adding ``new`` rows (columns ``BASE``) to ``stored`` (columns ``OUTPUT``)."""
-    new = new.select(*BASE)
-    if stored is None:
-        return rapid_succession_signal(_with_amount(new), seconds).select(*OUTPUT)
-    key = F.struct(F.col("transaction_timestamp"), F.col("transaction_id"))
-    bounds = new.where(F.col("transaction_timestamp").isNotNull()).groupBy("account_id").agg(F.min(key).alias("__lo"))
-    marked = stored.join(bounds, "account_id", "left")
-    timed_touched = F.col("__lo").isNotNull() & F.col("transaction_timestamp").isNotNull()
-    affected = marked.where(timed_touched & (key >= F.col("__lo")))
-    kept = marked.where(~timed_touched | (key < F.col("__lo"))).select(*OUTPUT)
-    anchors = (
-        marked.where(timed_touched & (key < F.col("__lo")))
-        .groupBy("account_id")
-        .agg(F.max(key).alias("__k"))
-        .select(
-            F.col("__k.transaction_id").alias("transaction_id"),
-            "account_id",
-            F.col("__k.transaction_timestamp").alias("transaction_timestamp"),
-            F.lit(None).cast("date").alias("partition_date"),
-            F.lit(True).alias("__context"),
+    """All rows of the weeks that ``new`` rows (columns ``BASE``) change, with their signal and ``week``.
+
+    ``stored`` has the rows so far (columns ``OUTPUT`` and ``week``). Rows without a time make up a week of their own.
+    """
+    rows = new.select(*BASE)
+    context = None
+    if stored is not None:
+        since = new.agg(F.min(_week())).first()[0]
+        changed = F.col("week").isNull() | F.coalesce(F.col("week") >= F.lit(since).cast("date"), F.lit(False))
+        rows = rows.unionByName(stored.where(changed).select(*BASE))
+        last = F.max(F.struct("transaction_timestamp", "transaction_id")).alias("last")
+        context = stored.where(F.col("week") < F.lit(since).cast("date")).groupBy("account_id").agg(last).select(
+            "last.transaction_id", "account_id", "last.transaction_timestamp", F.lit(None).cast("date").alias("partition_date")
         )
-    )
-    pool = (
-        affected.select(*BASE, F.lit(False).alias("__context"))
-        .unionByName(new.withColumn("__context", F.lit(False)))
-        .unionByName(anchors)
-    )
-    hist = with_history(_with_amount(pool))
+    pool = rows.withColumn("context", F.lit(False))
+    if context is not None:
+        pool = pool.unionByName(context.withColumn("context", F.lit(True)))
+    history = with_history(pool.withColumn("amount", F.lit(0).cast("decimal(15,2)")), hot=hot_accounts(rows))
     gap, signal = rapid_columns(seconds)
-    fresh = hist.where(~F.col("__context")).select(
-        *BASE, gap.alias("seconds_since_previous"), signal.alias("signal_rapid_succession")
+    return history.where(~F.col("context")).select(
+        *BASE, gap.alias("seconds_since_previous"), signal.alias("signal_rapid_succession"), _week().alias("week")
     )
-    return kept.unionByName(fresh)
 
 
 def apply_batches(state_path: str, checkpoint: str, seconds: int = 300):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stream = stream_name(spark, checkpoint)
-        label, done = batch_label(stream, batch_id), labels(spark, state_path)
+        label, done = batch_label(stream, batch_id), part_labels(spark, state_path)
         if label in done:
             return
-        stored, new = read_latest(spark, state_path), batch.select(*BASE)
+        stored, new = read_parts(spark, state_path), batch.select(*BASE)
         if any(not other.startswith(f"{stream}.") for other in done):
             new = new.exceptAll(stored.select(*BASE))
-        write_version(recompute(stored, new, seconds), state_path, next_version(spark, state_path), label=label)
+        # A changed week keeps all its rows, so each has a new part that takes the place of the old one.
+        write_parts(recompute(stored, new, seconds), state_path, "week", replaced=[], label=label)
 
     return run
 
@@ -107,4 +97,5 @@ def start_rapid_succession(
 
 
 def read_signal(spark: SparkSession, state_path: str) -> DataFrame | None:
-    return read_latest(spark, state_path)
+    stored = read_parts(spark, state_path)
+    return None if stored is None else stored.select(*OUTPUT)

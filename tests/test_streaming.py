@@ -9,10 +9,11 @@ from ledgerlake.operators.signals import rapid_succession_signal
 from ledgerlake.operators.silver import silver_accounts, silver_transactions
 from ledgerlake.streaming.counts import daily_counts, read_daily_counts, start_daily_counts
 from ledgerlake.streaming.landing import load_status, start_incremental_load
-from ledgerlake.streaming.rapid import read_signal, start_rapid_succession
+from ledgerlake.streaming.rapid import read_signal, recompute, start_rapid_succession
 from ledgerlake.streaming.scoring import read_raw_stream, start_fraud_scoring
 from ledgerlake.sources.landing import write_objects
 from ledgerlake.sources.loader import load_days
+from ledgerlake.sources.versions import write_parts
 from tests.compare import rows_of
 from tests.conftest import need
 
@@ -103,3 +104,16 @@ def test_new_checkpoints_over_old_results_lose_nothing(spark, data_dir, scratch)
     assert rows_of(read_daily_counts(spark, f"{scratch}/counts").collect()) == rows_of(daily_counts(both).collect())
     expected = rapid_succession_signal(silver_transactions(both))
     assert rows_of(read_signal(spark, f"{scratch}/rapid").collect()) == rows_of(expected.collect())
+
+
+def test_rapid_succession_leaves_earlier_weeks_in_their_files(spark, scratch):
+    day = dt.datetime(2024, 1, 3)
+    columns = "transaction_id string, account_id string, transaction_timestamp timestamp_ntz, partition_date date"
+    apply = lambda stored, *rows: recompute(stored, spark.createDataFrame([(i, "a", t, day.date()) for i, t in rows], columns))
+    path = f"{scratch}/state"
+    first = write_parts(apply(None, ("1", day), ("3", day + dt.timedelta(days=14, seconds=90)), ("4", None)), path, "week")
+    changed = apply(first, ("2", day + dt.timedelta(days=14)))
+    assert {r["transaction_id"] for r in changed.collect()} == {"2", "3", "4"}
+    write_parts(changed, path, "week", replaced=[])
+    gaps = {r["transaction_id"]: r["seconds_since_previous"] for r in read_signal(spark, path).collect()}
+    assert gaps == {"1": None, "2": 14 * 86_400, "3": 90, "4": None}
