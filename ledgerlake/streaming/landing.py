@@ -1,6 +1,9 @@
 """Incremental loading of newly landed envelopes, as a stream of files.
 
-The landing folder is read as a stream of whole files, oldest first. For each
+The landing folder is read as a stream of whole files, oldest first. A
+micro-batch takes every file that waits, unless ``files_per_trigger`` limits it:
+each date is then reloaded once, however many objects it has, and not again for
+every few of them. For each
 micro-batch the set of (entity, run date) pairs it touches is small (at most
 three entities times the dates in the batch), so it is read on the driver;
 each touched date is then reloaded whole from *all* of its landed objects,
@@ -31,15 +34,12 @@ from ledgerlake.sources.tables import loadable_path
 _KEY = r"bronze/([^/]+)/([^/]+)/[^/]+$"
 
 
-def landed_file_stream(spark: SparkSession, landing_root: str, files_per_trigger: int = 10) -> DataFrame:
+def landed_file_stream(spark: SparkSession, landing_root: str, files_per_trigger: int | None = None) -> DataFrame:
     """(entity, ds) of each newly landed file, oldest first."""
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .load(f"{landing_root.rstrip('/')}/bronze/*/*/*.json")
-    )
+    reader = spark.readStream.format("text").option("wholetext", "true").option("latestFirst", "false")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    files = reader.option("pathGlobFilter", "*.json").load(f"{landing_root.rstrip('/')}/bronze/*/*")
     path = F.col("_metadata.file_path")
     return files.select(
         F.regexp_extract(path, _KEY, 1).alias("entity"), F.regexp_extract(path, _KEY, 2).cast("date").alias("ds")
@@ -56,7 +56,7 @@ def reload_touched_days(spark: SparkSession, landing_root: str, raw_root: str, s
                 continue
             # Only the touched dates' folders are listed, however long the landing's history is.
             folders = ",".join(day.isoformat() for day in days)
-            objects = read_landed(spark, landing_root, f"bronze/{entity}/{{{folders}}}/*.json")
+            objects = read_landed(spark, landing_root, f"bronze/{entity}/{{{folders}}}")
             results.extend(load_days(spark, objects, entity, days, loadable_path(spark, raw_root, entity)))
         if results:
             frame = results_frame(spark, results).withColumns(
@@ -73,7 +73,7 @@ def start_incremental_load(
     raw_root: str,
     status_path: str,
     checkpoint: str,
-    files_per_trigger: int = 10,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     writer = (

@@ -106,6 +106,16 @@ def test_new_checkpoints_over_old_results_lose_nothing(spark, data_dir, scratch)
     assert rows_of(read_signal(spark, f"{scratch}/rapid").collect()) == rows_of(expected.collect())
 
 
+def test_a_date_with_many_landed_objects_is_loaded_once(spark, scratch):
+    # Empty envelopes made up for the test.
+    body = '{"source": "test feed", "count": 0, "data": []}'
+    keys = [(f"bronze/customers/2024-03-01/customers_raw_{n:02}.json", body) for n in range(25)]
+    write_objects(spark.createDataFrame(keys, "object_key string, body string"), f"{scratch}/landing")
+    folders = [f"{scratch}/{name}" for name in ("landing", "raw", "status", "ckpt")]
+    start_incremental_load(spark, *folders).awaitTermination()
+    assert spark.read.parquet(f"{scratch}/status").count() == 1
+
+
 def test_rapid_succession_leaves_earlier_weeks_in_their_files(spark, scratch):
     day = dt.datetime(2024, 1, 3)
     columns = "transaction_id string, account_id string, transaction_timestamp timestamp_ntz, partition_date date"
