@@ -137,3 +137,16 @@ def test_export_holds_every_record_of_a_customer(spark, data_dir, scratch):
     folders = spark.read.parquet(f"{scratch}/out").select("bucket").distinct().count()
     read = one.select("_metadata.file_path").distinct().collect()
     assert folders > 30 and len({r.file_path.rsplit("/", 2)[1] for r in read}) == 1
+
+
+def test_landed_objects_are_rendered_once(spark, scratch):
+    rendered = spark.sparkContext.accumulator(0)
+
+    def body(number):
+        rendered.add(1)
+        return str(number)
+
+    objects = spark.range(5).select(F.format_string("bronze/a/%d.json", "id").alias("object_key"), F.udf(body)("id").alias("body"))
+    landed = landing.land_and_list(objects, scratch)
+    assert landed.count() == 5 and landed.select("object_key").distinct().count() == 5
+    assert rendered.value == 5
