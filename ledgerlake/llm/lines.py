@@ -6,6 +6,10 @@ length of the line, number and content of the segment. It then probes the index
 length and up to ``edits`` shorter, with just those substrings that can match a segment if the rest of
 the line matches too. Pairs that meet are verified with a banded bit-parallel edit distance.
 
+Variants of one long text share most segments though few are within reach of each other. Where more than
+``CROWD`` lines have a segment in common, they aren't compared by it. Such lines are split finer instead, and
+two of them meet if they agree in all but ``edits`` of the short segments, which close lines always do.
+
 Two edits turn one short word into another, so pairs whose shorter line has under eight characters may
 differ by one edit only. Lines are compared without white space at their ends. Lines of fewer than ``least``
 characters (by default those of one or two, where an edit changes half or all) match only equal lines, and
@@ -15,11 +19,12 @@ blank lines nothing. Null and empty texts have no lines.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import components
@@ -30,6 +35,9 @@ EDITS = 2
 LEAST = 3
 #: Characters that a line needs for each edit, though one edit is always allowed.
 PER_EDIT = 4
+#: Lines that may be compared because of one common segment, and the short segments of lines that have more company.
+CROWD = 32
+SHORT_SEGMENTS = 8
 
 
 def allowed(length: int, edits: int) -> int:
@@ -75,15 +83,17 @@ def within(a: str, b: str, edits: int) -> bool:
     return reached.get(len(y) - len(x), -1) >= len(x)
 
 
-def _segments(length: int, edits: int) -> list[tuple[int, int]]:
-    """(start, end) of the segments of a line, the longer ones last."""
-    edits = allowed(length, edits)
-    short, longer = divmod(length, edits + 1)
-    sizes = [short] * (edits + 1 - longer) + [short + 1] * longer
-    ends = np.cumsum(sizes).tolist()
+def _split_evenly(length: int, parts: int) -> list[tuple[int, int]]:
+    """(start, end) of the parts of a line, the longer ones last."""
+    short, longer = divmod(length, parts)
+    ends = np.cumsum([short] * (parts - longer) + [short + 1] * longer).tolist()
     return list(zip([0, *ends], ends, strict=False))
 
 
+def _segments(length: int, edits: int) -> list[tuple[int, int]]:
+    return _split_evenly(length, allowed(length, edits) + 1)
+
+
 def _probes(length: int, edits: int) -> list[tuple[int, int, int, int]]:
     """(length of the other line, segment, start, end) of the substrings that a line looks for."""
     found = []
@@ -99,16 +109,42 @@ def _probes(length: int, edits: int) -> list[tuple[int, int, int, int]]:
     return found
 
 
-def _bits(line: str) -> int:
-    """64 parities of the line's pairs of letters; an edit changes four at most."""
-    letters = np.frombuffer(line.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+def _remainders(length: int, edits: int, least: int) -> list[tuple[int, int, bool, list[tuple[int, int]]]]:
+    """(length of the other line, choice, own, stretches): what is left of a line without the segments that edits may hit.
+
+    The segments are those of the other line, which isn't longer, and every choice of them is left out once. The edits
+    in them shift what follows. ``own`` marks the stretches of the line's own segments.
+    """
+    found = []
+    for other in range(max(1, least, length - edits), length + 1):
+        more, most = length - other, allowed(other, edits)
+        segments = _split_evenly(other, min(other, max(SHORT_SEGMENTS, most + 1)))
+        for choice, left_out in enumerate(combinations(segments, most)):
+            for moves in product(range(-most, most + 1), repeat=most):
+                fits = all(end - start + move >= 0 for (start, end), move in zip(left_out, moves, strict=True))
+                if sum(moves) != more or sum(map(abs, moves)) > most or not fits:
+                    continue
+                stretches, low, shift = [], 0, 0
+                for (start, end), move in zip(left_out, moves, strict=True):
+                    stretches.append((low + shift, start + shift))
+                    low, shift = end, shift + move
+                found.append((other, choice, not any(moves), [*stretches, (low + shift, length)]))
+    return found
+
+
+def _bits(lines: list[str]) -> np.ndarray:
+    """For each line 64 parities of its pairs of letters; an edit changes four at most."""
+    letters = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     pairs = ((letters[:-1] * np.uint64(0x9E3779B1) + letters[1:]) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(58)
-    odd = np.bincount(pairs.astype(np.int64), minlength=64) & 1
-    return int(np.packbits(odd.astype(np.uint8)).view(np.int64)[0])
+    owner = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
+    inside = owner[1:] == owner[:-1]
+    odd = np.bincount((owner[1:] * 64 + pairs.astype(np.int64))[inside], minlength=64 * len(lines)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _name(line: str) -> int:
-    return int(np.uint64(xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace"))).astype(np.int64))
+    name = xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace"))
+    return name - (1 << 64) if name >> 63 else name
 
 
 def _split(text: str | None) -> list[str]:
@@ -125,40 +161,85 @@ def _index(docs: DataFrame, least: int, places: Callable[[int], list[tuple[int,
         for batch in batches:
             cells: list[int] = []
             lines, bits, counts = [], [], []
-            for line in (x for text in batch["text"] for x in _split(text) if len(x) >= least):
-                name = _name(line)
-                if name in seen:
-                    continue
-                seen.add(name)
-                n = len(line)
-                if n not in known:
-                    known[n] = [(m * 8 + k, s, e) for m, k, s, e in places(n) if m >= least]
-                cells += [digest(line[s:e].encode("utf-8", "replace"), seed) for seed, s, e in known[n]]
-                lines.append(name)
-                bits.append(_bits(line))
-                counts.append(len(known[n]))
+            for text in batch["text"]:
+                fresh = []
+                for line in _split(text):
+                    n = len(line)
+                    if n < least or (name := _name(line)) in seen:
+                        continue
+                    seen.add(name)
+                    if n not in known:
+                        known[n] = [(m * 8 + k, s, e) for m, k, s, e in places(n) if m >= least]
+                    cells += [digest(line[s:e].encode("utf-8", "replace"), seed) for seed, s, e in known[n]]
+                    lines.append(name)
+                    fresh.append(line)
+                    counts.append(len(known[n]))
+                if fresh:
+                    bits.append(_bits(fresh))
                 if len(cells) > 500_000:
                     yield _frame(cells, lines, bits, counts)
                     cells, lines, bits, counts = [], [], [], []
-            yield _frame(cells, lines, bits, counts)
+            if lines:
+                yield _frame(cells, lines, bits, counts)
 
     return docs.select("text").mapInPandas(enter, "cell long, line long, bits long")
 
 
-def _frame(cells: list[int], lines: list[int], bits: list[int], counts: list[int]) -> pd.DataFrame:
+def _frame(cells: list[int], lines: list[int], bits: list[np.ndarray], counts: list[int]) -> pd.DataFrame:
     return pd.DataFrame({
         "cell": np.array(cells, np.uint64).view(np.int64), "line": np.repeat(np.array(lines, np.int64), counts),
-        "bits": np.repeat(np.array(bits, np.int64), counts),
+        "bits": np.repeat(np.concatenate(bits), counts),
     })
 
 
-def links(docs: DataFrame, edits: int = EDITS, least: int = LEAST) -> DataFrame:
+def _meet(held: DataFrame, asked: DataFrame, edits: int, crowd: int) -> DataFrame:
+    """Distinct pairs (a, b) of lines that share a cell and may be close, and (null, b) for each line in a crowded cell.
+
+    The number of rows grows with the lines and not with the square of those in a cell.
+    """
+    order = Window.partitionBy("cell").orderBy("a")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    crowded = (F.count("*").over(whole) > crowd) & (F.min("a").over(whole) != F.max("a").over(whole))
+    held = held.withColumns({"before": F.lag("a").over(order), "crowded": crowded})
+    # Of a crowded cell one row stays, of others one for each line.
+    held = held.where("before is null or (not crowded and before <> a)")
+    close = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= 4 * edits
+    met = held.join(asked, (held["cell"] == asked["cell"]) & (F.col("crowded") | ((F.col("a") != F.col("b")) & close)))
+    pair = F.when(~F.col("crowded"), F.least("a", "b")).alias("a"), F.when(F.col("crowded"), F.col("b")).otherwise(F.greatest("a", "b")).alias("b")
+    return met.select(*pair).distinct()
+
+
+def _meet_in_crowds(lines: DataFrame, edits: int, least: int) -> DataFrame:
+    """Distinct pairs (a, b) of ``lines`` (line, content) that agree in all but ``edits`` short segments."""
+
+    def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[int, list] = {}
+        for batch in batches:
+            for name, line in batch[["line", "content"]].itertuples(index=False):
+                if len(line) not in known:
+                    known[len(line)] = _remainders(len(line), edits, least)
+                places = known[len(line)]
+                cells = [
+                    xxhash.xxh3_64_intdigest("".join([line[s:e] for s, e in stretches]).encode("utf-8", "replace"), other << 16 | choice)
+                    for other, choice, _, stretches in places
+                ]
+                frame = _frame(cells, [name], [_bits([line])], [len(cells)])
+                yield frame.assign(own=[own for _, _, own, _ in places])
+
+    cells = stored(lines.mapInPandas(enter, "cell long, line long, bits long, own boolean"), "crowded_lines")
+    held = cells.where("own").select("cell", F.col("line").alias("a"), F.col("bits").alias("a_bits"))
+    asked = cells.select(F.col("cell").alias("at"), F.col("line").alias("b"), F.col("bits").alias("b_bits"))
+    close = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= 4 * edits
+    met = held.join(asked, (F.col("cell") == F.col("at")) & (F.col("a") != F.col("b")) & close)
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def links(docs: DataFrame, edits: int = EDITS, least: int = LEAST, crowd: int = CROWD) -> DataFrame:
     """Pairs (a, b) of names of different lines within the ``allowed`` edits; ``docs`` has key and text."""
     held = _index(docs, least, lambda n: [(n, k, s, e) for k, (s, e) in enumerate(_segments(n, edits))]).toDF("cell", "a", "a_bits")
     asked = _index(docs, least, lambda n: _probes(n, edits)).toDF("cell", "b", "b_bits")
-    close = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= 4 * edits
-    met = held.join(asked, (held["cell"] == asked["cell"]) & (F.col("a") != F.col("b")) & close)
-    pairs = cut_lineage(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    met = cut_lineage(_meet(held, asked, edits, crowd))
+    pairs, crowded = met.where("a is not null"), met.where("a is null").select(F.col("b").alias("line"))
 
     @F.pandas_udf("array<struct<line:long,content:string>>")
     def contents(texts: pd.Series) -> pd.Series:
@@ -169,9 +250,11 @@ def links(docs: DataFrame, edits: int = EDITS, least: int = LEAST) -> DataFrame:
         return pd.Series([within(x, y, allowed(min(len(x), len(y)), edits)) for x, y in zip(a, b, strict=True)], dtype=bool)
 
     # Stored, so that the join sees how few they are and need not shuffle the text of every line.
-    wanted = stored(pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct(), "lines_with_partners")
+    wanted = stored(pairs.select(F.col("a").alias("line")).union(met.select("b")).distinct(), "lines_with_partners")
     lines = docs.select(F.explode(contents("text")).alias("x")).select("x.*").join(wanted, "line").dropDuplicates(["line"])
     lines = cut_lineage(lines)
+    if not crowded.isEmpty():
+        pairs = cut_lineage(pairs.union(_meet_in_crowds(lines.join(crowded, "line", "left_semi"), edits, least)).distinct())
     first = pairs.join(lines.select(F.col("line").alias("a"), F.col("content").alias("x")), "a")
     both = first.join(lines.select(F.col("line").alias("b"), F.col("content").alias("y")), "b")
     return both.where(near("x", "y")).select("a", "b")

@@ -4,6 +4,9 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerlake.llm import jaccard, lines, mixing, revisits, sharding
 from ledgerlake.llm.words import shingles
 
@@ -104,6 +107,40 @@ def test_short_lines_match_all_pairs(spark):
     assert {("Menu", "Menü"), ("The thertion.", "The, thertion."), ("Home / About", "Home | About")} <= set(near)
 
 
+def test_variants_of_a_line_do_not_meet_pair_by_pair(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(40)]
+    # Made-up variants: most differ in several words, some in one or two letters, in length too.
+    texts = {" ".join(w if rng.random() > 0.12 else rng.choice(words) for w in words) for _ in range(400)}
+    for line in sorted(texts)[:60]:
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(line))
+            line = line[:at] + rng.choice(["", "z", "zz"]) + line[at + rng.randint(0, 1) :]
+        texts.add(line)
+    texts = sorted(texts)
+    docs = spark.createDataFrame(enumerate(texts), "key long, text string")
+    names = {t: lines._name(t) for t in texts}
+    near = {tuple(sorted((names[a], names[b]))) for a in texts for b in texts if a < b and lines.within(a, b, 2)}
+    assert {(r.a, r.b) for r in lines.links(docs).collect()} == near and len(near) > 20
+    held = lines._index(docs, 3, lambda n: [(n, k, s, e) for k, (s, e) in enumerate(lines._segments(n, 2))]).toDF("cell", "a", "a_bits")
+    asked = lines._index(docs, 3, lambda n: lines._probes(n, 2)).toDF("cell", "b", "b_bits")
+    # With bits that tell nothing apart, only the limit on common segments keeps lines from meeting.
+    held, asked = held.withColumn("a_bits", F.lit(0).cast("long")), asked.withColumn("b_bits", F.lit(0).cast("long"))
+    assert 5 * lines._meet(held, asked, 2, 8).count() < lines._meet(held, asked, 2, 10**6).count()
+
+
+@pytest.mark.parametrize("crowd", [0, 1, 4])
+def test_crowded_short_lines_match_all_pairs(spark, crowd):
+    rng = random.Random(7)
+    texts = {"".join(rng.choice("abc") for _ in range(n)) for n in range(3, 20) for _ in range(10)}
+    texts |= {t[:k] + rng.choice(["", "z", "yy"]) + t[k + 1 :] for t in sorted(texts) for k in (0, len(t) // 2, len(t) - 1)}
+    texts = sorted(texts)
+    found = {(r.a, r.b) for r in lines.links(spark.createDataFrame(enumerate(texts), "key long, text string"), crowd=crowd).collect()}
+    names = {t: lines._name(t) for t in texts if len(t) >= 3}
+    near = {tuple(sorted((names[a], names[b]))) for a in names for b in names if a < b and lines.within(a, b, lines.allowed(min(len(a), len(b)), 2))}
+    assert found == near
+
+
 def test_apportionment_follows_the_highest_quotients():
     rng = random.Random(5)
     for _ in range(100):
