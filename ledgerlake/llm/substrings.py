@@ -6,9 +6,11 @@ bring the strings that can be equal together, so that no task holds more than a
 1. Each string has a site: the least hash among its stretches of ``GRAM`` bytes. Equal strings have equal sites.
    Strings that start at successive bytes mostly share theirs, so a text falls into pieces of successive strings
    with one site. Only hashes and places of the pieces are shuffled.
-2. Pieces whose site occurs once in the corpus hold nothing repeated. Of the others, one copy of each is fetched from its text.
+2. Pieces whose site occurs once in the corpus hold nothing repeated. Of the others, one copy of each is fetched from its text
+   unless step 3 can do without.
 3. Pieces with the same site meet in a bucket, where ``transform.repeats`` finds the repeated strings. Equal
-   pieces enter once, with their number.
+   pieces enter once, with their number. Where all pieces of a site are equal, as inside copies, all their strings
+   are repeated and nothing is left to find, so their bytes are not fetched.
 
 A passage in very many texts makes a site with very many unlike pieces at the passage's ends. Where these exceed
 ``SITE_BYTES``, their strings are dealt out by a 128-bit hash and counted instead, so that no bucket outgrows a task.
@@ -179,20 +181,24 @@ def find_repeats(texts: DataFrame, length: int = LENGTH, site_bytes: int = SITE_
     unlike = held.groupBy("site", "piece").agg(
         F.sum("copies").alias("copies"), F.min(F.struct(*_TEXT, "start", "strings")).alias("from")
     ).select("site", "piece", "copies", "from.*")
-    sites = stored(unlike.groupBy("site").agg(F.sum(F.col("strings") + length).alias("bytes")), "sites")
-    heavy = sites.where(F.col("bytes") > site_bytes).select("site", F.lit(True).alias("heavy"))
-    total, most = sites.agg(F.sum("bytes"), F.max("bytes")).first()
+    sites = unlike.groupBy("site").agg(
+        F.sum(F.col("strings") + length).alias("bytes"), ((F.count("*") == 1) & (F.min("copies") > 1)).alias("copied"),
+        F.min("piece").alias("piece"), F.min("strings").alias("strings"),
+    )
+    sites = stored(sites, "sites")
+    copied = sites.where("copied").select("site", "piece", F.array(F.lit(0), "strings").alias("runs"))
+    open_sites = sites.where("not copied").select("site", "bytes", (F.col("bytes") > site_bytes).alias("heavy"))
+    total, most = open_sites.agg(F.sum("bytes"), F.max("bytes")).first()
     if total is None:
-        return held.select(*_TEXT, "start", F.array().cast("array<int>").alias("runs"))
+        return held.join(copied, ["site", "piece"]).select(*_TEXT, "start", "runs")
 
-    marked = unlike.join(heavy, "site", "left").withColumn("heavy", F.coalesce("heavy", F.lit(False)))
-    found = _fetch(texts, marked, length)
+    found = _fetch(texts, unlike.join(open_sites.drop("bytes"), "site"), length)
     if most > site_bytes:
         found = stored(found, "piece_contents")
     runs = _search_buckets(found.where("not heavy"), total // BUCKET_BYTES + 1, length)
     if most > site_bytes:
         runs = runs.union(_search_heavy(found.where("heavy"), length))
-    return held.join(stored(runs, "repeats"), ["site", "piece"]).select(*_TEXT, "start", "runs")
+    return held.join(stored(runs.union(copied), "repeats"), ["site", "piece"]).select(*_TEXT, "start", "runs")
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, site_bytes: int = SITE_BYTES) -> DataFrame:

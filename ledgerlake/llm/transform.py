@@ -6,6 +6,9 @@ character that precedes them, which gives the intervals of strings longer by one
 place where neighbouring suffixes have exactly the extended length less one in common. Common prefixes thus
 become known by increasing value, and the search stops at the wanted length: neighbours whose common prefix is
 still unknown then share at least that much.
+
+Sorting doubles the length of the compared strings until it reaches the wanted one. The intervals of the last shorter
+length are known from there, and the search starts with them.
 """
 
 from __future__ import annotations
@@ -33,8 +36,11 @@ def _order(keys: list[np.ndarray], bits: list[int]) -> tuple[np.ndarray, np.ndar
     return order, packed[1:] != packed[:-1]
 
 
-def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of the suffixes of ``text`` in order of their first ``depth`` bytes or more; the text is a circle."""
+def sorted_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, int, np.ndarray]:
+    """Starts of the suffixes of ``text`` in order of their first ``depth`` bytes or more; the text is a circle.
+
+    Also a length below ``depth``, and the places in that order where suffixes differ from those before in so many bytes.
+    """
     n = len(text)
     place = (n - 1).bit_length()
     # The first keys hold as many characters as fit beside a place.
@@ -47,12 +53,14 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
         keys = keys * np.uint64(len(used)) + np.roll(coded, -width)
         width, room = width + 1, room * len(used)
     order, new = _order([keys], [room.bit_length() if room & (room - 1) else room.bit_length() - 1])
+    shorter, differ = 0, np.zeros(n - 1, bool)
     while width < depth:
+        shorter, differ = width, new
         ranks = np.zeros(n, np.uint32)
         ranks[order[1:]] = np.cumsum(new, dtype=np.uint32)
         order, new = _order([ranks, np.roll(ranks, -width)], [place, place])
         width *= 2
-    return order
+    return order, shorter, np.flatnonzero(differ) + 1
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -68,7 +76,7 @@ def repeats(text: np.ndarray, length: int, copies: np.ndarray | None = None) ->
     must be longer than ``length`` and shorter than 2 ** 31.
     """
     n = len(text)
-    order = sorted_suffixes(text, length)
+    order, done, bounds = sorted_suffixes(text, length)
     # The suffix that starts one byte earlier, for each suffix in order.
     earlier = np.empty(n, np.int64)
     earlier[np.argsort(text[order - 1], kind="stable")] = np.arange(n)
@@ -76,8 +84,10 @@ def repeats(text: np.ndarray, length: int, copies: np.ndarray | None = None) ->
 
     known = np.zeros(n + 1, bool)
     known[[0, n]] = True
-    starts, sizes = np.array([0]), np.array([n])
-    for _ in range(length):
+    known[bounds] = True
+    starts = np.concatenate([[0], bounds])
+    sizes = np.diff(np.append(starts, n))
+    for _ in range(length - done):
         owner = np.repeat(np.arange(len(starts)), sizes)
         reached = (earlier[_ranges(starts, sizes)] << 32) | owner
         reached.sort()

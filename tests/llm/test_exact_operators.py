@@ -51,6 +51,15 @@ def _without_repeats(texts, length):
         yield kept, int(covered.sum()), int((covered[:-1] & ~np.roll(covered, 1)[:-1]).sum())
 
 
+def test_copies_alone_are_not_searched(spark, monkeypatch):
+    draw = random.Random(8)
+    text = "".join(draw.choice("abcdefghijklmnop ") for _ in range(3000))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, text[::-1])], "doc_id long, text string")
+    monkeypatch.setattr(substrings, "_search_buckets", lambda *_: pytest.fail("bytes of plain copies were searched"))
+    got = {r.doc_id: (r.removal.n_removed, r.removal.n_spans) for r in substrings.remove_repeats(docs).collect()}
+    assert got == {1: (3000, 1), 2: (3000, 1), 3: (0, 0)}
+
+
 # The last sizes send every site, or those with a few pieces, the way of sites that are too large for one task.
 @pytest.mark.parametrize("length,site_bytes", [(200, 1 << 20), (40, 1 << 20), (200, 0), (200, 3000)])
 def test_removal_equals_brute_force(spark, length, site_bytes):
